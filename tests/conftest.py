@@ -81,6 +81,8 @@ def _normal(v):
         import datetime as dt
 
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if hasattr(v, "asDict"):
+        return _normal(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(_normal(x) for x in v)
     if hasattr(v, "tolist"):
