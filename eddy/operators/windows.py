@@ -101,6 +101,36 @@ def sliding_row_sum(
     return out
 
 
+def row_windows(
+    numbered: DataFrame,
+    rn: str,
+    value: str,
+    size: int,
+    slide: int,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Sums over windows of ``size`` rows ending at every multiple of ``slide``.
+
+    ``numbered`` carries a dense 1-based row number ``rn`` (per key).  Each row
+    is sent to the ``ceil(size / slide)`` or fewer windows that contain it;
+    a window ending at ``k`` exists when row ``k`` exists.  Returns the keys,
+    ``end_row``, ``window_sum`` (nulls add 0) and ``n_rows``.
+    """
+    keys = list(partition_by)
+    first = F.ceil(F.col(rn) / slide) * slide
+    last = F.floor((F.col(rn) + size - 1) / slide) * slide
+    spread = numbered.select(
+        *keys, rn, F.coalesce(F.col(value), F.lit(0)).alias("_v"),
+        F.explode(F.sequence(first.cast("long"), last.cast("long"), F.lit(slide).cast("long"))).alias("end_row"),
+    )
+    return (
+        spread.groupBy(*keys, "end_row")
+        .agg(F.sum("_v").cast("long").alias("window_sum"), F.count(F.lit(1)).alias("n_rows"), F.max(rn).alias("_last"))
+        .filter(F.col("_last") == F.col("end_row"))
+        .drop("_last")
+    )
+
+
 def tumbling_groups(
     df: DataFrame,
     order_col: str,

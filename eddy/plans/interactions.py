@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.operators import graph
+from eddy.plans.links import unrolled_pagerank_sql
 from eddy.operators.ordered import running
 from eddy.operators.windows import sliding_counts, time_window_aggregate, window_top_n
 from eddy.sources.tables import read_table, watched_ids
@@ -266,6 +267,13 @@ def mention_pagerank(spark: SparkSession, folder: str, iterations: int = 10) ->
     return ranks.select(F.col("id").alias("account"), "rank")
 
 
+MENTION_PAGERANK_SQL = unrolled_pagerank_sql(
+    "SELECT user_a AS src, user_b AS dst FROM interactions "
+    "WHERE interaction = 'MT' AND user_a IS NOT NULL AND user_b IS NOT NULL",
+    10, 1.0, True, "account",
+)
+
+
 def interaction_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected component (least account id) of every account, edges undirected."""
     rows = interactions(spark, folder)

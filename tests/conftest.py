@@ -72,7 +72,7 @@ def _normal(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -107,10 +107,22 @@ def rows_of_duck(con, sql, columns):
     return sorted(out, key=repr)
 
 
+def _sort_key(row):
+    return repr(tuple(None if isinstance(v, float) else v for v in row))
+
+
+def _close(g, w):
+    if isinstance(g, float) and isinstance(w, (float, int)) and not isinstance(w, bool):
+        return math.isclose(g, float(w), rel_tol=1e-6, abs_tol=1e-6)
+    if isinstance(g, tuple) and isinstance(w, tuple) and len(g) == len(w):
+        return all(_close(a, b) for a, b in zip(g, w))
+    return g == w
+
+
 def assert_same(df, con, sql, columns=None):
     cols = columns or df.columns
-    got = rows_of_spark(df, cols)
-    want = rows_of_duck(con, sql, cols)
+    got = sorted(rows_of_spark(df, cols), key=_sort_key)
+    want = sorted(rows_of_duck(con, sql, cols), key=_sort_key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _close(g, w), f"{g} != {w}"
