@@ -97,3 +97,58 @@ def interval_pairs(
     )
     out = lk.join(r, cond, how)
     return out.drop("_lb", "_rb") if how not in ("left_anti", "left_semi") else out.drop("_lb")
+
+
+# Largest number of hot keys whose salt counts are broadcast; beyond it the
+# salt counts reach the rows through a shuffle join instead.
+MAX_BROADCAST_HOT_KEYS = 100_000
+
+
+def hot_keys(items: DataFrame, key: str, hot_rows: int) -> DataFrame:
+    """Keys holding more than ``hot_rows`` rows, with ``_salts`` = ceil(rows / hot_rows).
+
+    The per-key counts combine on the map side before the shuffle, so a key
+    holding a third of all rows costs one partial count per task.
+    """
+    counts = items.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.filter(F.col("_n") > hot_rows).select(
+        key, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_salts")
+    )
+
+
+def key_pair_rows(
+    items: DataFrame, id_col: str, key: str, hot_rows: int = 20_000, src: str = "src", dst: str = "dst"
+) -> DataFrame:
+    """One row ``(src, dst, key)`` per ordered pair of different ids and key they share.
+
+    ``items`` holds ``(id, key)`` rows; repeats are removed first.  The pairs
+    are the result, so their number is set by the data, but no key's pairs are
+    left to one task: a key with more than ``hot_rows`` ids is split ``s`` ways
+    (``s = ceil(ids / hot_rows)``).  On the left each of its ids goes to one
+    salt by hash; on the right each id is copied to every salt, so every pair
+    is formed exactly once, in one of ``s`` tasks.
+    """
+    pairs_in = items.select(F.col(id_col).alias("_id"), F.col(key).alias("_key")).distinct()
+    hot = hot_keys(pairs_in, "_key", hot_rows)
+    n_hot = hot.count()
+    if n_hot <= MAX_BROADCAST_HOT_KEYS:
+        hot = F.broadcast(hot)
+    salted = pairs_in.join(hot, "_key", "left").withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1)))
+    left = salted.select(
+        F.col("_id").alias(src), "_key", F.pmod(F.xxhash64(F.col("_id")), F.col("_salts")).cast("int").alias("_salt")
+    )
+    right = salted.select(
+        F.col("_id").alias(dst), "_key", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
+    )
+    joined = left.join(right, ["_key", "_salt"]).filter(F.col(src) != F.col(dst))
+    return joined.select(src, dst, F.col("_key").alias(key))
+
+
+def key_pairs(
+    items: DataFrame, id_col: str, key: str, hot_rows: int = 20_000, src: str = "src", dst: str = "dst"
+) -> DataFrame:
+    """Distinct ordered pairs ``(src, dst)`` of different ids that share a key.
+
+    See :func:`key_pair_rows`; pairs sharing several keys are reduced to one.
+    """
+    return key_pair_rows(items, id_col, key, hot_rows, src, dst).select(src, dst).distinct()

@@ -3,9 +3,9 @@
 Each landed trending line becomes a vertex numbered in time order, holding
 its cleaned words.  Two vertices are neighbours when their lists share a word.
 
-Pairs are found with an equi-join on the word, but each pair is produced only
-by the smallest word the two lists share, so no pair is repeated and nothing
-needs a distinct afterwards.  Components never need the pairs at all: every
+Pairs are found with an equi-join of ``(id, word)`` rows on the word, with a
+word held by very many vertices split over several tasks; pairs sharing
+several words are reduced to one before any word list is attached.  Components never need the pairs at all: every
 vertex is linked to the least vertex holding each of its words, which gives
 the same components with one edge per (vertex, word).
 """
@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.functions.text import clean_word_list, common_words
-from eddy.operators import graph
+from eddy.functions.text import clean_word_list
+from eddy.operators import graph, joins
 from eddy.operators.ordered import running
 from eddy.sources.tables import read_table
 
@@ -41,41 +41,66 @@ def vertex_words(vertices: DataFrame) -> DataFrame:
     return vertices.select("id", F.explode(F.array_distinct("words")).alias("word"))
 
 
-def shared_word_pairs(vertices: DataFrame) -> DataFrame:
-    """Ordered pairs of different vertices sharing a word, with both word lists.
+def shared_word_links(vertices: DataFrame, hot_rows: int = 20_000) -> DataFrame:
+    """Ordered pairs ``(src, dst)`` of different vertices sharing a word, each once.
 
-    Each pair is kept only from the join on the smallest word the two lists
-    share, so every pair appears exactly once.
+    The join is on ``(id, word)`` rows only; the word lists are attached to
+    the distinct pairs afterwards, and only by the jobs that need them.
     """
-    vw = vertices.select("id", "words", F.explode(F.array_distinct("words")).alias("word"))
-    a = vw.select(F.col("id").alias("src"), F.col("words").alias("src_words"), "word")
-    b = vw.select(F.col("id").alias("dst"), F.col("words").alias("dst_words"), F.col("word").alias("w2"))
-    joined = a.join(b, a["word"] == b["w2"])
-    first_shared = F.array_min(F.array_intersect("src_words", "dst_words"))
-    return joined.filter((F.col("src") != F.col("dst")) & (F.col("word") == first_shared)).select(
-        "src", "dst", "src_words", "dst_words"
-    )
+    return joins.key_pairs(vertex_words(vertices), "id", "word", hot_rows=hot_rows)
+
+
+def with_lists(links: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Attach ``src_words`` and ``dst_words`` to ``(src, dst)`` pairs."""
+    s = vertices.select(F.col("id").alias("src"), F.col("words").alias("src_words"))
+    d = vertices.select(F.col("id").alias("dst"), F.col("words").alias("dst_words"))
+    return links.join(s, "src").join(d, "dst").select("src", "dst", "src_words", "dst_words")
+
+
+def with_sizes(links: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Attach the list lengths ``src_n`` and ``dst_n`` to ``(src, dst)`` pairs."""
+    s = vertices.select(F.col("id").alias("src"), F.size("words").alias("src_n"))
+    d = vertices.select(F.col("id").alias("dst"), F.size("words").alias("dst_n"))
+    return links.join(s, "src").join(d, "dst").select("src", "dst", "src_n", "dst_n")
+
+
+def shared_word_pairs(vertices: DataFrame, hot_rows: int = 20_000) -> DataFrame:
+    """Ordered pairs of different vertices sharing a word, with both word lists."""
+    return with_lists(shared_word_links(vertices, hot_rows), vertices)
 
 
 def shared_word_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Directed edges between vertices sharing a word, with src's shared words."""
-    pairs = shared_word_pairs(trend_vertices(spark, folder))
-    return pairs.select("src", "dst", common_words(F.col("src_words"), F.col("dst_words")).alias("common"))
+    return edges_with_common_words(trend_vertices(spark, folder))
+
+
+def edges_with_common_words(vertices: DataFrame, hot_rows: int = 20_000) -> DataFrame:
+    """``(src, dst, common)``: src's words found in dst, in src's order with repeats.
+
+    Built from the join rows themselves: each shared word of a pair meets the
+    positions where src holds it, and the pair's rows are collected in
+    position order.  No per-pair array search runs.
+    """
+    shared = joins.key_pair_rows(vertex_words(vertices), "id", "word", hot_rows=hot_rows)
+    positions = vertices.select(F.col("id").alias("src"), F.posexplode("words").alias("pos", "word"))
+    hits = shared.join(positions, ["src", "word"])
+    return hits.groupBy("src", "dst").agg(
+        F.sort_array(F.collect_list(F.struct("pos", "word"))).alias("_hits")
+    ).select("src", "dst", F.col("_hits.word").alias("common"))
 
 
 def larger_source_edge_count(spark: SparkSession, folder: str) -> DataFrame:
     """Edges whose source list is strictly longer than its destination list."""
-    pairs = shared_word_pairs(trend_vertices(spark, folder))
-    return pairs.agg(
-        F.count(F.when(F.size("src_words") > F.size("dst_words"), 1)).cast("long").alias("n_edges")
-    )
+    v = trend_vertices(spark, folder)
+    pairs = with_sizes(shared_word_links(v), v)
+    return pairs.agg(F.count(F.when(F.col("src_n") > F.col("dst_n"), 1)).cast("long").alias("n_edges"))
 
 
 def neighbour_stats(vertices: DataFrame) -> DataFrame:
     """Per vertex with neighbours: degree and mean neighbour list length."""
-    pairs = shared_word_pairs(vertices)
+    pairs = with_sizes(shared_word_links(vertices), vertices)
     return pairs.groupBy(F.col("src").alias("id")).agg(
-        F.count(F.lit(1)).alias("degree"), F.avg(F.size("dst_words")).alias("avg")
+        F.count(F.lit(1)).alias("degree"), F.avg("dst_n").alias("avg")
     )
 
 
@@ -147,8 +172,8 @@ def largest_component_size(spark: SparkSession, folder: str) -> DataFrame:
 
 def graph_answers(vertices: DataFrame) -> DataFrame:
     """The six shared-word graph answers as ``question``/``answer`` text rows."""
-    pairs = shared_word_pairs(vertices)
-    larger = pairs.agg(F.count(F.when(F.size("src_words") > F.size("dst_words"), 1)).alias("n"))
+    pairs = with_sizes(shared_word_links(vertices), vertices)
+    larger = pairs.agg(F.count(F.when(F.col("src_n") > F.col("dst_n"), 1)).alias("n"))
     stats = neighbour_stats(vertices).join(vertices, "id")
     popular = stats.orderBy(F.col("degree").desc(), F.size("words").desc(), F.col("id")).limit(1)
     top = top_word(vertices)

@@ -91,3 +91,18 @@ def test_graph_chain_from_tweets(spark, sf):
         "larger_source_edges", "most_popular_vertex", "mean_neighbour_words",
         "most_popular_word", "largest_component", "vertices_with_top_word",
     }
+
+
+@pytest.mark.parametrize("hot_rows", [1, 3, 1000])
+def test_key_pairs_match_brute_force(spark, hot_rows):
+    from eddy.operators import joins
+
+    # One key held by most ids, repeated rows, a null key and a null id.
+    rows = [(i, "hot") for i in range(12)] + [(1, "a"), (2, "a"), (2, "a"), (3, "b"), (4, None), (None, "a")]
+    items = spark.createDataFrame(rows, "id long, key string")
+    got = sorted(tuple(r) for r in joins.key_pairs(items, "id", "key", hot_rows=hot_rows).collect())
+    want = sorted({
+        (a, b) for a, ka in rows for b, kb in rows
+        if a is not None and b is not None and ka is not None and ka == kb and a != b
+    })
+    assert got == want
