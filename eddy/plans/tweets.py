@@ -32,6 +32,7 @@ from eddy.operators.windows import (
     window_top_n,
 )
 from eddy.sources.tables import read_table
+from eddy.streaming.jobs import topic_word_records
 
 CAPTURE_QUOTA = 210_001
 
@@ -66,6 +67,22 @@ GROUP BY w
 """
 
 
+def topic_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The word-count records published for the whole feed: ``key`` word, ``value`` count.
+
+    :func:`eddy.streaming.jobs.start_topic_word_count` runs the same counting
+    between two message-broker topics.
+    """
+    return topic_word_records(tweets(spark, folder))
+
+
+TOPIC_WORD_COUNT_SQL = r"""
+SELECT w AS key, count(*)::VARCHAR AS value
+FROM (SELECT unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS w FROM tweets)
+GROUP BY w
+"""
+
+
 def remove_blocked(words_df: DataFrame, blocklist: DataFrame | None, word: str = "word") -> DataFrame:
     """Drop words equal (case included) to a blocklist entry; no list blocks nothing."""
     if blocklist is None:
