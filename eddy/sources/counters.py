@@ -1,0 +1,69 @@
+"""Host counter snapshots: disk and network byte counters read from text.
+
+A snapshot is taken on every host before and after a job, each as a folder
+``<root>/host=<name>/phase=<before|after>/`` holding three files copied from
+the host: ``diskstats`` (the content of ``/proc/diskstats``), ``net_dev``
+(the content of ``/proc/net/dev``) and ``taken_at`` (one line, epoch
+seconds).  Spark reads them all as text with the host and phase taken from
+the folder names, so any number of hosts is parsed in parallel.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Bytes per sector in /proc/diskstats, fixed by the kernel whatever the device.
+SECTOR_BYTES = 512
+
+# Whole-disk device names; partitions (sda1, nvme0n1p1) are left out so that
+# their traffic is not counted twice.
+WHOLE_DISK = r"^(sd[a-z]+|vd[a-z]+|xvd[a-z]+|hd[a-z]+|nvme[0-9]+n[0-9]+|mmcblk[0-9]+)$"
+
+
+def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """One row per counter line: ``host``, ``phase``, ``kind`` (file name) and ``line``."""
+    raw = spark.read.option("recursiveFileLookup", "false").text(f"{root.rstrip('/')}/host=*/phase=*/*")
+    path = F.input_file_name()
+    return raw.select(
+        F.regexp_extract(path, r"host=([^/]+)", 1).alias("host"),
+        F.regexp_extract(path, r"phase=([^/]+)", 1).alias("phase"),
+        F.regexp_extract(path, r"([^/]+)$", 1).alias("kind"),
+        F.col("value").alias("line"),
+    )
+
+
+def _fields(line: F.Column) -> F.Column:
+    return F.split(F.trim(line), r"\s+")
+
+
+def disk_bytes(snapshots: DataFrame) -> DataFrame:
+    """Per host and phase: bytes read and written by whole disks since boot."""
+    f = _fields(F.col("line"))
+    rows = snapshots.filter(F.col("kind") == "diskstats").select(
+        "host", "phase", f.getItem(2).alias("device"),
+        f.getItem(5).cast("long").alias("sectors_read"), f.getItem(9).cast("long").alias("sectors_written"),
+    )
+    return rows.filter(F.col("device").rlike(WHOLE_DISK)).groupBy("host", "phase").agg(
+        (F.sum("sectors_read") * SECTOR_BYTES).alias("disk_read_bytes"),
+        (F.sum("sectors_written") * SECTOR_BYTES).alias("disk_write_bytes"),
+    )
+
+
+def net_bytes(snapshots: DataFrame) -> DataFrame:
+    """Per host and phase: bytes received and sent by all interfaces but loopback."""
+    parts = F.split(F.col("line"), ":", 2)
+    rows = snapshots.filter((F.col("kind") == "net_dev") & F.col("line").contains(":")).select(
+        "host", "phase", F.trim(parts.getItem(0)).alias("iface"), _fields(parts.getItem(1)).alias("f")
+    )
+    return rows.filter(F.col("iface") != "lo").groupBy("host", "phase").agg(
+        F.sum(F.col("f").getItem(0).cast("long")).alias("net_receive_bytes"),
+        F.sum(F.col("f").getItem(8).cast("long")).alias("net_transmit_bytes"),
+    )
+
+
+def taken_at(snapshots: DataFrame) -> DataFrame:
+    """Per host and phase: the time the snapshot was taken, epoch seconds."""
+    return snapshots.filter(F.col("kind") == "taken_at").groupBy("host", "phase").agg(
+        F.max(F.trim(F.col("line")).cast("double")).alias("taken_at")
+    )
