@@ -14,11 +14,10 @@ is synchronous SGD.  Loop state is checkpointed at every step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eddy.operators.ordered import running
 from eddy.session import cut_lineage
 
 N_FEATURES = 33_762_578
@@ -44,7 +43,8 @@ def validate_examples(df: DataFrame, n_features: int = N_FEATURES) -> tuple[Data
         .when(F.col("index").isNull() | F.col("value").isNull(), F.lit("missing arrays"))
         .when(F.size("index") == 0, F.lit("empty arrays"))
         .when(F.size("index") != F.size("value"), F.lit("arrays of unequal length"))
-        .when(F.exists("index", lambda p: p.isNull() | (p < 0) | (p >= n_features)), F.lit("position out of range"))
+        .when(F.size(F.array_compact("index")) != F.size("index"), F.lit("position out of range"))
+        .when((F.array_min("index") < 0) | (F.array_max("index") >= n_features), F.lit("position out of range"))
         .when(F.size(F.array_distinct("index")) != F.size("index"), F.lit("repeated position"))
         .when(F.col("file_no").isNull() | (F.col("file_no") < 0) | (F.col("file_no") > TEST_FILE), F.lit("unknown file"))
     )
@@ -86,21 +86,30 @@ def schedule(train: DataFrame, steps: int, batch: int) -> DataFrame:
     """The examples each shard takes at each step, as entries.
 
     Within a shard, examples are numbered by ``seq``; step ``t`` takes the
-    next ``batch`` of them, cycling when the shard runs out.  The schedule
-    has ``steps * batch`` slots per shard, a bound set by the parameters, so
-    the slot table is broadcast to the join with the examples.
+    next ``batch`` of them, cycling when the shard runs out.  Only the first
+    ``k = steps * batch`` examples of a shard can ever be taken, so each shard
+    keeps its ``k`` lowest ``seq`` with ``row_number() <= k``, which Spark
+    limits inside every task before the shuffle; the training set is never
+    sorted as a whole.  A shard of ``n < k`` examples cycles with period
+    ``n``; otherwise slot ``s < k`` takes example ``s + 1``.  The slot table
+    has ``k`` rows per shard, a bound set by the parameters, so it is
+    broadcast to the join with the kept examples.
     """
-    numbered = running(train.select("shard", "seq", "label", "index", "value"), ["seq"], ["shard"], row_number="_rn")
-    sizes = train.groupBy("shard").agg(F.count(F.lit(1)).alias("_n"))
+    k = steps * batch
+    w = Window.partitionBy("shard").orderBy("seq")
+    kept = train.select("shard", "seq", "label", "index", "value").withColumn("_rn", F.row_number().over(w)).filter(
+        F.col("_rn") <= k
+    )
+    sizes = kept.groupBy("shard").agg(F.max("_rn").alias("_n"))
     slots = sizes.select(
-        "shard", "_n", F.explode(F.sequence(F.lit(0), F.lit(steps * batch - 1))).alias("slot")
+        "shard", "_n", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("slot")
     ).select(
         "shard",
         (F.floor(F.col("slot") / batch) + 1).cast("int").alias("step"),
         F.col("slot").alias("ex"),
-        (F.col("slot") % F.col("_n") + 1).alias("_rn"),
+        (F.col("slot") % F.col("_n") + 1).cast("int").alias("_rn"),
     )
-    taken = numbered.join(F.broadcast(slots), ["shard", "_rn"])
+    taken = kept.join(F.broadcast(slots), ["shard", "_rn"])
     return entries(taken, "shard", "step", "ex", "label")
 
 
