@@ -90,26 +90,23 @@ def schedule(train: DataFrame, steps: int, batch: int) -> DataFrame:
     ``k = steps * batch`` examples of a shard can ever be taken, so each shard
     keeps its ``k`` lowest ``seq`` with ``row_number() <= k``, which Spark
     limits inside every task before the shuffle; the training set is never
-    sorted as a whole.  A shard of ``n < k`` examples cycles with period
-    ``n``; otherwise slot ``s < k`` takes example ``s + 1``.  The slot table
-    has ``k`` rows per shard, a bound set by the parameters, so it is
-    broadcast to the join with the kept examples.
+    sorted as a whole.  With ``n`` kept examples in its shard, example ``r``
+    fills slots ``r - 1, r - 1 + n, ...`` below ``k``, so each example lists
+    its own slots and no join is needed.
     """
     k = steps * batch
-    w = Window.partitionBy("shard").orderBy("seq")
-    kept = train.select("shard", "seq", "label", "index", "value").withColumn("_rn", F.row_number().over(w)).filter(
-        F.col("_rn") <= k
-    )
-    sizes = kept.groupBy("shard").agg(F.max("_rn").alias("_n"))
-    slots = sizes.select(
-        "shard", "_n", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("slot")
-    ).select(
+    ordered = Window.partitionBy("shard").orderBy("seq")
+    kept = train.select("shard", "seq", "label", "index", "value").withColumn(
+        "_rn", F.row_number().over(ordered)
+    ).filter(F.col("_rn") <= k)
+    kept = kept.withColumn("_n", F.max("_rn").over(Window.partitionBy("shard")))
+    slotted = kept.withColumn("slot", F.explode(F.sequence(F.col("_rn") - 1, F.lit(k - 1), F.col("_n"))))
+    taken = slotted.select(
         "shard",
         (F.floor(F.col("slot") / batch) + 1).cast("int").alias("step"),
-        F.col("slot").alias("ex"),
-        (F.col("slot") % F.col("_n") + 1).cast("int").alias("_rn"),
+        F.col("slot").cast("long").alias("ex"),
+        "label", "index", "value",
     )
-    taken = kept.join(F.broadcast(slots), ["shard", "_rn"])
     return entries(taken, "shard", "step", "ex", "label")
 
 
