@@ -226,3 +226,81 @@ def start_topic_word_count(
         .trigger(processingTime=f"{trigger_seconds} seconds")
         .start()
     )
+
+
+# ------------------------------------------------------- replay removal
+
+READING_COLS = ["msg_id", "device_id", "seq", "value", "emitted_at", "arrived_at"]
+READINGS_OUT = "msg_id long, device_id long, seq long, value int, emitted_at timestamp, arrived_at timestamp"
+
+
+def _first_arrival(key, batches, state):
+    """Emit a message's earliest copy the first time it is seen; drop it afterwards."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    pdf = pd.concat(list(batches), ignore_index=True)
+    if state.exists or not len(pdf):
+        return
+    first = pdf.sort_values("arrived_at", kind="stable").head(1)
+    state.update((True,))
+    state.setTimeoutTimestamp(int(pdf["arrived_at"].max().timestamp() * 1000) + 1)
+    yield first[READING_COLS]
+
+
+def start_drop_replays(
+    spark: SparkSession,
+    source: str,
+    out_path: str,
+    checkpoint: str,
+    replay_window: str = "10 minutes",
+    trigger_seconds: int = 10,
+    available_now: bool = False,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep each message id once, at its earliest arrival, across batches and restarts.
+
+    Per message id, Spark's state store remembers that the id was emitted.
+    Within a batch the earliest copy is kept.  Redeliveries are expected
+    within ``replay_window`` of arrival; the watermark on ``arrived_at``
+    then times the state out, so state holds only recent ids.
+    """
+    rows = stream_table(spark, source, "device_readings", max_files_per_trigger).withWatermark(
+        "arrived_at", replay_window
+    )
+    firsts = rows.groupBy("msg_id").applyInPandasWithState(
+        _first_arrival, READINGS_OUT, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout
+    )
+    writer = firsts.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    return _trigger(writer, trigger_seconds, available_now).start(out_path)
+
+
+# ------------------------------------------------ watermarked sliding sums
+
+def start_watermarked_sliding_sums(
+    spark: SparkSession,
+    source: str,
+    out_path: str,
+    checkpoint: str,
+    lag: str = "5 seconds",
+    size: str = "5 seconds",
+    slide: str = "3 seconds",
+    trigger_seconds: int = 10,
+    available_now: bool = False,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Event-time sliding sums of reading values that tolerate ``lag`` of lateness.
+
+    The watermark trails the greatest ``emitted_at`` seen by ``lag``; a window
+    is written once the watermark passes its end, and rows for windows
+    already closed are dropped.  Spark advances the watermark between
+    micro-batches, so lateness is judged per batch rather than per row as in
+    :func:`eddy.plans.devices.watermarked_sliding_sums`.
+    """
+    rows = stream_table(spark, source, "device_readings", max_files_per_trigger).withWatermark("emitted_at", lag)
+    sums = rows.groupBy(F.window("emitted_at", size, slide)).agg(
+        F.sum(F.coalesce(F.col("value"), F.lit(0))).cast("long").alias("sum"),
+        F.count(F.lit(1)).alias("n_rows"),
+    ).select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "sum", "n_rows")
+    writer = sums.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    return _trigger(writer, trigger_seconds, available_now).start(out_path)

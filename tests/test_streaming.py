@@ -100,3 +100,24 @@ def test_topic_records_match_word_counts(spark, small):
     counts = {r["word"]: str(r["count"]) for r in qt.word_count_stream(spark, small).collect()}
     assert dict(rows_of_spark(got, ["key", "value"])) == counts
     assert got.filter(F.col("key").isNull()).count() == 0
+
+
+def test_drop_replays_resume(spark, folder, tmp_path):
+    land = str(tmp_path / "land")
+    os.makedirs(land)
+    rest = _split(folder, "device_readings", "arrived_at", land)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    _run_twice(lambda: jobs.start_drop_replays(spark, land, out, ck, replay_window="1000 days", available_now=True), rest)
+    got = spark.read.parquet(out).select(*jobs.READING_COLS)
+    assert_same(got, duck(folder), qd.DROP_REPLAYED_READINGS_SQL)
+
+
+def test_watermarked_sums_bounded_by_all_rows(spark, folder, tmp_path):
+    land = str(tmp_path / "land")
+    os.makedirs(land)
+    rest = _split(folder, "device_readings", "arrived_at", land)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    _run_twice(lambda: jobs.start_watermarked_sliding_sums(spark, land, out, ck, available_now=True), rest)
+    got = {r["window_start"]: r["n_rows"] for r in spark.read.parquet(out).collect()}
+    every = {r["window_start"]: r["n_rows"] for r in qd.watermarked_sliding_sums(spark, folder, lag_seconds=10**9).collect()}
+    assert got and all(n <= every[w] for w, n in got.items())
