@@ -9,8 +9,12 @@ side, and adaptive execution splits an inner index that is hot on both sides.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 
 def entries(df: DataFrame) -> DataFrame:
@@ -30,3 +34,54 @@ def multiply(a: DataFrame, b: DataFrame) -> DataFrame:
     left = entries(a).select("i", F.col("j").alias("k"), F.col("v").alias("av"))
     right = entries(b).select(F.col("i").alias("k"), "j", F.col("v").alias("bv"))
     return left.join(right, "k").groupBy("i", "j").agg(F.sum(F.col("av") * F.col("bv")).alias("v"))
+
+
+# ------------------------------------------------------------ dense tiles
+
+TILE_SCHEMA = "bi long, bj long, rows int, cols int, data binary"
+
+
+def random_tiles(spark: SparkSession, n: int, tile: int, seed: int = 512, partitions: int | None = None) -> DataFrame:
+    """An ``n x n`` matrix of uniform [0, 1) values, stored as dense square tiles.
+
+    Tile ``(bi, bj)`` holds rows ``bi * tile ...`` and columns ``bj * tile ...``
+    (edge tiles are smaller) as float64 bytes in row-major order.  Each tile is
+    generated inside a task from its own seed ``(seed, bi, bj)``, so the
+    matrix is the same however the tiles are spread over executors.
+    """
+    nb = -(-n // tile)
+
+    def generate(batches):
+        for pdf in batches:
+            for t in pdf["id"].tolist():
+                bi, bj = divmod(int(t), nb)
+                rows, cols = min(tile, n - bi * tile), min(tile, n - bj * tile)
+                values = np.random.default_rng([seed, bi, bj]).random((rows, cols))
+                yield pd.DataFrame({"bi": [bi], "bj": [bj], "rows": [rows], "cols": [cols], "data": [values.tobytes()]})
+
+    ids = spark.range(0, nb * nb, numPartitions=partitions or min(nb * nb, 200))
+    return ids.mapInPandas(generate, TILE_SCHEMA)
+
+
+def _mirrored_dot(rows: pd.Series, cols: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
+    """Per row: ``sum(A * B.T)`` for tile ``A`` (rows x cols) and its mirror ``B`` (cols x rows)."""
+    out = []
+    for r, c, x, y in zip(rows, cols, a, b):
+        ax = np.frombuffer(x, dtype=np.float64).reshape(r, c)
+        by = np.frombuffer(y, dtype=np.float64).reshape(c, r)
+        out.append(float(np.sum(ax * by.T)))
+    return pd.Series(out, dtype="float64")
+
+
+def tile_trace_of_square(tiles: DataFrame) -> DataFrame:
+    """``trace(A x A)`` of a tiled matrix as a one-row ``trace`` column.
+
+    ``trace(A x A)`` is the sum over tiles of ``sum(A[bi, bj] * A[bj, bi].T)``,
+    so each tile meets only its mirror tile in one equi-join; the product
+    itself is never formed.  The per-pair sums run in NumPy on Arrow batches.
+    """
+    mirror = tiles.select(F.col("bj").alias("bi"), F.col("bi").alias("bj"), F.col("data").alias("mirror"))
+    pairs = tiles.join(mirror, ["bi", "bj"])
+    return pairs.agg(
+        F.coalesce(F.sum(pandas_udf(_mirrored_dot, "double")("rows", "cols", "data", "mirror")), F.lit(0.0)).alias("trace")
+    )

@@ -125,3 +125,18 @@ def test_trace_example_and_law(spark, sf):
     a = spark.read.parquet(f"{sf}/matrix_entries.parquet")
     diag = linalg.multiply(a, a).filter("i = j").agg(F.sum("v")).first()[0]
     assert math.isclose(diag, linalg.trace_of_square(a).first()["trace"], rel_tol=1e-9)
+
+
+def test_tile_trace_matches_numpy(spark):
+    n, tile = 37, 8
+    tiles = linalg.random_tiles(spark, n, tile, seed=7)
+    dense = np.zeros((n, n))
+    for r in tiles.collect():
+        block = np.frombuffer(r["data"], dtype=np.float64).reshape(r["rows"], r["cols"])
+        dense[r["bi"] * tile:r["bi"] * tile + r["rows"], r["bj"] * tile:r["bj"] * tile + r["cols"]] = block
+    assert tiles.count() == 25
+    assert 0.0 <= dense.min() and dense.max() < 1.0
+    got = linalg.tile_trace_of_square(tiles).first()["trace"]
+    assert math.isclose(got, float(np.trace(dense @ dense)), rel_tol=1e-12)
+    again = linalg.random_tiles(spark, n, tile, seed=7, partitions=3)
+    assert math.isclose(linalg.tile_trace_of_square(again).first()["trace"], got, rel_tol=1e-12)
