@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from eddy.functions.text import clean_word_list
 from eddy.operators import graph, joins
 from eddy.operators.ordered import running
+from eddy.session import cut_lineage
 from eddy.sources.tables import read_table
 
 
@@ -199,12 +200,16 @@ def graph_answers(vertices: DataFrame) -> DataFrame:
 
 
 def trending_word_graph_from_tweets(spark: SparkSession, folder: str) -> DataFrame:
-    """Tweets to trending lines to cleaned vertices to the six graph answers, in one job."""
+    """Tweets to trending lines to cleaned vertices to the six graph answers, in one job.
+
+    The vertices are materialised once in the checkpoint folder, since all
+    six answers read them.
+    """
     from eddy.plans import tweets as tw
 
     trending = tw.trending_words(spark, folder)
     lines = tw.trending_lines(trending)
-    return graph_answers(vertices_from_lines(lines))
+    return graph_answers(cut_lineage(vertices_from_lines(lines)))
 
 
 _VERTICES_SQL = r"""

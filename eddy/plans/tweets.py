@@ -321,7 +321,7 @@ FROM r WHERE rank <= 5
 # ---------------------------------------------------------------- filters
 
 def english_author(df: DataFrame) -> DataFrame:
-    return df.filter(F.col("user").isNotNull() & (F.lower(F.col("user.lang")) == "en"))
+    return df.filter(F.lower(F.col("user.lang")) == "en")
 
 
 def english_tweet_capture(spark: SparkSession, folder: str, quota: int = CAPTURE_QUOTA) -> DataFrame:
@@ -473,7 +473,6 @@ def apply_latest_rules(df: DataFrame, rules: DataFrame) -> DataFrame:
     )
     return with_tags.filter(
         (F.size("tags") > 0)
-        & F.col("user").isNotNull()
         & (F.lower(F.col("user.lang")) == "en")
         & F.col("user.friends_count").isNotNull()
         & (F.col("user.friends_count") < F.col("max_friends"))
@@ -645,8 +644,9 @@ WHERE r.func = 'words' GROUP BY r.request_id
 def url_posters(tweets_df: DataFrame) -> DataFrame:
     """Distinct (url, poster) for every whitespace piece starting with http:// or https://."""
     return (
-        tweets_df.filter(F.col("user").isNotNull() & F.col("user.id").isNotNull())
-        .select(F.col("user.id").alias("poster"), F.explode(words("text")).alias("url"))
+        tweets_df.select(F.col("user.id").alias("poster"), "text")
+        .filter(F.col("poster").isNotNull())
+        .select("poster", F.explode(words("text")).alias("url"))
         .filter(F.col("url").startswith("http://") | F.col("url").startswith("https://"))
         .distinct()
     )
