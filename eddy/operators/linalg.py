@@ -1,8 +1,8 @@
 """Sparse matrices as ``(i, j, v)`` entry tables.
 
 Repeated coordinates are summed first.  The trace of ``A x A`` needs no
-product: it is the sum of ``A[i, j] * A[j, i]``, one equi-join of the matrix
-with its transpose on unique coordinates.  The full product joins on the inner
+product: it is the sum of ``A[i, j] * A[j, i]``, one aggregate over
+unordered coordinate pairs.  The full product joins on the inner
 index and sums per output cell; the per-cell partial sums combine on the map
 side, and adaptive execution splits an inner index that is hot on both sides.
 """
@@ -23,10 +23,23 @@ def entries(df: DataFrame) -> DataFrame:
 
 
 def trace_of_square(a: DataFrame) -> DataFrame:
-    """``trace(A x A)`` as a one-row ``trace`` column."""
-    e = entries(a)
-    t = e.select(F.col("j").alias("i"), F.col("i").alias("j"), F.col("v").alias("vt"))
-    return e.join(t, ["i", "j"]).agg(F.coalesce(F.sum(F.col("v") * F.col("vt")), F.lit(0.0)).alias("trace"))
+    """``trace(A x A)`` as a one-row ``trace`` column.
+
+    ``trace(A x A) = sum of A[i, j] * A[j, i]``.  Entries are grouped by the
+    unordered pair ``{i, j}``, summing ``A[lo, hi]`` and ``A[hi, lo]``
+    apart; a pair contributes ``2 * A[lo, hi] * A[hi, lo]`` and a diagonal
+    cell ``A[i, i] ** 2``.  One aggregate, combined on the map side, replaces
+    the join of the matrix with its transpose.
+    """
+    lo, hi = F.least("i", "j"), F.greatest("i", "j")
+    pairs = a.groupBy(lo.alias("lo"), hi.alias("hi")).agg(
+        F.sum(F.when(F.col("i") <= F.col("j"), F.col("v"))).alias("upper"),
+        F.sum(F.when(F.col("i") >= F.col("j"), F.col("v"))).alias("lower"),
+    )
+    term = F.when(F.col("lo") == F.col("hi"), F.col("upper") * F.col("upper")).otherwise(
+        F.lit(2.0) * F.col("upper") * F.col("lower")
+    )
+    return pairs.agg(F.coalesce(F.sum(term), F.lit(0.0)).cast("double").alias("trace"))
 
 
 def multiply(a: DataFrame, b: DataFrame) -> DataFrame:
