@@ -133,7 +133,9 @@ def train_sgd(
     weights are also returned (they must fall on sync points).
     """
     spark = train.sparkSession
-    plan = cut_lineage(schedule(train, steps, batch))
+    # The schedule leaves a window keyed by shard alone; spreading it by
+    # (shard, example) keeps every step's work off five shard-sized tasks.
+    plan = cut_lineage(schedule(train, steps, batch).repartition("shard", "ex"))
     weights = spark.createDataFrame([], T.StructType([
         T.StructField("feature", T.LongType()), T.StructField("weight", T.DoubleType())]))
     delta_schema = T.StructType([
