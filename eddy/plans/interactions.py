@@ -1,7 +1,7 @@
 """Jobs over the landed interaction stream (retweets, mentions, replies).
 
 Each job takes the folder holding the landed tables and returns a DataFrame.
-Where DuckDB can state the result, the reference SQL sits beside the job as a
+Where DuckDB can state the result, the checking SQL sits beside the job as a
 constant; the test suite compares the two.
 """
 
