@@ -152,3 +152,31 @@ def key_pairs(
     See :func:`key_pair_rows`; pairs sharing several keys are reduced to one.
     """
     return key_pair_rows(items, id_col, key, hot_rows, src, dst).select(src, dst).distinct()
+
+
+def salted_join(
+    big: DataFrame, small: DataFrame, keys: Sequence[str], hot_rows: int = 1_000_000, how: str = "inner"
+) -> DataFrame:
+    """Equi-join on ``keys`` with the hot keys of ``big`` spread over several tasks.
+
+    A key holding more than ``hot_rows`` rows of ``big`` gets
+    ``s = ceil(rows / hot_rows)`` salts: each of its ``big`` rows goes to one
+    salt by hash of the row, and each matching ``small`` row is copied to all
+    ``s`` salts, so every pair still meets exactly once.  Other keys keep one
+    salt and join as usual.  ``how`` is ``inner`` or ``left`` (kept rows of
+    ``big``).
+    """
+    keys = list(keys)
+    hot = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows).select(
+        *keys, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_salts")
+    )
+    if hot.count() <= MAX_BROADCAST_HOT_KEYS:
+        hot = F.broadcast(hot)
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    b = big.join(hot, keys, "left").withColumn(
+        "_salt", F.pmod(row_hash, F.coalesce(F.col("_salts"), F.lit(1))).cast("int")
+    ).drop("_salts")
+    s = small.join(hot, keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
+    ).drop("_salts")
+    return b.join(s, keys + ["_salt"], how).drop("_salt")

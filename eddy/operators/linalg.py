@@ -4,7 +4,7 @@ Repeated coordinates are summed first.  The trace of ``A x A`` needs no
 product: it is the sum of ``A[i, j] * A[j, i]``, one aggregate over
 unordered coordinate pairs.  The full product joins on the inner
 index and sums per output cell; the per-cell partial sums combine on the map
-side, and adaptive execution splits an inner index that is hot on both sides.
+side, and an inner index holding very many entries is salted over several tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from eddy.operators.joins import salted_join
+
 
 def entries(df: DataFrame) -> DataFrame:
     """One row per listed coordinate, values of repeated rows summed."""
@@ -46,7 +48,7 @@ def multiply(a: DataFrame, b: DataFrame) -> DataFrame:
     """``A x B`` over cells where some inner index is listed on both sides."""
     left = entries(a).select("i", F.col("j").alias("k"), F.col("v").alias("av"))
     right = entries(b).select(F.col("i").alias("k"), "j", F.col("v").alias("bv"))
-    return left.join(right, "k").groupBy("i", "j").agg(F.sum(F.col("av") * F.col("bv")).alias("v"))
+    return salted_join(left, right, ["k"]).groupBy("i", "j").agg(F.sum(F.col("av") * F.col("bv")).alias("v"))
 
 
 # ------------------------------------------------------------ dense tiles

@@ -22,7 +22,7 @@ from eddy.functions.text import (
     space_pieces,
     words,
 )
-from eddy.operators.joins import asof_join, validity_ranges
+from eddy.operators.joins import asof_join, salted_join, validity_ranges
 from eddy.operators.ordered import running
 from eddy.operators.windows import (
     rolling_counts,
@@ -660,7 +660,10 @@ def audience(requests_df: DataFrame, posters: DataFrame, follows: DataFrame) ->
     """Distinct (request_id, follower_id): followers of anyone who tweeted the URL."""
     req = requests_df.filter(F.col("func") == "reach").select("request_id", F.col("args").alias("url"))
     hits = req.join(posters, "url").select("request_id", "poster").distinct()
-    return hits.join(follows, hits["poster"] == follows["user_id"]).select("request_id", "follower_id").distinct()
+    # An account followed by a large share of all follows would put all its
+    # followers in one task; the salted join spreads such accounts.
+    fans = follows.select(F.col("user_id").alias("poster"), "follower_id")
+    return salted_join(fans, hits, ["poster"]).select("request_id", "follower_id").distinct()
 
 
 def url_audience(spark: SparkSession, folder: str) -> DataFrame:

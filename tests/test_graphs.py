@@ -106,3 +106,18 @@ def test_key_pairs_match_brute_force(spark, hot_rows):
         if a is not None and b is not None and ka is not None and ka == kb and a != b
     })
     assert got == want
+
+
+@pytest.mark.parametrize("hot_rows", [1, 2, 1000])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_join_matches_plain_join(spark, hot_rows, how):
+    from eddy.operators import joins
+
+    # One key holding most rows, repeated rows, a null key and an unmatched key.
+    big = spark.createDataFrame(
+        [(1, "a")] * 3 + [(1, f"x{i}") for i in range(9)] + [(2, "b"), (None, "c"), (3, "d")], "k int, bv string"
+    )
+    small = spark.createDataFrame([(1, 10), (1, 11), (2, 20), (None, 30), (4, 40)], "k int, sv int")
+    got = sorted(map(tuple, joins.salted_join(big, small, ["k"], hot_rows=hot_rows, how=how).select("k", "bv", "sv").collect()), key=repr)
+    want = sorted(map(tuple, big.join(small, ["k"], how).select("k", "bv", "sv").collect()), key=repr)
+    assert got == want
