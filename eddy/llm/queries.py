@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import personal_data, quality, url_filter
-from eddy.session import cut_lineage
+from eddy.llm import near_duplicates, packing, page_text, personal_data, quality, url_filter, vector_search, web_archive
+from eddy.session import cut_lineage, ensure_checkpoint_dir
 
 #: Which parts of the crawl to keep, whatever their wording: longest fit wins.
 SITE_RULES = (
@@ -51,3 +54,41 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every crawled page."""
+    pages = page_text.main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token pieces, packed into sequences of 2,048 tokens."""
+    return pack_documents(_table(spark, folder, "documents"))
+
+
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pieces of ``docs`` and their places in the training sequences."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(packing.cut_pieces(docs, path, keep_ids=False))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every crawled page written to web archives, then listed from them."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    written = web_archive.write_archives(pages, f"{ensure_checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}")
+    return web_archive.read_archives(written).select(
+        F.col("record_id").cast("long").alias("page_id"),
+        "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document, by shared pairs of words."""
+    return near_duplicates.find_groups(_table(spark, folder, "documents"), shingle=2)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    return vector_search.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
