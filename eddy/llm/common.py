@@ -50,10 +50,14 @@ class LiteralTable:
             buckets[zlib.crc32(key.encode()) % self.size].append({"k": key, "v": value})
         self.column = F.from_json(F.lit(json.dumps(buckets)), f"array<array<struct<k:string,v:{value_type}>>>")
 
-    def get(self, key: Column) -> Column:
-        """Array with the key's value, or an empty array."""
+    def get(self, key: Column, column: Column | None = None) -> Column:
+        """Array with the key's value, or an empty array.
+
+        An expression that looks up in many places should bind :attr:`column`
+        once with :func:`let` and pass it here, so that the plan holds one copy.
+        """
         slot = F.pmod(F.crc32(key.cast("binary")), F.lit(self.size)).cast("int")
-        found = F.filter(F.get(self.column, slot), lambda e: e["k"] == key)
+        found = F.filter(F.get(self.column if column is None else column, slot), lambda e: e["k"] == key)
         return F.transform(found, lambda e: e["v"])
 
 
@@ -87,3 +91,27 @@ def spread_join(big: DataFrame, small: DataFrame, key: str, how: str = "left") -
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, also where ``body`` uses it in a lambda."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def matches(text: Column, pattern: str) -> Column:
+    """All matches of ``pattern``, leftmost first, as structs of ``start``, ``end`` and ``value``.
+
+    Places are code points, ``end`` exclusive.  Null if there are none.
+    """
+    kind = "array<struct<start:int,end:int,value:string>>"
+
+    def placed(values: Column) -> Column:
+        # The text between the matches gives their places.
+        gaps = F.transform(F.split(text, pattern, -1), lambda g: F.length(g))
+        pairs = F.zip_with(values, gaps, lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("out"))
+
+        def step(a: Column, p: Column) -> Column:
+            begin = a["at"] + p["gap"]
+            end = begin + F.length(p["value"])
+            one = F.struct(begin.alias("start"), end.alias("end"), p["value"].alias("value"))
+            return F.struct(end.alias("at"), F.array_append(a["out"], one).alias("out"))
+
+        return F.aggregate(F.filter(pairs, lambda p: p["value"].isNotNull()), start, step, lambda a: a["out"])
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda v: F.when(F.size(v) > 0, placed(v)))

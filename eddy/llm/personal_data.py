@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eddy.llm.common import let
+from eddy.llm.common import let, matches
 
 #: How many characters before a match may hold a word that announces it.
 CONTEXT = 40
@@ -82,27 +82,12 @@ SPAN = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
 
 def _spans(text: Column, kind: Kind, rank: int) -> Column:
     """Confirmed matches of one kind, leftmost first, without overlaps."""
-    pattern = F.lit(kind.pattern)
-
-    def placed(values: Column) -> Column:
-        # The text between the matches gives their places.
-        gaps = F.transform(F.split(text, kind.pattern, -1), lambda g: F.length(g))
-        pairs = F.zip_with(values, gaps, lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("out"))
-
-        def step(a: Column, p: Column) -> Column:
-            begin = a["at"] + p["gap"]
-            end = begin + F.length(p["value"])
-            return F.struct(end.alias("at"), F.array_append(a["out"], F.struct(begin.alias("start"), end.alias("end"), p["value"].alias("value"))).alias("out"))
-
-        return F.aggregate(F.filter(pairs, lambda p: p["value"].isNotNull()), start, step, lambda a: a["out"])
-
     def scored(m: Column) -> Column:
         before = F.substring(text, F.greatest(m["start"] - CONTEXT, F.lit(0)) + 1, F.least(m["start"], F.lit(CONTEXT)))
         bonus = F.when(before.rlike(kind.context), CONTEXT_BONUS).otherwise(0.0) if kind.score < 1 else F.lit(0.0)
         return F.struct(m["start"], F.lit(rank).alias("rank"), m["end"], F.lit(kind.name).alias("kind"), (F.lit(kind.score) + bonus).alias("score"))
 
-    found = let(F.regexp_extract_all(text, pattern, F.lit(0)), lambda v: F.when(F.size(v) > 0, placed(v)))
+    found = matches(text, kind.pattern)
     kept = F.filter(F.transform(F.filter(found, lambda m: kind.check(m["value"])), scored), lambda s: s["score"] >= ACCEPT)
     return F.coalesce(F.when(text.rlike(kind.hint), kept).cast(SPAN), F.array().cast(SPAN))
 
@@ -126,7 +111,7 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Overlapping pieces become one, named after the first.  Null stays null.
     """
-    whole = F.col(text)
+    whole = F.col("text")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(a: Column, s: Column) -> Column:
@@ -134,6 +119,7 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
         return F.struct(F.greatest(a["at"], s["end"]).alias("at"), F.when(s["start"] >= a["at"], clean).otherwise(a["out"]).alias("out"))
 
     rest = lambda a: F.concat(a["out"], F.substring(whole, a["at"] + 1, F.length(whole)))
-    found = find(docs.select("*", whole.alias("__text")), "__text")
+    # The row is kept apart, so that none of its columns can clash with ours.
+    found = find(docs.select(F.struct("*").alias("__row"), F.col(text).alias("text")))
     clean = F.when(F.size("found") > 0, F.aggregate("found", start, step, rest)).otherwise(whole)
-    return found.withColumn(text, clean).select(*docs.columns)
+    return found.select(*(clean.alias(c) if c == text else F.col("__row")[c].alias(c) for c in docs.columns))

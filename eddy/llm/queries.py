@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import near_duplicates, packing, page_text, personal_data, quality, url_filter, vector_search, web_archive
+from eddy.llm import byte_bpe, near_duplicates, packing, page_text, personal_data, quality, url_filter, vector_search, web_archive
 from eddy.session import cut_lineage, ensure_checkpoint_dir
 
 #: Which parts of the crawl to keep, whatever their wording: longest fit wins.
@@ -92,3 +92,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other embeddings of every twentieth one."""
     return vector_search.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts and digests of all documents under the byte-level vocabulary."""
+    ranks = byte_bpe.load_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return byte_bpe.encode(_table(spark, folder, "documents"), ranks, keep_ids=False)
