@@ -99,7 +99,7 @@ def filter_urls(urls: DataFrame, rules: Sequence[UrlRule], url: str = "url", def
     if table is None:
         best = F.lit(None).cast("struct<pattern:string,site:boolean,verdict:string>")
     else:
-        fetched = F.flatten(F.flatten(F.transform(tokens(F.col("__target")), filed.get)))
+        fetched = F.flatten(F.flatten(F.transform(tokens(F.col("__target")), lambda t: filed.get(t))))
         candidates = F.array_sort(F.array_distinct(F.concat(fetched, F.array(*map(F.lit, everywhere)).cast("array<int>"))))
         fits = F.filter(candidates, lambda k: F.regexp_like(F.col("__target"), F.get(table, k)["regex"]))
         best = F.get(table, F.get(fits, F.lit(0)))
