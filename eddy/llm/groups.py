@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from eddy.llm.common import spread_join
 from eddy.session import cut_lineage
 
+LINKS_A_TASK = 1_000_000
+
 
 def _merge(frames: Iterator[pd.DataFrame], level: int) -> Iterator[pd.DataFrame]:
     """Join what is linked within one partition: each node with its part's number.
@@ -49,6 +52,9 @@ def components(links: DataFrame) -> DataFrame:
     """
     levels = []
     while True:
+        # Links of one node go to one task, and few links to a single one.
+        tasks = math.ceil(links.count() / LINKS_A_TASK)
+        links = links.repartition(tasks, "a") if tasks > 1 else links.coalesce(1)
         parts = cut_lineage(links.mapInPandas(partial(_merge, level=len(levels)), "node long, part long"))
         # A node has one part in each partition at most.
         chosen = parts.groupBy("node").agg(F.min("part").alias("part"), F.collect_set("part").alias("all"))
