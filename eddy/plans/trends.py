@@ -108,8 +108,9 @@ def neighbour_stats(vertices: DataFrame) -> DataFrame:
 def most_popular_vertex(spark: SparkSession, folder: str) -> DataFrame:
     """The vertex with the most neighbours, then the most words, then the least id."""
     v = trend_vertices(spark, folder)
-    stats = neighbour_stats(v).join(v, "id").select(
-        "id", F.col("degree").cast("long"), F.size("words").cast("int").alias("n_words")
+    # Without any edge, the vertices tie at no neighbours.
+    stats = v.join(neighbour_stats(v), "id", "left").select(
+        "id", F.coalesce("degree", F.lit(0)).cast("long").alias("degree"), F.size("words").cast("int").alias("n_words")
     )
     return stats.orderBy(F.col("degree").desc(), F.col("n_words").desc(), F.col("id").asc()).limit(1)
 

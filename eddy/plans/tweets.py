@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eddy.functions.text import (
     DEFAULT_KEYWORDS,
-    STOP_WORDS,
+    english_stop_words,
     anagram_signature,
     append_suffix,
     letter_digit_words,
@@ -214,7 +214,7 @@ def row_window_token_counts(
 
     Each word weighs one, so only the feed's total word count is needed.
     """
-    total = tweets(spark, folder).agg(F.sum(F.size(words("text"))).alias("n")).first()["n"] or 0
+    total = tweets(spark, folder).filter(F.col("text").isNotNull()).agg(F.sum(F.size(words("text"))).alias("n")).first()["n"] or 0
     return row_window_counts(spark, total, size, slide)
 
 
@@ -512,24 +512,24 @@ SELECT tweet_id, created_at, to_timestamp(floor(epoch(created_at) / 30) * 30) AS
 
 
 def trending_words(
-    spark: SparkSession, folder: str, stop_words: Sequence[str] = STOP_WORDS, seconds: int = 30
+    spark: SparkSession, folder: str, stop_words: Sequence[str] | None = None, seconds: int = 30
 ) -> DataFrame:
     """The more frequent half of words per interval among tweets passing the rules.
 
     Words are lower-cased, split on whitespace runs, with stop words dropped
     and punctuation kept.  Rank 1 is the most frequent word; ties go to the
-    smaller word.
+    smaller word.  Without a list, Spark's English stop words are dropped.
     """
     passing = apply_latest_rules(tweets(spark, folder), read_table(spark, folder, "filter_rules"))
     return trending_words_of(passing, stop_words, seconds)
 
 
-def trending_words_of(passing: DataFrame, stop_words: Sequence[str] = STOP_WORDS, seconds: int = 30) -> DataFrame:
+def trending_words_of(passing: DataFrame, stop_words: Sequence[str] | None = None, seconds: int = 30) -> DataFrame:
     occ = passing.select(
         interval_start("created_at", seconds).alias("window_start"),
         F.explode(words(F.lower(F.col("text")))).alias("word"),
     )
-    occ = occ.filter(~F.col("word").isin(*stop_words))
+    occ = occ.filter(~F.col("word").isin(*(english_stop_words() if stop_words is None else stop_words)))
     counts = occ.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("count"))
     return top_half(counts, ["window_start"]).select("window_start", "word", "count", "rank")
 
@@ -548,14 +548,16 @@ def _stop_list_sql(stop_words: Sequence[str]) -> str:
     return ", ".join("'" + w.replace("'", "''") + "'" for w in stop_words)
 
 
-TRENDING_WORDS_SQL = rf"""
+def trending_words_sql(stop_words: Sequence[str]) -> str:
+    """DuckDB statement for :func:`trending_words` with the given stop words."""
+    return rf"""
 WITH p AS ({PASSING_TWEETS_SQL}),
 w AS (
   SELECT to_timestamp(floor(epoch(created_at) / 30) * 30) AS window_start,
          unnest(regexp_extract_all(lower(text), '[^ \t\n\r\f]+')) AS word FROM p
 ), c AS (
   SELECT window_start, word, count(*) AS cnt FROM w
-  WHERE word NOT IN ({_stop_list_sql(STOP_WORDS)}) GROUP BY 1, 2
+  WHERE word NOT IN ({_stop_list_sql(stop_words)}) GROUP BY 1, 2
 ), r AS (
   SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY cnt DESC, word) AS rank,
          count(*) OVER (PARTITION BY window_start) AS n FROM c
@@ -641,15 +643,16 @@ WHERE r.func = 'words' GROUP BY r.request_id
 
 # ---------------------------------------------------------------- reach
 
-def url_posters(tweets_df: DataFrame) -> DataFrame:
-    """Distinct (url, poster) for every whitespace piece starting with http:// or https://."""
-    return (
-        tweets_df.select(F.col("user.id").alias("poster"), "text")
-        .filter(F.col("poster").isNotNull())
-        .select("poster", F.explode(words("text")).alias("url"))
-        .filter(F.col("url").startswith("http://") | F.col("url").startswith("https://"))
-        .distinct()
-    )
+def tweeted_pieces(tweets_df: DataFrame) -> DataFrame:
+    """(url, poster) for every whitespace piece of every text; posters may be null."""
+    return tweets_df.select(F.col("user.id").alias("poster"), F.explode(words("text")).alias("url"))
+
+
+def requested_posters(tweets_df: DataFrame, requests_df: DataFrame) -> DataFrame:
+    """Distinct (url, poster) for the pieces that a reach request names, whatever their form."""
+    urls = requests_df.filter(F.col("func") == "reach").select(F.col("args").alias("url")).distinct()
+    pieces = tweeted_pieces(tweets_df.filter(F.col("user.id").isNotNull()))
+    return pieces.join(urls, "url", "left_semi").distinct()
 
 
 def _followers(spark: SparkSession, folder: str) -> DataFrame:
@@ -668,20 +671,16 @@ def audience(requests_df: DataFrame, posters: DataFrame, follows: DataFrame) ->
 
 def url_audience(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct followers reached by each reach request's URL."""
-    return audience(
-        read_table(spark, folder, "requests"), url_posters(tweets(spark, folder)), _followers(spark, folder)
-    )
+    reqs = read_table(spark, folder, "requests")
+    return audience(reqs, requested_posters(tweets(spark, folder), reqs), _followers(spark, folder))
 
 
-URL_POSTERS_SQL = r"""
-SELECT DISTINCT "user".id AS poster, url FROM (
-  SELECT "user", unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS url FROM tweets
-  WHERE "user" IS NOT NULL AND "user".id IS NOT NULL
-) WHERE starts_with(url, 'http://') OR starts_with(url, 'https://')
+TWEETED_PIECES_SQL = r"""
+SELECT DISTINCT "user".id AS poster, unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS url FROM tweets
 """
 
 URL_AUDIENCE_SQL = f"""
-WITH p AS ({URL_POSTERS_SQL})
+WITH p AS ({TWEETED_PIECES_SQL})
 SELECT DISTINCT r.request_id, f.follower_id
 FROM requests r JOIN p ON p.url = r.args JOIN follows f ON f.user_id = p.poster
 WHERE r.func = 'reach'
@@ -691,7 +690,7 @@ WHERE r.func = 'reach'
 def url_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Number of distinct followers reached by each reach request (0 when none)."""
     reqs = read_table(spark, folder, "requests").filter(F.col("func") == "reach")
-    aud = audience(reqs, url_posters(tweets(spark, folder)), _followers(spark, folder))
+    aud = audience(reqs, requested_posters(tweets(spark, folder), reqs), _followers(spark, folder))
     counts = aud.groupBy("request_id").agg(F.count(F.lit(1)).alias("_r"))
     return reqs.select("request_id").join(counts, "request_id", "left").select(
         "request_id", F.coalesce(F.col("_r"), F.lit(0)).cast("long").alias("reach")
@@ -707,8 +706,9 @@ WHERE r.func = 'reach' GROUP BY r.request_id
 
 
 def top_reach_urls(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    """The ``n`` URLs of the feed with the largest follower reach."""
-    posters = url_posters(tweets(spark, folder))
+    """The ``n`` URLs of the feed with the largest follower reach; a URL may reach nobody."""
+    links = F.col("url").startswith("http://") | F.col("url").startswith("https://")
+    posters = tweeted_pieces(tweets(spark, folder)).filter(links).distinct()
     follows = _followers(spark, folder)
     reach = (
         posters.join(follows, posters["poster"] == follows["user_id"])
@@ -726,7 +726,7 @@ def top_reach_urls(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 
 TOP_REACH_URLS_SQL = f"""
-WITH p AS ({URL_POSTERS_SQL}),
+WITH p AS (SELECT * FROM ({TWEETED_PIECES_SQL}) WHERE starts_with(url, 'http://') OR starts_with(url, 'https://')),
 r AS (
   SELECT p.url, count(DISTINCT f.follower_id) AS reach
   FROM p LEFT JOIN follows f ON f.user_id = p.poster GROUP BY p.url

@@ -24,7 +24,6 @@ CASES = [
     (q.ingest_tweets, q.INGEST_TWEETS_SQL),
     (q.extreme_friend_counts, q.EXTREME_FRIEND_COUNTS_SQL),
     (q.rule_matching_tweets, q.RULE_MATCHING_TWEETS_SQL),
-    (q.trending_words, q.TRENDING_WORDS_SQL),
     (q.lookup_word_counts, q.LOOKUP_WORD_COUNTS_SQL),
     (q.lookup_total, q.LOOKUP_TOTAL_SQL),
     (q.url_audience, q.URL_AUDIENCE_SQL),
@@ -38,3 +37,20 @@ CASES = [
 def test_against_sql(spark, job, sql, scale, sf, odd):
     folder = sf if scale == "sf0.01" else odd
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_trending_words_with_a_stop_list(spark, scale, sf, odd):
+    folder, stop = (sf if scale == "sf0.01" else odd), ("the", "a", "rt")
+    assert_same(q.trending_words(spark, folder, stop), duck(folder), q.trending_words_sql(stop))
+
+
+def test_requests_match_any_piece(spark, tmp_path):
+    tweets = [(1, "see HTTPS://x.io/a now", 5), (2, "http://y.io", None)]
+    spark.createDataFrame(tweets, "tweet_id long, text string, u long").selectExpr(
+        "tweet_id", "text", "if(u is null, null, named_struct('id', u)) as user"
+    ).write.parquet(f"{tmp_path}/tweets.parquet")
+    spark.createDataFrame([(1, "reach", "HTTPS://x.io/a"), (2, "reach", "http://none")], "request_id long, func string, args string").write.parquet(f"{tmp_path}/requests.parquet")
+    spark.createDataFrame([(5, 9)], "user_id long, follower_id long").write.parquet(f"{tmp_path}/follows.parquet")
+    assert {(r.request_id, r.reach) for r in q.url_reach(spark, str(tmp_path)).collect()} == {(1, 1), (2, 0)}
+    assert [(r.url, r.reach) for r in q.top_reach_urls(spark, str(tmp_path)).collect()] == [("http://y.io", 0)]
