@@ -27,6 +27,7 @@ TREES = 24
 KEY = 32  # values of the signature that a tree sorts by
 LEAST = 4  # values that neighbours must share in any case
 WINDOW = 8  # neighbours looked at on each side
+CLOSE = 2  # of those, the ones that are confirmed first
 #: Of the values in a tree's key, a pair as alike as is asked for shares 26 on
 #: average; fewer than this many rule it out in that tree.
 AGREE = 17
@@ -101,11 +102,25 @@ def _neighbours(least: float):
                 old = new - step
                 fit = (np.minimum(n[new], n[old]) >= least * np.maximum(n[new], n[old])) & ((keys[new] == keys[old]).sum(axis=1) >= AGREE)
                 a, b = node[new[fit]], node[old[fit]]
-                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "close": step <= CLOSE})
 
     return scan
 
 
+def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` whose full sets, from the text of one document of each node, are alike enough."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    chosen = nodes.join(wanted, "node", "left_semi").select(F.col("first").alias("doc")).distinct()
+    sets = texts.join(chosen, "doc", "left_semi").select(shingles(F.col("text"), shingle).alias("runs"))
+    sets = sets.withColumn("node", F.xxhash64("runs")).dropDuplicates(["node"])
+    both = (
+        pairs.join(sets.select(F.col("node").alias("a"), F.col("runs").alias("of_a")), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("runs").alias("of_b")), "b")
+    )
+    shared = both.select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("i"), (F.size("of_a") + F.size("of_b")).alias("s"))
+    return shared.filter(100 * F.col("i") >= percent * (F.col("s") - F.col("i"))).select("a", "b")
+
+
 def find_groups(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -127,19 +142,19 @@ def find_groups(
 
     forest = nodes.select("node", "n", "signature").mapInPandas(_branches, "tree int, region int, key binary, node long, n long")
     ordered = forest.repartition("tree", "region").sortWithinPartitions("tree", "region", "key", "node")
-    pairs = cut_lineage(ordered.mapInPandas(_neighbours(percent / 100), "a long, b long").distinct())
-
-    # The full sets of the candidates, from the text of one document of each node.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    chosen = nodes.join(wanted, "node", "left_semi").select(F.col("first").alias("doc")).distinct()
-    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(chosen, "doc", "left_semi")
-    sets = texts.select(shingles(F.col("text"), shingle).alias("runs")).withColumn("node", F.xxhash64("runs")).dropDuplicates(["node"])
-    both = (
-        pairs.join(sets.select(F.col("node").alias("a"), F.col("runs").alias("of_a")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("runs").alias("of_b")), "b")
-    )
-    shared = both.select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("i"), (F.size("of_a") + F.size("of_b")).alias("s"))
-    links = cut_lineage(shared.filter(100 * F.col("i") >= percent * (F.col("s") - F.col("i"))).select("a", "b"))
+    found = ordered.mapInPandas(_neighbours(percent / 100), "a long, b long, close boolean")
+    pairs = cut_lineage(found.groupBy("a", "b").agg(F.max("close").alias("close")))
+
+    # The closest neighbours already join most of a large group.  A further
+    # pair can only matter if its two sides are not in one group yet.
+    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    first = cut_lineage(_confirm(pairs.filter("close"), nodes, texts, shingle, percent))
+    joined = cut_lineage(components(first))
+    side = lambda c: joined.select(F.col("node").alias(c), F.col("part").alias(f"part_{c}"))
+    open_pairs = pairs.filter("not close").join(side("a"), "a", "left").join(side("b"), "b", "left")
+    open_pairs = open_pairs.filter(F.coalesce(F.col("part_a") != F.col("part_b"), F.lit(True))).select("a", "b")
+    more = _confirm(cut_lineage(open_pairs), nodes, texts, shingle, percent)
+    links = cut_lineage(first.unionByName(more))
 
     parts = cut_lineage(components(links))
     linked = nodes.select("node", "first").join(parts, "node")
