@@ -28,8 +28,8 @@ def interactions(spark: SparkSession, folder: str) -> DataFrame:
 def interaction_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per one-hour event-time window sliding every 30 minutes and raw type.
 
-    The streaming form (:func:`eddy.streaming.jobs.run_window_counts`) emits
-    this same table in complete mode after each trigger; with no lateness
+    The streaming form (:func:`eddy.streaming.jobs.start_window_counts`) writes
+    this same table in full after each trigger; with no lateness
     bound, its final state equals this batch result.
     """
     return sliding_counts(interactions(spark, folder), "event_time", "interaction")
@@ -80,10 +80,9 @@ def mention_target_sink(spark: SparkSession, folder: str) -> DataFrame:
 MENTION_TARGET_SINK_SQL = "SELECT user_b FROM interactions WHERE interaction = 'MT'"
 
 
-def watchlist_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows per watched acting account; ids come from the comma-separated list."""
-    ids = watched_ids(read_table(spark, folder, "watchlist_lines"))
-    rows = interactions(spark, folder)
+def count_watched(rows: DataFrame, watchlist_lines: DataFrame) -> DataFrame:
+    """Rows per watched acting account; ``rows`` may be a stream."""
+    ids = watched_ids(watchlist_lines)
     return (
         rows.join(ids, rows["user_a"] == ids["id"], "left_semi")
         .groupBy("user_a")
@@ -91,6 +90,11 @@ def watchlist_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def watchlist_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per watched acting account; ids come from the comma-separated list."""
+    return count_watched(interactions(spark, folder), read_table(spark, folder, "watchlist_lines"))
+
+
 WATCHED_IDS_SQL = """
 WITH items AS (
   SELECT trim(unnest(string_split(line, ','))) AS item FROM watchlist_lines

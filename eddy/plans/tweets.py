@@ -32,7 +32,6 @@ from eddy.operators.windows import (
     window_top_n,
 )
 from eddy.sources.tables import read_table
-from eddy.streaming.jobs import topic_word_records
 
 CAPTURE_QUOTA = 210_001
 
@@ -67,6 +66,14 @@ GROUP BY w
 """
 
 
+def topic_word_records(tweets: DataFrame) -> DataFrame:
+    """Word counts shaped as message records: ``key`` = word, ``value`` = count as text."""
+    counts = tweets.select(F.explode(words("text")).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("count")
+    )
+    return counts.select(F.col("word").alias("key"), F.col("count").cast("string").alias("value"))
+
+
 def topic_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """The word-count records published for the whole feed: ``key`` word, ``value`` count.
 
@@ -369,10 +376,9 @@ WHERE lower(lang) = '{lang.lower()}'
 KEYWORD_TWEETS_SQL = keyword_tweets_sql()
 
 
-def ingest_tweets(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per tweet id with the author's fields flattened; values unchanged."""
-    df = tweets(spark, folder).dropDuplicates(["tweet_id"])
-    return df.select(
+def landed_tweets(df: DataFrame) -> DataFrame:
+    """One row per tweet id with the author's fields flattened; ``df`` may be a stream."""
+    return df.dropDuplicates(["tweet_id"]).select(
         "tweet_id", "created_at", "text", "lang",
         F.col("user.id").alias("user_id"),
         F.col("user.lang").alias("user_lang"),
@@ -381,6 +387,11 @@ def ingest_tweets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ingest_tweets(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per tweet id with the author's fields flattened; values unchanged."""
+    return landed_tweets(tweets(spark, folder))
+
+
 INGEST_TWEETS_SQL = """
 SELECT DISTINCT ON (tweet_id) tweet_id, created_at, text, lang, "user".id AS user_id,
        "user".lang AS user_lang, "user".friends_count AS friends_count, hashtags, received_at

@@ -24,6 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eddy.functions.text import words
+from eddy.operators.windows import sliding_counts
+from eddy.plans.devices import first_arrivals
+from eddy.plans.interactions import count_watched, split_interactions
+from eddy.plans.tweets import landed_tweets, topic_word_records
 from eddy.sources.tables import stream_table
 
 
@@ -32,6 +36,12 @@ def write_batch_entry(batch: DataFrame, batch_id: int, path: str) -> None:
     batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
+def _keyed_by_batch(rows: DataFrame, path: str, checkpoint: str):
+    """A stream writer that puts each micro-batch in a folder of its own under ``path``."""
+    write = lambda batch, batch_id: write_batch_entry(batch, batch_id, path)
+    return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+
+
 def _trigger(writer, seconds: int, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{seconds} seconds")
 
@@ -186,14 +196,6 @@ def start_device_running_sums(
 
 # ------------------------------------------------------ topic word counts
 
-def topic_word_records(tweets: DataFrame) -> DataFrame:
-    """Word counts shaped as message records: ``key`` = word, ``value`` = count as text."""
-    counts = tweets.select(F.explode(words("text")).alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    return counts.select(F.col("word").alias("key"), F.col("count").cast("string").alias("value"))
-
-
 def start_topic_word_count(
     spark: SparkSession,
     bootstrap_servers: str,
@@ -231,47 +233,125 @@ def start_topic_word_count(
 # ------------------------------------------------------- replay removal
 
 READING_COLS = ["msg_id", "device_id", "seq", "value", "emitted_at", "arrived_at"]
-READINGS_OUT = "msg_id long, device_id long, seq long, value int, emitted_at timestamp, arrived_at timestamp"
 
 
-def _first_arrival(key, batches, state):
-    """Emit a message's earliest copy the first time it is seen; drop it afterwards."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists or not len(pdf):
-        return
-    first = pdf.sort_values("arrived_at", kind="stable").head(1)
-    state.update((True,))
-    state.setTimeoutTimestamp(int(pdf["arrived_at"].max().timestamp() * 1000) + 1)
-    yield first[READING_COLS]
+def start_drop_replays(
+    spark: SparkSession,
+    source: str,
+    table_path: str,
+    checkpoint: str,
+    trigger_seconds: int = 10,
+    available_now: bool = False,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep each message id once, at its earliest arrival, however late it is sent again.
 
+    The earliest copy of every id stays in Spark's state, which therefore
+    grows with the ids; :func:`eddy.session.build_session` keeps state in
+    RocksDB, on disk.  Each batch writes the ids it met, keyed by batch id;
+    :func:`read_first_arrivals` gives the table.
+    """
+    firsts = first_arrivals(stream_table(spark, source, "device_readings", max_files_per_trigger))
+    writer = _keyed_by_batch(firsts, table_path, checkpoint).outputMode("update")
+    return _trigger(writer, trigger_seconds, available_now).start()
 
-def start_drop_replays(
+
+def read_first_arrivals(spark: SparkSession, table_path: str) -> DataFrame:
+    """The first arrival of every message that :func:`start_drop_replays` has met."""
+    return read_upserted(spark, table_path, ["msg_id"], READING_COLS[1:])
+
+
+# ------------------------------------------- complete results, every trigger
+
+def start_window_counts(
     spark: SparkSession,
     source: str,
     out_path: str,
     checkpoint: str,
-    replay_window: str = "10 minutes",
     trigger_seconds: int = 10,
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep each message id once, at its earliest arrival, across batches and restarts.
+    """Sliding one-hour interaction counts per type; each trigger writes them all, by window.
 
-    Per message id, Spark's state store remembers that the id was emitted.
-    Within a batch the earliest copy is kept.  Redeliveries are expected
-    within ``replay_window`` of arrival; the watermark on ``arrived_at``
-    then times the state out, so state holds only recent ids.
+    :func:`read_snapshot` gives the latest complete result.
     """
-    rows = stream_table(spark, source, "device_readings", max_files_per_trigger).withWatermark(
-        "arrived_at", replay_window
-    )
-    firsts = rows.groupBy("msg_id").applyInPandasWithState(
-        _first_arrival, READINGS_OUT, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout
-    )
-    writer = firsts.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    rows = stream_table(spark, source, "interactions", max_files_per_trigger)
+    counts = sliding_counts(rows, "event_time", "interaction").orderBy("window_start", "interaction")
+    writer = _keyed_by_batch(counts, out_path, checkpoint).outputMode("complete")
+    return _trigger(writer, trigger_seconds, available_now).start()
+
+
+def start_watchlist_counts(
+    spark: SparkSession,
+    source: str,
+    watchlist_lines: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    trigger_seconds: int = 5,
+    available_now: bool = False,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Running interaction count of every watched account; each trigger writes them all.
+
+    The list is taken from ``watchlist_lines`` (column ``line``, ids between
+    commas).  :func:`read_snapshot` gives the latest complete result.
+    """
+    rows = stream_table(spark, source, "interactions", max_files_per_trigger)
+    counts = count_watched(rows, watchlist_lines)
+    writer = _keyed_by_batch(counts, out_path, checkpoint).outputMode("complete")
+    return _trigger(writer, trigger_seconds, available_now).start()
+
+
+def read_snapshot(spark: SparkSession, out_path: str) -> DataFrame:
+    """The complete result of the latest trigger."""
+    log = spark.read.parquet(out_path)
+    latest = log.agg(F.max("batch_id")).first()[0]
+    return log.filter(F.col("batch_id") == latest).drop("batch_id")
+
+
+# ------------------------------------------------------------------ landing
+
+def start_interaction_ingest(
+    spark: SparkSession,
+    source: str,
+    table_path: str,
+    quarantine_path: str,
+    checkpoint: str,
+    trigger_seconds: int = 10,
+    available_now: bool = False,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Append valid interaction lines to one table and unusable ones to another.
+
+    A line that lands again, even much later, is taken once.
+    """
+    rows = stream_table(spark, source, "interactions", max_files_per_trigger)
+    lines = rows.dropDuplicates(["source_file", "line_no"])
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # two tables are written from it
+        valid, quarantined = split_interactions(batch)
+        write_batch_entry(valid, batch_id, table_path)
+        write_batch_entry(quarantined, batch_id, quarantine_path)
+        batch.unpersist()
+
+    writer = lines.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(land)
+    return _trigger(writer, trigger_seconds, available_now).start()
+
+
+def start_tweet_landing(
+    spark: SparkSession,
+    source: str,
+    out_path: str,
+    checkpoint: str,
+    trigger_seconds: int = 10,
+    available_now: bool = False,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Append every tweet to a Parquet folder once, however often it is delivered."""
+    rows = landed_tweets(stream_table(spark, source, "tweets", max_files_per_trigger))
+    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     return _trigger(writer, trigger_seconds, available_now).start(out_path)
 
 

@@ -9,7 +9,9 @@ over both files, every row once.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -107,9 +109,8 @@ def test_drop_replays_resume(spark, folder, tmp_path):
     os.makedirs(land)
     rest = _split(folder, "device_readings", "arrived_at", land)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    _run_twice(lambda: jobs.start_drop_replays(spark, land, out, ck, replay_window="1000 days", available_now=True), rest)
-    got = spark.read.parquet(out).select(*jobs.READING_COLS)
-    assert_same(got, duck(folder), qd.DROP_REPLAYED_READINGS_SQL)
+    _run_twice(lambda: jobs.start_drop_replays(spark, land, out, ck, available_now=True), rest)
+    assert_same(jobs.read_first_arrivals(spark, out), duck(folder), qd.DROP_REPLAYED_READINGS_SQL)
 
 
 def test_watermarked_sums_bounded_by_all_rows(spark, folder, tmp_path):
@@ -121,3 +122,52 @@ def test_watermarked_sums_bounded_by_all_rows(spark, folder, tmp_path):
     got = {r["window_start"]: r["n_rows"] for r in spark.read.parquet(out).collect()}
     every = {r["window_start"]: r["n_rows"] for r in qd.watermarked_sliding_sums(spark, folder, lag_seconds=10**9).collect()}
     assert got and all(n <= every[w] for w, n in got.items())
+
+
+def test_message_sent_again_days_later_stays_dropped(spark, tmp_path):
+    land, out, ck = (str(tmp_path / d) for d in ("land", "out", "ck"))
+    os.makedirs(land)
+    day = lambda n: datetime(2025, 3, n, tzinfo=timezone.utc)
+    for n, message in enumerate([1, 2, 3, 1], start=1):
+        row = {"msg_id": message, "device_id": 7, "seq": message, "value": 5, "emitted_at": day(1), "arrived_at": day(n)}
+        types = pa.schema([("msg_id", pa.int64()), ("device_id", pa.int64()), ("seq", pa.int64()), ("value", pa.int32()),
+                           ("emitted_at", pa.timestamp("us", "UTC")), ("arrived_at", pa.timestamp("us", "UTC"))])
+        pq.write_table(pa.Table.from_pylist([row], types), f"{land}/device_readings_{n}.parquet")
+        jobs.start_drop_replays(spark, land, out, ck, available_now=True).awaitTermination(300)
+    got = jobs.read_first_arrivals(spark, out).select("msg_id", F.dayofmonth("arrived_at")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_complete_counts_resume(spark, folder, tmp_path):
+    land = str(tmp_path / "land")
+    os.makedirs(land)
+    rest = _split(folder, "interactions", "arrived_at", land)
+    lines = spark.read.parquet(f"{folder}/watchlist_lines.parquet")
+
+    def start():
+        jobs.start_watchlist_counts(spark, land, lines, str(tmp_path / "w"), str(tmp_path / "wck"), available_now=True).awaitTermination(300)
+        return jobs.start_window_counts(spark, land, str(tmp_path / "c"), str(tmp_path / "cck"), available_now=True)
+
+    _run_twice(start, rest)
+    assert_same(jobs.read_snapshot(spark, str(tmp_path / "c")), duck(folder), qi.INTERACTION_WINDOW_COUNTS_SQL)
+    assert_same(jobs.read_snapshot(spark, str(tmp_path / "w")), duck(folder), qi.WATCHLIST_COUNTS_SQL)
+
+
+def test_interaction_ingest_resumes(spark, folder, tmp_path):
+    land, table, bad, ck = (str(tmp_path / d) for d in ("land", "table", "bad", "ck"))
+    os.makedirs(land)
+    rest = _split(folder, "interactions", "arrived_at", land)
+    _run_twice(lambda: jobs.start_interaction_ingest(spark, land, table, bad, ck, available_now=True), rest)
+    valid, refused = spark.read.parquet(table).drop("batch_id"), spark.read.parquet(bad)
+    assert_same(valid, duck(folder), qi.INGEST_INTERACTIONS_SQL)
+    lines = spark.read.parquet(f"{folder}/interactions.parquet").select("source_file", "line_no").distinct().count()
+    assert valid.count() + refused.count() == lines
+    assert refused.filter("reason IS NULL").isEmpty()
+
+
+def test_tweet_landing_resumes(spark, folder, tmp_path):
+    land, out, ck = (str(tmp_path / d) for d in ("land", "out", "ck"))
+    os.makedirs(land)
+    rest = _split(folder, "tweets", "received_at", land)
+    _run_twice(lambda: jobs.start_tweet_landing(spark, land, out, ck, available_now=True), rest)
+    assert_same(spark.read.parquet(out), duck(folder), qt.INGEST_TWEETS_SQL)
