@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.functions.times import utc_hour
 from eddy.operators.ordered import running
 from eddy.operators.windows import row_windows, sliding_row_sum, time_window_aggregate, tumbling_groups
 from eddy.sources.tables import read_table
@@ -254,7 +255,7 @@ def extreme_device_readings(spark: SparkSession, folder: str) -> DataFrame:
     """
     df = readings(spark, folder).filter(F.col("value").isNotNull())
     pick = F.struct("msg_id", "device_id", "value", "arrived_at")
-    hourly = df.groupBy(F.date_trunc("hour", "arrived_at").alias("window_start")).agg(
+    hourly = df.groupBy(utc_hour("arrived_at").alias("window_start")).agg(
         F.min_by(pick, F.struct("value", "msg_id", "arrived_at")).alias("min"),
         F.max_by(pick, F.struct("value", -F.col("msg_id"), -F.unix_micros("arrived_at"))).alias("max"),
     )

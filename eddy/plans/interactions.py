@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eddy.functions.times import utc_day
 from eddy.operators import graph
 from eddy.plans.links import unrolled_pagerank_sql
 from eddy.operators.ordered import running
@@ -294,7 +295,7 @@ def top_mentioned_users_daily(spark: SparkSession, folder: str, n: int = 10) ->
     rows = interactions(spark, folder).filter(
         (F.col("interaction") == "MT") & F.col("user_b").isNotNull() & F.col("event_time").isNotNull()
     )
-    counts = rows.groupBy(F.to_date("event_time").alias("day"), "user_b").agg(
+    counts = rows.groupBy(utc_day("event_time").alias("day"), "user_b").agg(
         F.count(F.lit(1)).alias("count")
     )
     return window_top_n(counts, ["day"], n, key="user_b").select("day", "rank", "user_b", "count")

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eddy.functions.times import utc_hour
 from eddy.functions.text import (
     DEFAULT_KEYWORDS,
     english_stop_words,
@@ -416,7 +417,7 @@ def extreme_friend_counts(spark: SparkSession, folder: str) -> DataFrame:
         v = F.col(f"user.{field}")
         aggs.append(F.min_by(pick, F.when(v.isNotNull(), F.struct(v, F.col("tweet_id")))).alias(low))
         aggs.append(F.max_by(pick, F.when(v.isNotNull(), F.struct(v, -F.col("tweet_id")))).alias(high))
-    hourly = df.groupBy(F.date_trunc("hour", "created_at").alias("window_start")).agg(*aggs)
+    hourly = df.groupBy(utc_hour("created_at").alias("window_start")).agg(*aggs)
     names = ["fewest_friends", "most_friends", "fewest_followers", "most_followers"]
     stacked = hourly.select(
         "window_start",
