@@ -314,6 +314,48 @@ SELECT day, rank::INTEGER AS rank, user_b, count FROM r WHERE rank <= 10
 """
 
 
+def account_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Interactions made and received, and tweets posted, by every account on each UTC day.
+
+    A line or tweet that was delivered several times counts once; one without
+    a time counts nowhere.
+    """
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+
+    def entry(account: str, made=zero, received=zero, tweets=zero):
+        return F.struct(
+            F.col(account).alias("account"), made.alias("made"), received.alias("received"), tweets.alias("tweets")
+        )
+
+    lines = interactions(spark, folder).select("source_file", "line_no", "event_time", "user_a", "user_b")
+    acted = lines.dropDuplicates(["source_file", "line_no"]).select(
+        utc_day("event_time").alias("day"),
+        F.explode(F.array(entry("user_a", made=one), entry("user_b", received=one))).alias("e"),
+    )
+    feed = read_table(spark, folder, "tweets").select("tweet_id", "created_at", F.col("user.id").alias("author"))
+    posted = feed.dropDuplicates(["tweet_id"]).select(
+        utc_day("created_at").alias("day"), entry("author", tweets=one).alias("e")
+    )
+    rows = acted.unionByName(posted).select("day", "e.*").filter("account IS NOT NULL AND day IS NOT NULL")
+    return rows.groupBy("account", "day").agg(*(F.sum(c).alias(c) for c in ("made", "received", "tweets")))
+
+
+ACCOUNT_DAILY_ACTIVITY_SQL = """
+WITH l AS (SELECT DISTINCT source_file, line_no, event_time AS t, user_a, user_b FROM interactions),
+p AS (SELECT DISTINCT tweet_id, created_at AS t, "user".id AS author FROM tweets),
+e AS (
+  SELECT user_a AS account, t, 'made' AS kind FROM l
+  UNION ALL SELECT user_b, t, 'received' FROM l
+  UNION ALL SELECT author, t, 'posted' FROM p
+)
+SELECT account, CAST(t AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) FILTER (WHERE kind = 'made')::BIGINT AS made,
+       count(*) FILTER (WHERE kind = 'received')::BIGINT AS received,
+       count(*) FILTER (WHERE kind = 'posted')::BIGINT AS tweets
+FROM e WHERE account IS NOT NULL AND t IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def running_key_counts(spark: SparkSession, folder: str) -> DataFrame:
     """For every row, how many rows its target account has received so far.
 
