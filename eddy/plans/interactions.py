@@ -288,6 +288,36 @@ def interaction_components(spark: SparkSession, folder: str) -> DataFrame:
     return comps.select(F.col("id").alias("account"), "component")
 
 
+def interaction_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely the accounts around each account are linked among themselves.
+
+    ``clustering`` is the share of pairs of its neighbours that are neighbours
+    of each other, null with a single neighbour.
+    """
+    found = graph.triangles(interactions(spark, folder).select(F.col("user_a").alias("a"), F.col("user_b").alias("b")))
+    n = F.col("neighbours").cast("double")
+    return found.select(
+        F.col("id").alias("account"), "neighbours", "triangles",
+        F.when(n > 1, F.col("triangles") / (n * (n - 1) / 2)).alias("clustering"),
+    )
+
+
+INTERACTION_TRIANGLES_SQL = """
+WITH e AS (
+  SELECT DISTINCT user_a AS a, user_b AS b FROM (
+    SELECT user_a, user_b FROM interactions UNION ALL SELECT user_b, user_a FROM interactions
+  ) WHERE user_a <> user_b
+), n AS (
+  SELECT a, count(*) AS neighbours FROM e GROUP BY a
+), t AS (
+  SELECT x.a, count(*) AS triangles FROM e x JOIN e y ON x.a = y.a AND x.b < y.b JOIN e z ON z.a = x.b AND z.b = y.b GROUP BY x.a
+)
+SELECT a AS account, neighbours, coalesce(triangles, 0)::BIGINT AS triangles,
+       CASE WHEN neighbours > 1 THEN coalesce(triangles, 0) / (neighbours * (neighbours - 1) / 2) END AS clustering
+FROM n LEFT JOIN t USING (a)
+"""
+
+
 # ---------------------------------------------------------------- rankings and counts
 
 def top_mentioned_users_daily(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:

@@ -12,7 +12,7 @@ the same components with one edge per (vertex, word).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.text import clean_word_list
@@ -256,3 +256,45 @@ t AS (SELECT word FROM (SELECT unnest(words) AS word FROM v) GROUP BY word ORDER
 h AS (SELECT v.id, t.word FROM v, t WHERE list_contains(v.words, t.word))
 SELECT id::BIGINT AS id, word, (SELECT count(*) FROM h)::BIGINT AS total FROM h
 """
+
+
+# ---------------------------------------------------------------- runs
+
+def _joined_runs(runs: DataFrame, by: list[str]) -> DataFrame:
+    """Merge runs of one ``by`` group that begin where the one before ends."""
+    order = Window.partitionBy(*by).orderBy("start")
+    begins = runs.withColumn("begins", F.coalesce(F.col("start") != F.lag("end").over(order), F.lit(True)).cast("int"))
+    return (
+        begins.withColumn("run", F.sum("begins").over(order)).groupBy(*by, "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("intervals").alias("intervals")).drop("run")
+    )
+
+
+def trending_word_runs(spark: SparkSession, folder: str, seconds: int = 30) -> DataFrame:
+    """How long each word stayed trending without a break.
+
+    Runs are built within each day and then joined across days, so a word that
+    is always trending is never one task's work.
+    """
+    lines = read_table(spark, folder, "trend_lines").select(
+        F.unix_micros("window_start").alias("start"), F.explode(F.array_distinct(clean_word_list("line"))).alias("word")
+    )
+    single = lines.distinct().select(
+        "word", "start", (F.col("start") + seconds * 1_000_000).alias("end"), F.lit(1).cast("long").alias("intervals"),
+        F.floor(F.col("start") / 86_400_000_000).alias("day"),
+    )
+    runs = _joined_runs(_joined_runs(single, ["word", "day"]).drop("day"), ["word"])
+    return runs.select("word", F.timestamp_micros("start").alias("run_start"), F.timestamp_micros("end").alias("run_end"), "intervals")
+
+
+TRENDING_WORD_RUNS_SQL = """
+WITH p AS (
+  SELECT window_start AS t, unnest(string_split(line, ' ')) AS p FROM trend_lines
+), w AS (
+  SELECT DISTINCT t, lower(p) AS word FROM p
+  WHERE NOT contains(p, 'http') AND NOT contains(p, '#') AND regexp_full_match(p, '[A-Za-z0-9]+')
+), g AS (
+  SELECT word, t, t - to_seconds(30 * row_number() OVER (PARTITION BY word ORDER BY t)) AS run FROM w
+)
+SELECT word, min(t) AS run_start, max(t) + INTERVAL 30 SECOND AS run_end, count(*)::BIGINT AS intervals FROM g GROUP BY word, run
+"""

@@ -114,6 +114,16 @@ SCHEMAS: dict[str, T.StructType] = {
     "trend_lines": T.StructType(
         [T.StructField("window_start", T.TimestampType()), T.StructField("line", T.StringType())]
     ),
+    "host_counters": T.StructType(
+        [
+            T.StructField("run_id", T.LongType()),
+            T.StructField("host", T.StringType()),
+            T.StructField("phase", T.StringType()),
+            T.StructField("source", T.StringType()),
+            T.StructField("taken_at", T.TimestampType()),
+            T.StructField("text", T.StringType()),
+        ]
+    ),
     "matrix_entries": T.StructType(
         [
             T.StructField("i", T.LongType()),
@@ -173,3 +183,15 @@ def watched_ids(watchlist_lines: DataFrame) -> DataFrame:
         .filter(F.col("id").isNotNull())
         .distinct()
     )
+
+
+def read_vertices(spark: SparkSession, path: str) -> DataFrame:
+    """Word vertices from ``id: w1 w2 ...`` text lines (see :func:`eddy.sources.sinks.write_vertices`).
+
+    One row a line; a line without words gives an empty array.
+    """
+    line = F.col("value")
+    words = F.split(F.regexp_replace(line, r"\A[^:]*:?", ""), r"\s+")
+    return spark.read.text(path).select(
+        whole_long(F.trim(F.substring_index(line, ":", 1))).alias("id"), F.filter(words, lambda w: w != "").alias("words")
+    )

@@ -15,7 +15,7 @@ from eddy.session import build_session
 TABLES = (
     "interactions", "watchlist_lines", "tweets", "filter_rules", "web_links", "follows",
     "requests", "trend_lines", "sparse_examples", "matrix_entries", "device_readings",
-    "profile_parts",
+    "profile_parts", "host_counters",
 )
 
 

@@ -12,6 +12,8 @@ from eddy.operators import graph
 from eddy.plans import interactions as qi
 from eddy.plans import links as ql
 from eddy.plans import trends as qt
+from eddy.sources import sinks
+from eddy.sources.tables import read_vertices
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -28,6 +30,7 @@ CASES = [
     (qt.avg_neighbor_words, qt.AVG_NEIGHBOR_WORDS_SQL),
     (qt.most_popular_word, qt.MOST_POPULAR_WORD_SQL),
     (qt.vertices_with_top_word, qt.VERTICES_WITH_TOP_WORD_SQL),
+    (qt.trending_word_runs, qt.TRENDING_WORD_RUNS_SQL),
 ]
 
 
@@ -121,3 +124,17 @@ def test_salted_join_matches_plain_join(spark, hot_rows, how):
     got = sorted(map(tuple, joins.salted_join(big, small, ["k"], hot_rows=hot_rows, how=how).select("k", "bv", "sv").collect()), key=repr)
     want = sorted(map(tuple, big.join(small, ["k"], how).select("k", "bv", "sv").collect()), key=repr)
     assert got == want
+
+
+def test_triangles_example(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (3, 1), (3, 4), (4, 4), (None, 1)], "a long, b long")
+    got = sorted(tuple(r) for r in graph.triangles(edges).collect())
+    assert got == [(1, 2, 1), (2, 2, 1), (3, 3, 1), (4, 1, 0)]
+
+
+def test_vertices_survive_text(spark, tmp_path):
+    rows = [(1, ["a", "b", "b"]), (2, []), (30, ["Rt"])]
+    sinks.write_vertices(spark.createDataFrame(rows, "id long, words array<string>"), str(tmp_path / "v"))
+    assert sorted((r.id, r.words) for r in read_vertices(spark, str(tmp_path / "v")).collect()) == rows
+    (tmp_path / "lines").write_text("2: \n7:  x:y \tz\n")
+    assert sorted((r.id, r.words) for r in read_vertices(spark, str(tmp_path / "lines")).collect()) == [(2, []), (7, ["x:y", "z"])]

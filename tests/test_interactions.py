@@ -19,6 +19,7 @@ CASES = [
     (q.lateness_overlap, q.LATENESS_OVERLAP_SQL),
     (q.top_mentioned_users_daily, q.TOP_MENTIONED_USERS_DAILY_SQL),
     (q.account_daily_activity, q.ACCOUNT_DAILY_ACTIVITY_SQL),
+    (q.interaction_triangles, q.INTERACTION_TRIANGLES_SQL),
     (q.running_key_counts, q.RUNNING_KEY_COUNTS_SQL),
     (q.exactly_once_total, q.EXACTLY_ONCE_TOTAL_SQL),
     (q.word_count_changes, q.WORD_COUNT_CHANGES_SQL),
