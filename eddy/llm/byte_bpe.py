@@ -108,7 +108,8 @@ def encode(docs: DataFrame, ranks: dict[str, int], key: str = "doc_id", text: st
     found = F.regexp_extract_all(body, F.lit(SPLIT), F.lit(0))
 
     words = docs.select(block, F.explode(F.array_distinct(found)).alias("word"))
-    once = words.groupBy("word").agg(F.collect_set("block").alias("blocks"))
+    # A word is encoded once for every thousand blocks, so no list of blocks grows without bound.
+    once = words.groupBy("word", F.floor(F.col("block") / 1000)).agg(F.collect_set("block").alias("blocks"))
     known = once.select("word", "blocks", encode_word(F.col("word"), table).alias("ids"))
     known = known.select(F.explode("blocks").alias("block"), "word", "ids", decode_ids(F.col("ids"), pieces).alias("decoded"))
     # The words as one text with marks between them; their lengths if the text has such marks itself.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Mapping
 
@@ -66,8 +67,10 @@ def spread_join(big: DataFrame, small: DataFrame, key: str, how: str = "left") -
 
     Hot keys (see ``HOT_SHARE``) get several salts: each ``big`` row takes one,
     and their rows of ``small``, which has one row a key, are copied to each.
-    Only the list of hot keys, at most 1,000 rows, is broadcast.
+    Only the list of hot keys, at most 1,000 rows, is broadcast.  The salt is a
+    hash of the row, so that a task run again after a loss deals it alike.
     """
+    hashed = [f.name for f in big.schema if not re.search("map<|variant", f.dataType.simpleString())]
     counts = big.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
     total = counts.agg(F.sum("__n")).first()[0] or 0
     step = max(1.0, total * HOT_SHARE)
@@ -77,7 +80,7 @@ def spread_join(big: DataFrame, small: DataFrame, key: str, how: str = "left") -
     hot = F.broadcast(hot)
     left = (
         big.join(hot, F.col(key) == F.col("__hot"), "left")
-        .withColumn("__salt", F.floor(F.rand(17) * F.coalesce("__salts", F.lit(1))).cast("int"))
+        .withColumn("__salt", F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in hashed)), F.coalesce("__salts", F.lit(1))).cast("int"))
         .drop("__hot", "__salts")
     )
     right = (
