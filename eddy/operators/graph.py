@@ -23,7 +23,7 @@ def transition_weights(edges: DataFrame, src: str = "src", dst: str = "dst") ->
     toward the out-degree.
     """
     out = edges.groupBy(src).agg(F.count(F.lit(1)).alias("out_degree"))
-    return edges.join(out, src).select(
+    return salted_join(edges, out, [src]).select(
         src, dst, "out_degree", (F.lit(1.0) / F.col("out_degree")).alias("weight")
     )
 
@@ -38,6 +38,7 @@ def pagerank(
     src: str = "src",
     dst: str = "dst",
     checkpoint_every: int = 5,
+    group_rows: int = 1_000_000,
 ) -> DataFrame:
     """Unnormalised PageRank: ``rank = reset + damping * sum(rank[u] / out(u))``.
 
@@ -46,7 +47,9 @@ def pagerank(
     redistributed.  With ``distinct`` repeated edges collapse to one,
     otherwise they are parallel edges.  Parallel edges are merged into one
     weighted edge before the loop, so each iteration joins at most one row per
-    distinct edge.  Returns ``id`` and ``rank``.
+    distinct edge.  The edges of a source are dealt over one group for every
+    ``group_rows`` of them, and its rank is copied to each group, so a source
+    with very many links is not left to one task.  Returns ``id`` and ``rank``.
     """
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).filter(
         F.col("src").isNotNull() & F.col("dst").isNotNull()
@@ -54,31 +57,37 @@ def pagerank(
     if distinct:
         e = e.distinct()
     pairs = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_m"))
-    out = pairs.groupBy("src").agg(F.sum("_m").alias("_out"))
+    out = pairs.groupBy("src").agg(
+        F.sum("_m").alias("_out"), F.ceil(F.count(F.lit(1)) / F.lit(group_rows)).cast("int").alias("groups")
+    )
     weighted = cut_lineage(
-        pairs.join(out, "src").select(
-            "src", "dst", (F.col("_m") / F.col("_out")).alias("w")
+        salted_join(pairs, out, ["src"], hot_rows=group_rows).select(
+            "src", "dst", (F.col("_m") / F.col("_out")).alias("w"), "groups",
+            F.pmod(F.xxhash64("dst"), F.col("groups")).cast("int").alias("group"),
         )
     )
     vertices = cut_lineage(
-        weighted.select(F.col("src").alias("id"))
-        .union(weighted.select(F.col("dst").alias("id")))
-        .distinct()
+        weighted.select(F.col("src").alias("id"), "groups")
+        .union(weighted.select(F.col("dst").alias("id"), F.lit(1)))
+        .groupBy("id")
+        .agg(F.max("groups").alias("groups"))
     )
-    zero = vertices.select("id", F.lit(0.0).alias("c"))
-    ranks = vertices.select("id", F.lit(float(initial)).alias("rank"))
+    links = weighted.drop("groups")
+    zero = vertices.select("id", F.lit(0.0).alias("c"), "groups")
+    ranks = vertices.select("id", F.lit(float(initial)).alias("rank"), "groups")
     for it in range(1, iterations + 1):
-        contrib = weighted.join(ranks, weighted["src"] == ranks["id"]).select(
-            F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("c")
+        copies = ranks.select(F.col("id").alias("src"), "rank", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"))
+        contrib = links.join(copies, ["src", "group"]).select(
+            F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("c"), F.lit(1).alias("groups")
         )
         ranks = (
             contrib.unionByName(zero)
             .groupBy("id")
-            .agg((F.lit(reset) + F.lit(damping) * F.sum("c")).alias("rank"))
+            .agg((F.lit(reset) + F.lit(damping) * F.sum("c")).alias("rank"), F.max("groups").alias("groups"))
         )
         if it % checkpoint_every == 0 or it == iterations:
             ranks = cut_lineage(ranks)
-    return ranks
+    return ranks.select("id", "rank")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

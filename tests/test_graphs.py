@@ -138,3 +138,14 @@ def test_vertices_survive_text(spark, tmp_path):
     assert sorted((r.id, r.words) for r in read_vertices(spark, str(tmp_path / "v")).collect()) == rows
     (tmp_path / "lines").write_text("2: \n7:  x:y \tz\n")
     assert sorted((r.id, r.words) for r in read_vertices(spark, str(tmp_path / "lines")).collect()) == [(2, []), (7, ["x:y", "z"])]
+
+
+def test_pagerank_splits_a_source_with_most_links(spark):
+    links = [(0, i) for i in range(1, 60)] + [(i, i % 7) for i in range(1, 60)]
+    edges = spark.createDataFrame(links, "src long, dst long")
+    rank = dict.fromkeys(range(60), 1.0)
+    out = {v: sum(a == v for a, _ in links) for v in rank}
+    for _ in range(3):
+        rank = {v: 0.15 + 0.85 * sum(rank[a] / out[a] for a, b in links if b == v) for v in rank}
+    got = {r.id: r.rank for r in graph.pagerank(edges, iterations=3, group_rows=8).collect()}
+    assert got == pytest.approx(rank)
