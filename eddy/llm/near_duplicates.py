@@ -7,6 +7,11 @@ in a sorted order share the longest prefixes, so they are the candidates: the
 depth that a pair has to share is whatever its region of the order needs, deep
 where many documents are alike and shallow elsewhere.  Every candidate pair is
 then confirmed on the full sets, and confirmed links are joined into groups.
+
+Where thousands of documents share a long template, a node's neighbours may all
+be others of that template, and its real partners lie further away.  Such
+crowded nodes are joined exactly: sets that are alike enough must share one of
+their rarest runs.
 """
 
 from __future__ import annotations
@@ -31,6 +36,9 @@ CLOSE = 2  # of those, the ones that are confirmed first
 #: Of the values in a tree's key, a pair as alike as is asked for shares 26 on
 #: average; fewer than this many rule it out in that tree.
 AGREE = 17
+#: A node is crowded if in any tree its last neighbour still shares so many values.
+#: Below that, 24 trees miss a pair as alike as is asked for once in 1,000 times.
+CROWDED = 6
 
 _RANDOM = np.random.default_rng(20_240_229)
 _FACTORS = _RANDOM.integers(0, 1 << 31, VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -85,7 +93,11 @@ def _branches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _neighbours(least: float):
-    """Candidate pairs from nodes sorted by tree, region and key."""
+    """Candidate pairs from nodes sorted by tree, region and key.
+
+    A crowded node is also given as a pair with itself: it may have partners
+    beyond the window.
+    """
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = None
@@ -100,19 +112,28 @@ def _neighbours(least: float):
                 new = np.arange(max(step, known), len(frame))
                 new = new[place[new] == place[new - step]]
                 old = new - step
-                fit = (np.minimum(n[new], n[old]) >= least * np.maximum(n[new], n[old])) & ((keys[new] == keys[old]).sum(axis=1) >= AGREE)
+                same = keys[new] == keys[old]
+                fit = (np.minimum(n[new], n[old]) >= least * np.maximum(n[new], n[old])) & (same.sum(axis=1) >= AGREE)
                 a, b = node[new[fit]], node[old[fit]]
                 yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "close": step <= CLOSE})
+                if step == WINDOW:
+                    deep = same[:, :CROWDED].all(axis=1)
+                    full = np.unique(np.concatenate([node[new[deep]], node[old[deep]]]))
+                    yield pd.DataFrame({"a": full, "b": full, "close": False})
 
     return scan
 
 
-def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` whose full sets, from the text of one document of each node, are alike enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def _full_sets(wanted: DataFrame, nodes: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
+    """The full set of each wanted ``node``, from the text of one of its documents."""
     chosen = nodes.join(wanted, "node", "left_semi").select(F.col("first").alias("doc")).distinct()
     sets = texts.join(chosen, "doc", "left_semi").select(shingles(F.col("text"), shingle).alias("runs"))
-    sets = sets.withColumn("node", F.xxhash64("runs")).dropDuplicates(["node"])
+    return sets.withColumn("node", F.xxhash64("runs")).dropDuplicates(["node"])
+
+
+def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` whose full sets are alike enough."""
+    sets = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), nodes, texts, shingle)
     both = (
         pairs.join(sets.select(F.col("node").alias("a"), F.col("runs").alias("of_a")), "a")
         .join(sets.select(F.col("node").alias("b"), F.col("runs").alias("of_b")), "b")
@@ -121,6 +142,30 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, shingle: int,
     return shared.filter(100 * F.col("i") >= percent * (F.col("s") - F.col("i"))).select("a", "b")
 
 
+def _sharing_rare_runs(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of ``sets`` (``node``, ``part``, ``runs``) in different parts that can be alike enough.
+
+    Every set lists its runs in one common order, rare ones first.  What two
+    sets share lies at or after the first shared run in both, so each place
+    in a list bounds the size of a partner whose first shared run is there.
+    The smaller set of a pair is only looked up by places that allow a partner
+    of at least its own size; a template too short to link two documents by
+    itself never gets there, however many documents have it.
+    """
+    rows = sets.select("node", "part", F.size("runs").alias("n"), F.explode("runs").alias("run"))
+    # Runs of one part only link nothing new; they come first in the order.
+    counts = rows.groupBy("run").agg(F.count(F.lit(1)).alias("c"), F.min("part").alias("low"), F.max("part").alias("high"))
+    shared = spread_join(rows, counts.filter("low < high").select("run", "c"), "run", "inner")
+    lists = shared.groupBy("node", "part", "n").agg(F.sort_array(F.collect_list(F.struct("c", "run"))).alias("runs"))
+    places = lists.select("node", "part", "n", F.size("runs").alias("m"), F.posexplode("runs").alias("at", "item"))
+    most = F.floor((100 + percent) * (F.col("m") - F.col("at")) / F.lit(percent) + 1e-9) - F.col("n")
+    places = cut_lineage(places.select("node", "part", "n", F.col("item.run").alias("run"), most.alias("most")).filter(100 * F.col("most") >= percent * F.col("n")))
+    side = lambda rows, s: rows.select("run", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "part", "n", "most")))
+    met = spread_join(side(places, "b"), side(places.filter("most >= n"), "a"), "run", "inner")
+    fit = met.filter("part_a <> part_b and n_a <= n_b and n_b <= most_a and n_a <= most_b")
+    return fit.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
+
+
 def find_groups(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -143,7 +188,8 @@ def find_groups(
     forest = nodes.select("node", "n", "signature").mapInPandas(_branches, "tree int, region int, key binary, node long, n long")
     ordered = forest.repartition("tree", "region").sortWithinPartitions("tree", "region", "key", "node")
     found = ordered.mapInPandas(_neighbours(percent / 100), "a long, b long, close boolean")
-    pairs = cut_lineage(found.groupBy("a", "b").agg(F.max("close").alias("close")))
+    found = cut_lineage(found.groupBy("a", "b").agg(F.max("close").alias("close")))
+    pairs, crowded = found.filter("a <> b"), found.filter("a = b").select(F.col("a").alias("node"))
 
     # The closest neighbours already join most of a large group.  A further
     # pair can only matter if its two sides are not in one group yet.
@@ -157,6 +203,12 @@ def find_groups(
     links = cut_lineage(first.unionByName(more))
 
     parts = cut_lineage(components(links))
+    sets = _full_sets(crowded, nodes, texts, shingle).join(parts, "node", "left")
+    sets = cut_lineage(sets.select("node", "runs", F.coalesce("part", "node").alias("part")))
+    if not sets.isEmpty():
+        rest = cut_lineage(_confirm(cut_lineage(_sharing_rare_runs(sets, percent)), nodes, texts, shingle, percent))
+        if not rest.isEmpty():
+            parts = cut_lineage(components(links.unionByName(rest)))
     linked = nodes.select("node", "first").join(parts, "node")
     least = linked.groupBy("part").agg(F.min("first").alias("component_id"))
     grouped = spread_join(linked, least, "part").select("node", "component_id")

@@ -183,6 +183,14 @@ def test_groups_match_brute_force(spark, odd):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == Counter((k, len(sets[i]), least[find(i)]) for i, (k, _) in enumerate(table))
 
 
+def test_partners_within_a_large_template(spark):
+    # Two documents share 88 of 112 words with all others, and 90 of 110 with their partner.
+    template = " ".join(f"t{i}" for i in range(88))
+    own = lambda i: " ".join([f"p{i // 2}a p{i // 2}b", *(f"o{i}x{k}" for k in range(10))])
+    got = near_duplicates.find_groups(docs(spark, [f"{template} {own(i)}" for i in range(4000)]), shingle=1).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(4000)}
+
+
 def test_components_across_partitions(spark, monkeypatch):
     monkeypatch.setattr(groups, "LINKS_A_TASK", 40)
     links = spark.range(300).filter("id % 100 <> 99").select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).repartition(7)
