@@ -51,6 +51,16 @@ def _octets(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda p: F.regexp_replace(p, "^0+", "").rlike("^([0-9]{0,2}|1[0-9][0-9]|2[0-4][0-9]|25[0-5])$"))
 
 
+#: Characters of an IBAN after its country and check digits, and the countries with that many.
+IBAN_LENGTHS = {
+    11: "NO", 12: "BE", 14: "DK FI FK FO GL NL SD", 15: "MK SI", 16: "AT BA EE KZ LT LU MN XK", 17: "CH HR LI LV",
+    18: "BG BH CR DE GB GE IE ME RS VA", 19: "AE GI IL IQ OM SO TL", 20: "AD CZ ES MD PK RO SA SE SK TN VG", 21: "LY PT ST",
+    22: "IS TR", 23: "BI DJ FR GR IT MC MR SM", 24: "AL AZ BY CY DO GT HN HU LB NI PL SV", 25: "BR EG PS QA UA", 26: "JO KW MU YE",
+    27: "MT SC", 28: "LC", 29: "RU",
+}
+_IBANS = "|".join(rf"(?:{c.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n}}}" for n, c in IBAN_LENGTHS.items())
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data; ``hint`` is a cheap test that any text with a match passes."""
@@ -70,7 +80,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _octets, r"[0-9]\.[0-9]"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9]){11,}+", lambda v: _count_between(12, 19)(v) & luhn(v), "[0-9][0-9 -][0-9]"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _count_between(9, 15), r"\+[0-9]"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", mod_97, "[A-Z][0-9][0-9]"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:{_IBANS})(?![A-Za-z0-9])", mod_97, "[A-Z][0-9][0-9]"),
     Kind("local_phone", r"(?<![0-9+(-])(?<![0-9+] )\(?[0-9]{3}\)?[\x20-][0-9]{3}[\x20-][0-9]{4}(?![0-9-])", lambda v: F.lit(True),
          "[0-9][ -][0-9]", 0.3, r"(?i)\b(phone|tel|telephone|call|mobile|fax|telefon|teléfono|téléphone)\b"),
     Kind("social_security", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda v: F.lit(True),

@@ -238,6 +238,14 @@ def test_personal_data(spark):
     assert clean[0] == ("<EMAIL><EMAIL> x@y", 7) and clean[3] == ("<PHONE> or +12", 7) and clean[7] == (None, 7)
 
 
+def test_account_numbers_before_other_words(spark):
+    # A published sample number, not a real account.
+    number = "DE89 3704 0044 0532 0130 00"
+    texts = [number.replace(" ", "") + " BIC COBADEFFXXX", number + " EUR 50", number + " Today", number + "1"]
+    got = [[(s.start, s.end) for s in r.found if s.kind == "iban"] for r in personal_data.find(docs(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [[(0, 22)], [(0, 27)], [(0, 27)], []]
+
+
 # ---- byte-level BPE ----
 
 
