@@ -1,7 +1,8 @@
 """Credentials in texts, with false alarms removed by a random forest.
 
-Any long run of letters and digits may be a key or password, but most are
-identifiers, checksums or numbers.  Candidates are described by their length,
+Any long run of letters and digits may be a key or password, and so may
+whatever is assigned to a name such as ``password``, but most are identifiers,
+checksums, numbers or plain words.  Candidates are described by their length,
 how often neighbouring characters change between letters, capitals and digits,
 how much of them common words cover, the path they were found in, and the words
 next to them.  A forest trained on findings that people have judged then
@@ -19,10 +20,18 @@ from pyspark.sql import functions as F
 
 from eddy.llm.common import matches
 
-#: Runs of at least 16 characters that hold a digit.
-CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,64}[0-9])[A-Za-z0-9_+/-]{16,}+"
 NEAR = 30
 SECRET_WORDS = r"(?i)(password|passwd|pwd|secret|token|api.?key|access.?key|auth|credential|private)"
+#: The place after a secret word and = or :, with a cheap test before the long one.
+_ASSIGNED = r"(?<=[=:]\x20{0,2}[\"']?)(?<=" + SECRET_WORDS.replace("(?i)(", "(?i:") + r"[A-Za-z0-9_-]{0,16}[\"']?\x20{0,2}[=:]\x20{0,2}[\"']?)"
+#: Values of secret words, whatever they are made of: up to the closing quote, or
+#: to the next space or URL parameter.  Elsewhere, runs of at least 16 characters
+#: that hold a digit.
+CANDIDATE = "|".join((
+    _ASSIGNED + r'(?<=")[^"\r\n]++(?=")', _ASSIGNED + r"(?<=')[^'\r\n]++(?=')",
+    _ASSIGNED + r"(?<![\"'])[^\s\"']\S*?(?=[\"',;.)\]}>]*(?:\s|\z)|&[A-Za-z0-9_]+=)",
+    r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,64}[0-9])[A-Za-z0-9_+/-]{16,}+",
+))
 HARMLESS_WORDS = r"(?i)(commit|checksum|sha|md5|uuid|guid|digest|revision|order|card|account|invoice|phone|build|version)"
 TEST_PATHS = r"(?i)(test|example|sample|fixture|mock|docs?/|\.lock)"
 #: Word parts that ordinary identifiers are made of.
@@ -30,7 +39,7 @@ DICTIONARY = (
     "account", "build", "config", "data", "default", "example", "file", "image", "index", "item", "name", "number",
     "order", "page", "sample", "server", "service", "session", "test", "user", "value", "version",
 )
-FEATURES = ("length", "transitions", "digits", "capitals", "hex", "covered", "test_path", "secret_near", "harmless_near", "assigned")
+FEATURES = ("length", "transitions", "digits", "capitals", "hex", "symbols", "covered", "test_path", "secret_near", "harmless_near", "assigned")
 MAX_FINDINGS = 20_000
 
 
@@ -46,13 +55,14 @@ def candidates(docs: DataFrame, text: str = "text", path: str | None = None) ->
     classes = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[0-9]+", "0"), "[A-Z]+", "A"), "[a-z]+", "a")
     flag = lambda test: F.coalesce(test.cast("double"), F.lit(0.0))
     where: Column = F.col(path) if path else F.lit("")
-    found = docs.withColumn("__found", F.explode(F.when(body.rlike("[0-9]"), matches(body, CANDIDATE))))
+    found = docs.withColumn("__found", F.explode(F.when(body.rlike("[0-9=:]"), matches(body, CANDIDATE))))
     placed = found.withColumns({c: F.col("__found")[c] for c in ("start", "end", "value")}).drop("__found")
     return placed.withColumns({
         "length": size,
         "transitions": (F.length(classes) - 1) / size,
         "digits": less("[0-9]"),
         "capitals": less("[A-Z]"),
+        "symbols": less("[^A-Za-z0-9]"),
         "hex": flag(value.rlike("^[0-9a-f]+$")),
         "covered": less("(?i)" + "|".join(DICTIONARY)),
         "test_path": flag(where.rlike(TEST_PATHS)),

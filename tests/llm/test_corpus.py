@@ -276,3 +276,10 @@ def test_forest_removes_false_alarms(spark):
     model = secrets.train(rows.filter("id < 300"))
     assert {r.id for r in secrets.scan(rows.filter("id >= 300"), model).collect()} == set(range(300, 400, 2))
     assert secrets.scan(docs(spark, [None, "", "no digits"]), model).count() == 0
+
+
+def test_assigned_values_are_candidates(spark):
+    # Made-up passwords.
+    texts = ["password=Hunter2Blue77, x", 'password: "Tr0ub4dor&3x!Lq9"', "my secret = correcthorse", "?token=ab&user=1", "pwd='a b c'", "time: noon"]
+    got = {r.doc_id: r.value for r in secrets.candidates(docs(spark, texts)).collect()}
+    assert got == {0: "Hunter2Blue77", 1: "Tr0ub4dor&3x!Lq9", 2: "correcthorse", 3: "ab", 4: "a b c"}
