@@ -6,7 +6,8 @@ page: the entropy of its layouts (which child elements it has) and of its
 contents.  A menu or a notice that reads the same everywhere scores near 0 and
 is removed from each page; an article differs on each and stays.  Elements
 that by their name or role never hold the article, such as ``nav``, ``form``
-or a block of class ``ad``, have no importance however much they vary, and the
+or a block of class ``ad``, have no importance however much they vary, unless
+they wrap the article or, as some forms do, most of the page.  The
 inside of ``article`` and ``main`` is never judged by repetition, since sites
 do publish the same article more than once.
 """
@@ -40,16 +41,36 @@ INLINE = set(
 )
 #: Elements that never hold the article.
 ASIDE = RAW | set("head nav footer aside form button menu dialog".split())
-#: Words in a class, id or role that say the same.
+#: Whole names in a class, id or role that say the same.
 ASIDE_WORDS = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
     "cookies disclaimer footer masthead menu modal nav navbar navigation newsletter notice popup promo related "
-    "share sidebar social sponsor sponsored subscribe".split()
+    "share sidebar social sponsor sponsored subscribe "
+    "ad-banner ad-container ad-slot ad-unit comment-form comment-list comments-area cookie-banner cookie-bar cookie-consent "
+    "cookie-notice footer-menu footer-widgets main-menu main-navigation nav-bar nav-menu newsletter-signup page-footer "
+    "popup-overlay privacy-notice related-articles related-posts share-buttons sidebar-left sidebar-right site-footer "
+    "site-navigation social-links social-share".split()
 )
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = set("ul ol dl table article main section div body".split())
 
 
+class Element:
+    """An open or closed element of a page."""
+
+    def __init__(self, name: str, path: str, parent: Element | None, aside: bool):
+        self.name, self.path, self.parent, self.aside = name, path, parent, aside
+        self.inside = name in ("article", "main") or (parent is not None and parent.inside)
+        self.size = 0  # characters of text in it
+
+    def around(self) -> Iterator[Element]:
+        """This element and those around it, inner ones first."""
+        element: Element | None = self
+        while element:
+            yield element
+            element = element.parent
+
+
 class Block(NamedTuple):
     """A run of text between two block elements."""
 
@@ -60,26 +81,27 @@ class Block(NamedTuple):
     layout: str  # the inline elements in it
 
 
-def branches(page: str) -> Iterator[Block]:
+def branches(page: str) -> list[Block]:
     """The blocks of a page, in its order."""
-    stack: list[tuple[str, str, bool, bool]] = []  # element, path, aside, in the article
+    found: list[tuple[Element, str, str]] = []
+    top = Element("", "", None, False)
+    stack: list[Element] = []
     parts: list[str] = []
     layout: list[str] = []
     at = 0
 
-    def block() -> Iterator[Block]:
+    def block() -> None:
         text = BLANK.sub(" ", html.unescape("".join(parts))).strip(" ")
-        _, path, aside, inside = next((s for s in reversed(stack) if s[0] not in INLINE), ("", "", False, False))
         if text:
-            yield Block(path, text, aside, inside, " ".join(layout))
+            found.append((stack[-1] if stack else top, text, " ".join(layout)))
         parts.clear()
         layout.clear()
 
     def close(names: set[str], until: set[str]) -> int | None:
         for k in range(len(stack) - 1, -1, -1):
-            if stack[k][0] in names:
+            if stack[k].name in names:
                 return k
-            if stack[k][0] in until:
+            if stack[k].name in until:
                 return None
         return None
 
@@ -94,7 +116,7 @@ def branches(page: str) -> Iterator[Block]:
             if name == "br":
                 parts.append(" ")
             continue
-        yield from block()
+        block()
         if m[1]:
             k = close({name}, set())
             if k is not None:
@@ -109,13 +131,24 @@ def branches(page: str) -> Iterator[Block]:
         k = close(CLOSES.get(name, set()) | {"p"}, SCOPES)
         if k is not None:
             del stack[k:]
-        _, path, aside, inside = stack[-1] if stack else ("", "", False, False)
+        parent = stack[-1] if stack else top
         marks = sorted({w for a in ATTRIBUTE.finditer(m[3]) for w in a[2].strip("\"'").lower().split()}) if m[3] else []
-        said = {w for mark in marks for w in re.split(r"[^a-z]+", mark)}
-        aside = aside or name in ASIDE or bool(said & ASIDE_WORDS) or (name == "header" and not inside)
-        stack.append((name, f"{path}/{'.'.join([name, *marks])}", aside, inside or name in ("article", "main")))
+        holds = name in ("body", "main", "article")
+        said = any(w.replace("_", "-") in ASIDE_WORDS for w in marks)
+        aside = not holds and (name in ASIDE or said or (name == "header" and not parent.inside))
+        stack.append(Element(name, f"{parent.path}/{'.'.join([name, *marks])}", parent, aside))
+        # What holds an article is no aside; comments inside one may be articles too.
+        if holds and not any(e.name == "article" for e in parent.around()):
+            for e in parent.around():
+                e.aside = False
     parts.append(page[at:])
-    yield from block()
+    block()
+    for element, text, _ in found:
+        for e in element.around():
+            e.size += len(text)
+    whole = sum(len(text) for _, text, _ in found)
+    beside = lambda e: e.aside and not (e.name == "form" and 2 * e.size > whole)
+    return [Block(e.path, text, any(map(beside, e.around())), e.inside, inline) for e, text, inline in found]
 
 
 def host_of(url: Column) -> Column:

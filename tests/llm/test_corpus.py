@@ -93,6 +93,16 @@ def test_main_text(spark):
     assert got == {0: "T & t\n\na b\n\nc", 1: "", 2: "", 3: "plain text", 4: "open", 5: "after"}
 
 
+def test_wrappers_of_the_article_are_no_asides():
+    pages = [
+        "<body class='single-post has-sidebar'><p>text", "<div class=layout-no-sidebar><p>text", "<article class='post comments-open comments'><p>text",
+        "<body><form><div class=menu>m</div><p>text of the page</form>", "<div class=sidebar><main>text</main></div>",
+        "<article>text<div class=comments><article>reply</article></div></article>",
+    ]
+    got = [[b.text for b in page_text.branches(p) if not b.aside] for p in pages]
+    assert got == [["text"], ["text"], ["text"], ["text of the page"], ["text"], ["text"]]
+
+
 def test_repeated_branch_is_removed(spark):
     rows = [(i, "http://same/", f"<div class=top>Welcome here</div><div class=body>own text {i}</div>") for i in range(20)]
     got = page_text.main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
