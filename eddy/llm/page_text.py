@@ -3,8 +3,9 @@
 Pages of one site share a template.  The pages' element trees are merged by
 host, and each branch gets an importance from how much it varies from page to
 page: the entropy of its layouts (which child elements it has) and of its
-contents.  A menu or a notice that reads the same everywhere scores near 0 and
-is removed from each page; an article differs on each and stays.  Elements
+contents.  Equal pages count once.  A menu or a notice that reads the same
+everywhere scores near 0, and what repeats there is removed from each page; an
+article differs on each and stays, as does a text that only one page has.  Elements
 that by their name or role never hold the article, such as ``nav``, ``form``
 or a block of class ``ad``, have no importance however much they vary, unless
 they wrap the article or, as some forms do, most of the page.  The
@@ -14,10 +15,10 @@ do publish the same article more than once.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pandas as pd
@@ -155,42 +156,53 @@ def host_of(url: Column) -> Column:
     return ascii_lower(F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), F.lit("")))
 
 
+def _digest(texts: Iterable[str]) -> int:
+    return int.from_bytes(hashlib.blake2b("\n".join(texts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def _by_branch(blocks: Iterable[Block]) -> dict[tuple[str, bool], list[Block]]:
+    """The blocks outside the articles, by path and whether they are asides."""
+    tree: dict[tuple[str, bool], list[Block]] = {}
+    for block in blocks:
+        if not block.article:
+            tree.setdefault((block.path, block.aside), []).append(block)
+    return tree
+
+
 def site_branches(pages: DataFrame, url: str = "url", markup: str = "html") -> DataFrame:
     """The style trees: importance of each branch outside the articles, by host.
 
-    Returns ``host``, ``path``, ``aside``, ``pages`` and ``importance``, from 0
-    (the same on all pages, or a part of :data:`ASIDE`) to 1 (different on each).
+    Returns ``host``, ``path``, ``aside``, ``pages`` (equal ones count once),
+    ``importance``, from 0 (the same on all pages, or a part of :data:`ASIDE`)
+    to 1 (different on each), and ``repeated``, digests of the contents that
+    several pages have there.
     """
 
     def nodes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
             for host, page in zip(frame["host"], frame["html"], strict=True):
-                tree: dict[tuple[str, bool], list[Block]] = {}
-                for block in branches(page or ""):
-                    if not block.article:
-                        tree.setdefault((block.path, block.aside), []).append(block)
-                digest = lambda texts: zlib.crc32("\n".join(texts).encode("utf-8", "replace"))
-                for branch, found in tree.items():
-                    rows.append((host, *branch, digest(b.layout for b in found), digest(b.text for b in found)))
-            yield pd.DataFrame(rows, columns=["host", "path", "aside", "layout", "content"])
+                whole = _digest([page or ""])
+                for branch, found in _by_branch(branches(page or "")).items():
+                    rows.append((host, *branch, _digest(b.layout for b in found), _digest(b.text for b in found), whole))
+            yield pd.DataFrame(rows, columns=["host", "path", "aside", "layout", "content", "page"])
 
     seen = pages.select(host_of(F.col(url)).alias("host"), F.col(markup).alias("html")).mapInPandas(
-        nodes, "host string, path string, aside boolean, layout long, content long"
+        nodes, "host string, path string, aside boolean, layout long, content long, page long"
     )
     # Entropy in bits of n pages with counts c: log n - sum(c log c) / n.
-    counted = seen.groupBy("host", "path", "aside", "layout", "content").agg(F.count(F.lit(1)).alias("c"))
+    counted = seen.distinct().groupBy("host", "path", "aside", "layout", "content").agg(F.count(F.lit(1)).alias("c"))
     spread = lambda c: F.sum(c * F.log2(c.cast("double")))
-    by_layout = counted.groupBy("host", "path", "aside", "layout").agg(F.sum("c").alias("l"), spread(F.col("c")).alias("cc"))
-    tree = by_layout.groupBy("host", "path", "aside").agg(F.sum("l").alias("pages"), F.sum("cc").alias("cc"), spread(F.col("l")).alias("ll"))
+    by_layout = counted.groupBy("host", "path", "aside", "layout").agg(F.sum("c").alias("l"), spread(F.col("c")).alias("cc"), F.collect_list(F.when(F.col("c") > 1, F.col("content"))).alias("repeated"))
+    tree = by_layout.groupBy("host", "path", "aside").agg(F.sum("l").alias("pages"), F.sum("cc").alias("cc"), spread(F.col("l")).alias("ll"), F.flatten(F.collect_list("repeated")).alias("repeated"))
     bits = F.log2(F.col("pages").cast("double"))
     varied = lambda x: F.when(F.col("pages") > 1, 1 - F.col(x) / F.col("pages") / bits).otherwise(1.0)
     importance = F.when(F.col("aside"), 0.0).otherwise(F.greatest(varied("cc"), varied("ll")))
-    return tree.select("host", "path", "aside", "pages", importance.alias("importance"))
+    return tree.select("host", "path", "aside", "pages", importance.alias("importance"), "repeated")
 
 
 def main_text(pages: DataFrame, url: str = "url", markup: str = "html") -> DataFrame:
-    """Add ``text``: each page's blocks without the site's unimportant branches.
+    """Add ``text``: each page's blocks without what repeats in the site's unimportant branches.
 
     Blocks are joined by two line feeds; white space inside a block becomes
     one space.  Null and empty pages give an empty text.  Pages without a host
@@ -199,7 +211,7 @@ def main_text(pages: DataFrame, url: str = "url", markup: str = "html") -> DataF
     low = (
         site_branches(pages, url, markup)
         .filter(~F.col("aside") & (F.col("pages") >= MIN_PAGES) & (F.col("importance") < MIN_IMPORTANCE))
-        .groupBy("host").agg(F.collect_list("path").alias("__low"))
+        .groupBy("host").agg(F.collect_list(F.struct("path", "repeated")).alias("__low"))
         .withColumnRenamed("host", "__host")
     )
     joined = spread_join(pages.drop("text").withColumn("__host", host_of(F.col(url))), low, "__host")
@@ -208,11 +220,13 @@ def main_text(pages: DataFrame, url: str = "url", markup: str = "html") -> DataF
     def extract(page: pd.Series, removed: pd.Series) -> pd.Series:
         out = []
         for body, low in zip(page, removed, strict=True):
-            low = () if low is None else tuple(low)
-            out.append("\n\n".join(
-                b.text for b in branches(body or "")
-                if not b.aside and (b.article or not any(b.path == x or b.path.startswith(x + "/") for x in low))
-            ))
+            blocks = branches(body or "")
+            known = {} if low is None else {x["path"]: set(x["repeated"]) for x in low}
+            gone = {
+                path for (path, aside), found in (_by_branch(blocks) if known else {}).items()
+                if not aside and path in known and _digest(b.text for b in found) in known[path]
+            }
+            out.append("\n\n".join(b.text for b in blocks if not b.aside and (b.article or b.path not in gone)))
         return pd.Series(out, dtype=object)
 
     return joined.withColumn("text", extract(F.col(markup), F.col("__low"))).drop("__host", "__low")

@@ -109,6 +109,15 @@ def test_repeated_branch_is_removed(spark):
     assert {r.text for r in got} == {f"own text {i}" for i in range(20)}
 
 
+def test_texts_of_a_site_full_of_copies(spark):
+    page = lambda top, text: f"<div class=top>{top}</div><div class=body>{text}</div>"
+    # Equal pages, and pages that differ elsewhere but repeat a notice in the text's place.
+    rows = [(i, "http://copies/", page("Welcome", f"own {max(i, 85)}")) for i in range(100)]
+    rows += [(i, "http://notices/", page(i, "Gone" if i < 195 else f"own {i}")) for i in range(100, 200)]
+    got = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got == {i: f"own {max(i, 85)}" if i < 100 else str(i) if i < 195 else f"{i}\n\nown {i}" for i in range(200)}
+
+
 # ---- web archives ----
 
 
