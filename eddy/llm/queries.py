@@ -8,7 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import byte_bpe, near_duplicates, packing, page_text, personal_data, quality, url_filter, vector_search, web_archive
+from eddy.llm import (
+    byte_bpe, hard_negatives, near_duplicates, packing, page_text, pair_bpe, personal_data, quality, source_audit, url_filter,
+    vector_search, web_archive,
+)
 from eddy.session import cut_lineage, ensure_checkpoint_dir
 
 #: Which parts of the crawl to keep, whatever their wording: longest fit wins.
@@ -98,3 +101,34 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | Non
     """Token counts and digests of all documents under the byte-level vocabulary."""
     ranks = byte_bpe.load_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return byte_bpe.encode(_table(spark, folder, "documents"), ranks, keep_ids=False)
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the vocabularies of a language's sources lie apart, and by which terms."""
+    return source_audit.divergences(_table(spark, folder, "documents"))
+
+
+def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts and digests of all documents, there and back, under the byte-level tokenizer."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    coded = pair_bpe.decode(pair_bpe.encode(_table(spark, folder, "documents"), path), path)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def contrastive_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, on components in steps of 1/256.
+
+    Every seventh row is relabelled first, as a share of wrong labels to train against.
+    """
+    rows = _table(spark, folder, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return hard_negatives.mine(
+        rows.filter(finite).select("vec_id", label.alias("label"), steps.alias("vector")), F.col("vec_id") % 100 == 0
+    )
