@@ -13,6 +13,7 @@ import heapq
 import json
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -83,14 +84,44 @@ class Vocabulary:
             return SPLIT.findall(text)
         return [w for k, part in enumerate(self.marks.split(text)) for w in ([part] if k % 2 else SPLIT.findall(part))]
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """Token ids of each word (none of them empty)."""
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words in a row, and how many each word has."""
         raw = [w.encode() for w in words]
         ends = np.cumsum([len(r) for r in raw])
         tokens = merge_pairs(self.single[np.frombuffer(b"".join(raw), np.uint8)], ends, self)
         left = np.flatnonzero(tokens >= 0)
-        ids, bounds = tokens[left].astype(np.int32), [0, *np.searchsorted(left, ends).tolist()]
-        return [ids[bounds[k] : bounds[k + 1]] for k in range(len(words))]
+        return tokens[left].astype(np.int32), np.diff(np.searchsorted(left, ends), prepend=0)
+
+
+class Words(dict):
+    """The number of every word met so far, with the token ids of those encoded."""
+
+    def __init__(self, vocab: Vocabulary):
+        super().__init__({t: k for k, t in enumerate(vocab.added)})
+        self.vocab = vocab
+        self.ids = np.array([*vocab.added.values()], np.int32)
+        self.sizes = np.ones(len(self), np.int64)
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+    def number(self, text: str) -> np.ndarray:
+        """The text as numbers of words; new ones are encoded later, many at a time."""
+        return np.fromiter(map(self.__getitem__, self.vocab.split(text)), np.int32)
+
+    def encode(self, texts: list[np.ndarray]) -> pa.ListArray:
+        """Token ids of numbered texts."""
+        unseen = [*islice(self, len(self.sizes), None)]  # in the order of their numbers
+        if unseen:
+            ids, sizes = self.vocab.encode_words(unseen)
+            self.ids, self.sizes = np.append(self.ids, ids), np.append(self.sizes, sizes)
+        starts, words = np.cumsum(self.sizes) - self.sizes, np.concatenate(texts)
+        sizes = self.sizes[words]
+        ends = np.append(0, np.cumsum(sizes))
+        places = np.arange(ends[-1]) + np.repeat(starts[words] - ends[:-1], sizes)
+        bounds = ends[np.cumsum([0, *map(len, texts)])]
+        return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(self.ids[places]))
 
 
 def merge_pairs(tokens: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
@@ -162,34 +193,23 @@ def encode(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(path)
-        fixed = {t: np.array([k], np.int32).tobytes() for t, k in vocab.added.items()}
-        known = dict(fixed)
-
-        def flush(keys: list[pa.Array], texts: list[list[str]]) -> pa.RecordBatch:
-            unseen = list({w for words in texts for w in words if w not in known})
-            if unseen:
-                known.update(zip(unseen, (ids.tobytes() for ids in vocab.encode_words(unseen)), strict=True))
-            ids = [b"".join([known[w] for w in words]) for words in texts]
-            ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
-            flat = pa.array(np.frombuffer(b"".join(ids), np.int32))
-            if len(known) > MAX_REMEMBERED:
-                known.clear()
-                known.update(fixed)
-            return pa.record_batch([pa.concat_arrays(keys), pa.ListArray.from_arrays(pa.array(ends), flat)], names=[key, "ids"])
+        words = Words(vocab)
 
         keys, texts, size = [], [], 0
         for batch in batches:
             start = 0
             for row, one in enumerate(batch.column(1).to_pylist()):
-                texts.append(vocab.split(one))
+                texts.append(words.number(one))
                 size += len(one)
                 if size > BATCH_CHARS:
                     keys.append(batch.column(0).slice(start, row + 1 - start))
-                    yield flush(keys, texts)
+                    yield pa.record_batch([pa.concat_arrays(keys), words.encode(texts)], names=[key, "ids"])
                     keys, texts, size, start = [], [], 0, row + 1
+                    if len(words) > MAX_REMEMBERED:
+                        words = Words(vocab)
             keys.append(batch.column(0).slice(start))
         if texts:
-            yield flush(keys, texts)
+            yield pa.record_batch([pa.concat_arrays(keys), words.encode(texts)], names=[key, "ids"])
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, F.coalesce(text, F.lit(""))).mapInArrow(work, f"`{key}` {kind}, ids array<int>")
@@ -205,7 +225,7 @@ def decode(tokens: DataFrame, path: str, ids: str = "ids") -> DataFrame:
         pieces = vocabulary(path).pieces
         for batch in batches:
             lists = batch.column(names.index(ids))
-            texts = [None if i is None else b"".join([pieces[k] for k in i]).decode("utf-8", "replace") for i in lists.to_pylist()]
+            texts = [b"".join([pieces[k] for k in i.values.to_numpy().tolist()]).decode("utf-8", "replace") if i.is_valid else None for i in lists]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=[*names, "decoded"])
 
     names = [c for c in tokens.columns if c != "decoded"]
