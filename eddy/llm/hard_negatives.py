@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from eddy.session import cut_lineage
 
 GROUP = 8_192  # anchors in a tree
-BLOCK = 65_536  # candidates that a task bounds at a time
+BLOCK = 16_384  # candidates that a task bounds at a time
 ROW = "id long, label long, vector array<long>"
 Overlap = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
 
