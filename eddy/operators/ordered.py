@@ -1,46 +1,32 @@
-"""Running aggregates along a total order, safe for hot keys.
+"""Running aggregates along a total order, whatever the shape of the data.
 
 Many jobs need "the k-th row of a key in arrival order": running counts and
 sums, the greatest value seen strictly before a row, or the value a fixed
 number of rows earlier.  A plain ``Window.partitionBy(key)`` sends each key to
 one task, so a key holding a third of the data would run in one task.
 
-:func:`running` splits hot keys by time.  A first aggregate finds the keys with
-more than ``group_rows`` rows; that summary is bounded by ``rows / group_rows``
-and is small enough to ship to every task.  Each hot key is cut into time
-buckets of about ``group_rows`` rows, every (key, bucket) group is processed by
-an ordinary window in its own task, and the per-bucket totals of the hot keys
-(again bounded by ``rows / group_rows``) are turned into offsets that are
-broadcast back.  Keys below the threshold take the plain window path.
+:func:`running` cuts the rows, ordered by key and then by the given order, into
+ranges of about equal row counts.  Windows run inside each range; then the keys
+that continue from one range to the next, at most one a border, get what the
+earlier ranges hold.  A hot key, a burst of rows and a stray timestamp
+all give the same even ranges.
+
+:func:`take_first` finds the first rows of an order without sorting them all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-DEFAULT_GROUP_ROWS = 2_000_000
-
 
-def _order_number(df: DataFrame, name: str) -> Column:
-    """The bucketing column as a long that grows with the order."""
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(F.col(name).cast("timestamp"))
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(F.col(name)).cast("long")
-    return F.col(name).cast("long")
+from eddy.session import cut_lineage, shuffle_partitions
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[prefix + k])
-        cond = c if cond is None else cond & c
-    return cond
+def _same(left: DataFrame, right: DataFrame, pairs: Mapping[str, str]) -> Column:
+    return reduce(Column.__and__, (left[a].eqNullSafe(right[b]) for a, b in pairs.items()))
 
 
 def running(
@@ -52,12 +38,11 @@ def running(
     sums: Mapping[str, Column] | None = None,
     max_before: Mapping[str, Column] | None = None,
     lags: Mapping[str, tuple[Column, int]] | None = None,
-    group_rows: int = DEFAULT_GROUP_ROWS,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add running aggregates computed in ``order_by`` order within each key.
 
-    ``order_by`` lists column names; the first one (a timestamp, date or
-    number) is also used to cut hot keys into buckets.  Adds:
+    Adds:
 
     * ``row_number``: 1-based position of the row within its key;
     * ``sums[name]``: running sum of the expression up to and including the
@@ -68,148 +53,89 @@ def running(
       earlier in the key, null when there is none.
 
     Rows that tie on every ``order_by`` column are ordered arbitrarily.
+    ``ranges`` defaults to the session's number of shuffle partitions.
     """
-    sums = dict(sums or {})
-    max_before = dict(max_before or {})
-    lags = dict(lags or {})
-    spark = df.sparkSession
+    sums, max_before, lags = dict(sums or {}), dict(max_before or {}), dict(lags or {})
     keys = list(partition_by)
-    work = df
-    if not keys:
-        work = work.withColumn("_k0", F.lit(0))
-        keys = ["_k0"]
-    temp = {f"_sv_{n}": F.coalesce(e, F.lit(0)) for n, e in sums.items()}
-    temp.update({f"_mv_{n}": e for n, e in max_before.items()})
-    temp.update({f"_lv_{n}": e for n, (e, _) in lags.items()})
-    temp["_t"] = _order_number(df, order_by[0])
-    work = work.withColumns(temp)
-
-    heavy_rows = (
-        work.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min("_t").alias("_lo"),
-            F.max("_t").alias("_hi"),
-        )
-        .filter(F.col("_n") > group_rows)
-        .select(
-            *[F.col(k).alias("_h_" + k) for k in keys],
-            "_lo",
-            F.greatest(
-                F.lit(1),
-                F.ceil((F.col("_hi") - F.col("_lo") + 1) * group_rows / F.col("_n")),
-            )
-            .cast("long")
-            .alias("_w"),
-        )
-        .collect()
-    )
-    order_cols = [F.col(c) for c in order_by]
-
-    if not heavy_rows:
-        g = Window.partitionBy(*keys).orderBy(*order_cols)
-        out = work
-        if row_number:
-            out = out.withColumn(row_number, F.row_number().over(g))
-        out = out.withColumns(
-            {n: F.sum(f"_sv_{n}").over(g.rowsBetween(Window.unboundedPreceding, 0)) for n in sums}
-        )
-        out = out.withColumns(
-            {n: F.max(f"_mv_{n}").over(g.rowsBetween(Window.unboundedPreceding, -1)) for n in max_before}
-        )
-        out = out.withColumns({n: F.lag(f"_lv_{n}", k).over(g) for n, (_, k) in lags.items()})
-        return out.drop(*temp.keys(), *(["_k0"] if "_k0" in keys else []))
-
-    heavy_schema = work.select(*[F.col(k).alias("_h_" + k) for k in keys]).schema
-    heavy_schema = heavy_schema.add("_lo", T.LongType()).add("_w", T.LongType())
-    heavy = spark.createDataFrame(heavy_rows, heavy_schema)
-
-    x = work.join(F.broadcast(heavy), _key_match(work, heavy, keys, "_h_"), "left")
-    x = x.drop(*["_h_" + k for k in keys]).withColumn(
-        "_b",
-        F.when(F.col("_w").isNull(), F.lit(0))
-        .otherwise(F.floor((F.col("_t") - F.col("_lo")) / F.col("_w")))
-        .cast("long"),
-    )
-    g = Window.partitionBy(*keys, "_b").orderBy(*order_cols)
-    upto = g.rowsBetween(Window.unboundedPreceding, 0)
-    before = g.rowsBetween(Window.unboundedPreceding, -1)
-    local = {"_lrn": F.row_number().over(g)}
-    local.update({f"_ls_{n}": F.sum(f"_sv_{n}").over(upto) for n in sums})
-    local.update({f"_lm_{n}": F.max(f"_mv_{n}").over(before) for n in max_before})
-    local.update({f"_ll_{n}": F.lag(f"_lv_{n}", k).over(g) for n, (_, k) in lags.items()})
-    x = x.withColumns(local)
-
-    # Per-bucket totals of the hot keys, and offsets from the earlier buckets.
-    totals = (
-        x.filter(F.col("_w").isNotNull())
-        .groupBy(*keys, "_b")
-        .agg(
-            F.count(F.lit(1)).alias("_gn"),
-            *[F.sum(f"_sv_{n}").alias(f"_gs_{n}") for n in sums],
-            *[F.max(f"_mv_{n}").alias(f"_gm_{n}") for n in max_before],
-        )
+    values = {f"__v_{n}": e for n, e in max_before.items()} | {f"__l_{n}": e for n, (e, _) in lags.items()}
+    values |= {f"__s_{n}": F.coalesce(e, F.lit(0)) for n, e in sums.items()}
+    ranged = (
+        df.withColumns(values).repartitionByRange(ranges or shuffle_partitions(df.sparkSession), *keys, *order_by)
+        .withColumn("__range", F.spark_partition_id())
     )
-    kw = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *[F.col(k).alias("_o_" + k) for k in keys],
-        F.col("_b").alias("_o_b"),
-        "_gn",
-        F.coalesce(F.sum("_gn").over(kw), F.lit(0)).alias("_on"),
-        *[F.coalesce(F.sum(f"_gs_{n}").over(kw), F.lit(0)).alias(f"_os_{n}") for n in sums],
-        *[F.max(f"_gm_{n}").over(kw).alias(f"_om_{n}") for n in max_before],
+    inside = Window.partitionBy("__range", *keys).orderBy(*order_by)
+    upto = inside.rowsBetween(Window.unboundedPreceding, 0)
+    before = inside.rowsBetween(Window.unboundedPreceding, -1)
+    local = {"__place": F.row_number().over(inside)}
+    local |= {f"__sum_{n}": F.sum(f"__s_{n}").over(upto) for n in sums}
+    local |= {f"__max_{n}": F.max(f"__v_{n}").over(before) for n in max_before}
+    local |= {f"__lag_{n}": F.lag(f"__l_{n}", k).over(inside) for n, (_, k) in lags.items()}
+    # Stored once: the ranges must not be drawn anew between the passes below.
+    x = cut_lineage(ranged.withColumns(local).drop(*(f"__s_{n}" for n in sums)))
+
+    # What each key holds in each range, and in the ranges before it.
+    pieces = x.groupBy(*keys, "__range").agg(
+        F.count(F.lit(1)).alias("__n"),
+        *(F.max_by(f"__sum_{n}", "__place").alias(f"__sum_{n}") for n in sums),
+        *(F.max(f"__v_{n}").alias(f"__max_{n}") for n in max_before),
     )
-    cond = _key_match(x, offsets, keys, "_o_") & (x["_b"] == offsets["_o_b"])
-    x = x.join(F.broadcast(offsets), cond, "left").drop(
-        *["_o_" + k for k in keys], "_o_b"
-    )
-    x = x.withColumn("_rn", F.col("_lrn") + F.coalesce(F.col("_on"), F.lit(0)))
+    ahead = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    named = {k: f"__of_{k}" for k in keys} | {"__range": "__of_range"}
+    carried = pieces.withColumn("__pieces", F.count(F.lit(1)).over(Window.partitionBy(*keys))).select(
+        *(F.col(a).alias(b) for a, b in named.items()), "__n", "__pieces",
+        F.coalesce(F.sum("__n").over(ahead), F.lit(0)).alias("__earlier"),
+        *(F.sum(f"__sum_{n}").over(ahead).alias(f"__sum_before_{n}") for n in sums),
+        *(F.max(f"__max_{n}").over(ahead).alias(f"__max_before_{n}") for n in max_before),
+    ).filter(F.col("__pieces") > 1)
+    # Only a range's first and last key can lie in other ranges too, so this has two rows a range at most.
+    out = x.join(F.broadcast(carried), _same(x, carried, named), "left")
+    out = out.withColumn("__at", F.col("__place") + F.coalesce("__earlier", F.lit(0)))
 
-    out = x
     for n, (_, k) in lags.items():
-        # A lag that crosses into an earlier bucket reads one of the last k
-        # rows of an earlier bucket; both sides are bounded by k per bucket.
-        need = x.filter(
-            (F.col("_on") > 0) & (F.col("_lrn") <= k)
-        ).select(*[F.col(c).alias("_f_" + c) for c in keys], (F.col("_rn") - k).alias("_f_t"), F.col("_rn").alias("_f_rn"))
-        src = x.filter(
-            F.col("_w").isNotNull() & (F.col("_lrn") > F.col("_gn") - k)
-        ).select(*keys, F.col("_rn").alias("_src_rn"), F.col(f"_lv_{n}").alias("_f_v"))
-        fill = need.join(
-            src,
-            _key_match(src, need, keys, "_f_") & (src["_src_rn"] == need["_f_t"]),
-            "inner",
-        ).select(*[F.col("_f_" + c) for c in keys], "_f_rn", "_f_v")
-        fcond = _key_match(out, fill, keys, "_f_") & (out["_rn"] == fill["_f_rn"])
-        out = (
-            out.join(F.broadcast(fill), fcond, "left")
-            .withColumn(
-                f"_ll_{n}",
-                F.when(
-                    (F.coalesce(F.col("_on"), F.lit(0)) > 0) & (F.col("_lrn") <= k),
-                    F.col("_f_v"),
-                ).otherwise(F.col(f"_ll_{n}")),
-            )
-            .drop(*["_f_" + c for c in keys], "_f_rn", "_f_v")
+        # The last k rows of a key in a range are what its first k rows in the next ones look back to.
+        ends = x.join(F.broadcast(carried), _same(x, carried, named)).filter(F.col("__place") > F.col("__n") - k).select(
+            *(F.col(c).alias(f"__end_{c}") for c in keys), (F.col("__earlier") + F.col("__place") + k).alias("__for"),
+            F.col(f"__l_{n}").alias("__found"),
         )
-
-    final = {}
-    if row_number:
-        final[row_number] = F.col("_rn")
-    final.update({n: F.col(f"_ls_{n}") + F.coalesce(F.col(f"_os_{n}"), F.lit(0)) for n in sums})
-    final.update({n: F.greatest(F.col(f"_lm_{n}"), F.col(f"_om_{n}")) for n in max_before})
-    final.update({n: F.col(f"_ll_{n}") for n in lags})
-    out = out.withColumns(final)
-    drop = [c for c in out.columns if c.startswith("_") and c not in df.columns]
-    return out.drop(*drop)
-
-
-def number_rows(
-    df: DataFrame,
-    order_by: Sequence[str],
-    partition_by: Sequence[str] = (),
-    name: str = "rn",
-    group_rows: int = DEFAULT_GROUP_ROWS,
-) -> DataFrame:
-    """1-based row numbers in ``order_by`` order, within ``partition_by`` keys."""
-    return running(df, order_by, partition_by, row_number=name, group_rows=group_rows)
+        continued = F.when((F.col("__earlier") > 0) & (F.col("__place") <= k), F.col("__at"))
+        reached = [continued == F.col("__for"), *(F.col(c).eqNullSafe(F.col(f"__end_{c}")) for c in keys)]
+        out = out.join(F.broadcast(ends), reduce(Column.__and__, reached), "left")
+        out = out.withColumn(f"__lag_{n}", F.when(continued.isNotNull(), F.col("__found")).otherwise(F.col(f"__lag_{n}")))
+        out = out.drop("__for", "__found", *(f"__end_{c}" for c in keys))
+
+    found = {row_number: F.col("__at")} if row_number else {}
+    found |= {n: F.col(f"__sum_{n}") + F.coalesce(f"__sum_before_{n}", F.lit(0)) for n in sums}
+    found |= {n: F.greatest(f"__max_{n}", f"__max_before_{n}") for n in max_before}
+    found |= {n: F.col(f"__lag_{n}") for n in lags}
+    return out.select(*(F.col(c) for c in df.columns if c not in found), *(e.alias(n) for n, e in found.items()))
+
+
+def take_first(df: DataFrame, order_by: Sequence[str], n: int) -> DataFrame:
+    """The first ``n`` rows by ``order_by``, or all rows if fewer.
+
+    Nulls come first.  Of rows that tie for the last places, any are taken.
+    Only the order columns are dealt into ranges and counted, and only the
+    range that holds the ``n``-th row is sorted.  That row is then a filter on
+    ``df``, which reaches the scan.
+    """
+    if n < 1:
+        return df.limit(0)
+    ranged = df.select(*order_by).repartitionByRange(shuffle_partitions(df.sparkSession), *order_by)
+    keys = cut_lineage(ranged.withColumn("__range", F.spark_partition_id()))
+    left, last = n, None
+    for part, count in sorted(keys.groupBy("__range").count().collect()):  # one row a range
+        if count >= left:
+            last = part
+            break
+        left -= count
+    if last is None:
+        return df
+    order = Window.partitionBy("__range").orderBy(*order_by)
+    cut = keys.filter(F.col("__range") == last).select("*", F.row_number().over(order).alias("__place"), F.rank().over(order).alias("__first"))
+    (row,) = cut.filter(F.col("__place") == left).collect()
+    value = {c: F.lit(row[c]) for c in order_by}
+    earlier, equal = F.lit(False), F.lit(True)
+    for c in order_by:
+        less = F.lit(False) if row[c] is None else F.col(c).isNull() | (F.col(c) < value[c])
+        earlier, equal = earlier | (equal & less), equal & F.col(c).eqNullSafe(value[c])
+    return df.filter(earlier).unionByName(df.filter(equal).limit(left + 1 - row["__first"]))

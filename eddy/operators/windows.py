@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eddy.operators.ordered import DEFAULT_GROUP_ROWS, running
+from eddy.operators.ordered import running
 
 
 def flatten_window(df: DataFrame, name: str = "window") -> DataFrame:
@@ -62,7 +62,6 @@ def sliding_row_sum(
     size: int = 30,
     slide: int = 10,
     partition_by: Sequence[str] = (),
-    group_rows: int = DEFAULT_GROUP_ROWS,
 ) -> DataFrame:
     """Every ``slide`` rows, the sum of the last ``size`` rows' values.
 
@@ -79,7 +78,7 @@ def sliding_row_sum(
     keys = list(partition_by)
     numbered = running(
         df.select(*keys, *order_by, value.alias("_v")), order_by, keys,
-        row_number="_rn", group_rows=group_rows,
+        row_number="_rn",
     )
     blocks = numbered.groupBy(*keys, F.ceil(F.col("_rn") / slide).alias("_blk")).agg(
         F.sum(F.coalesce(F.col("_v"), F.lit(0))).cast("long").alias("_s"),

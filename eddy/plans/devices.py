@@ -8,6 +8,10 @@ through :func:`eddy.operators.ordered.running`, which splits hot devices.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +49,58 @@ FROM device_readings ORDER BY msg_id, arrived_at
 """
 
 
+def keep_apart(ids: np.ndarray, times: np.ndarray, lag: int, last: int | None = None) -> np.ndarray:
+    """Which rows, ordered by id and time, lie more than ``lag`` after the last one kept of their id.
+
+    ``last`` is the time kept before the first row, if that continues an id.  A
+    row that far from its direct predecessor is always kept, so only dense
+    stretches are walked one by one.
+    """
+    never = np.iinfo(np.int64).min // 2
+    before = np.append(never if last is None else last, times[:-1])
+    before[1:][ids[1:] != ids[:-1]] = never
+    kept = times - before > lag
+    since, previous = 0, -2
+    for k in np.flatnonzero(~kept).tolist():
+        if k > previous + 1:  # the row before a stretch is a kept one
+            since = int(before[k])
+        if times[k] - since > lag:
+            kept[k], since = True, int(times[k])
+        previous = k
+    return kept
+
+
+def _keep_sorted(batches: Iterator[pa.RecordBatch], lag: int) -> Iterator[pa.RecordBatch]:
+    """Deliveries to keep, from a partition's rows ordered by message and time."""
+    message, last = None, None
+    for batch in batches:
+        if batch.num_rows:
+            ids, times = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            last = last if ids[0] == message else None
+            kept, message = keep_apart(ids, times, lag, last), ids[-1]
+            mine = times[kept & (ids == message)]
+            last = int(mine[-1]) if len(mine) else last
+            yield batch.filter(pa.array(kept))
+
+
+def mark_repeats(kept: DataFrame) -> DataFrame:
+    """Add ``is_repeat``: whether the message (``msg_id``) had an earlier ``arrived_at``."""
+    first = kept.groupBy("msg_id").agg(F.min("arrived_at").alias("first"))
+    return kept.join(first, "msg_id").select("msg_id", "arrived_at", (F.col("arrived_at") > F.col("first")).alias("is_repeat"))
+
+
+def watermarked_replay_drop(spark: SparkSession, folder: str, lag_seconds: int = 60) -> DataFrame:
+    """Deliveries kept when message ids are remembered for ``lag_seconds`` after the last one kept.
+
+    ``is_repeat`` marks those that exact removal would have dropped.  Each
+    message's deliveries pass a task in order and are never held together.
+    """
+    rows = readings(spark, folder).select("msg_id", F.unix_micros("arrived_at").alias("at")).distinct()
+    ordered = rows.repartition("msg_id").sortWithinPartitions("msg_id", "at")
+    kept = ordered.mapInArrow(lambda batches: _keep_sorted(batches, lag_seconds * 1_000_000), "msg_id long, at long")
+    return mark_repeats(kept.select("msg_id", F.timestamp_micros("at").alias("arrived_at")))
+
+
 def sequence_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """Rows whose seq is not the previous row's seq + 1 (0 for a device's first row)."""
     df = readings(spark, folder).select("msg_id", "arrived_at", "device_id", "seq")

@@ -15,6 +15,7 @@ from eddy.operators import graph
 from eddy.plans.links import unrolled_pagerank_sql
 from eddy.operators.ordered import running
 from eddy.operators.windows import sliding_counts, time_window_aggregate, window_top_n
+from eddy.session import cut_lineage
 from eddy.sources.tables import read_table, watched_ids
 
 VALID_TYPES = ("RT", "MT", "RE")
@@ -451,6 +452,47 @@ FROM f
 """
 
 
+def rank_files(changes: DataFrame, files: DataFrame, n: int = 10, carried: DataFrame | None = None) -> DataFrame:
+    """The ``n`` accounts with the highest counts after each file.
+
+    ``changes`` holds the accounts that changed in a file (``source_file``,
+    ``user_b``, ``count``), ``files`` every file, and ``carried`` the ranking before the
+    first one.  Counts only grow, so an account is among the first ``n`` after a
+    file only if it was so after the last file that changed it.  Each file
+    thus needs just its own first ``n``, merged with those of the earlier files:
+    first of one, then of two, four and so on, each time keeping ``n``.
+    """
+    best = Window.partitionBy("file").orderBy(F.desc("count"), "user_b")
+    first = lambda df: df.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= n)
+    numbered = cut_lineage(running(files, ["source_file"], row_number="file"))
+    ranked = first(changes.join(numbered, "source_file").select("file", "user_b", "count"))
+    if carried is not None:
+        ranked = ranked.drop("rank").unionByName(carried.select(F.lit(0).cast("long").alias("file"), "user_b", "count"))
+    total, step = numbered.count(), 1
+    while step <= total:
+        both = ranked.select("user_b", "count", F.explode(F.array("file", F.col("file") + step)).alias("file"))
+        # Dealt by file, the rows serve the aggregate and the ranking alike.
+        near = both.filter(F.col("file") <= total).repartition("file").groupBy("file", "user_b").agg(F.max("count").alias("count"))
+        ranked, step = first(near), step * 2
+    return ranked.join(numbered, "file").select("source_file", "rank", "user_b", "count")
+
+
+def account_leaderboard(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """After each landed file, the ``n`` accounts that have received the most interactions so far."""
+    rows = interactions(spark, folder).select("source_file", "user_b")
+    return rank_files(file_counts(rows), rows.select("source_file").distinct(), n)
+
+
+ACCOUNT_LEADERBOARD_SQL = """
+WITH f AS (SELECT DISTINCT source_file FROM interactions),
+c AS (
+  SELECT f.source_file, i.user_b, count(*) AS n FROM f
+  JOIN interactions i ON i.source_file <= f.source_file AND i.user_b IS NOT NULL GROUP BY 1, 2
+), r AS (SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY n DESC, user_b) AS rank FROM c)
+SELECT source_file, rank::INTEGER AS rank, user_b, n::BIGINT AS count FROM r WHERE rank <= 10
+"""
+
+
 def count_histogram(spark: SparkSession, folder: str, width: int = 10) -> DataFrame:
     """Number of target accounts per bucket of ``width`` rows received."""
     per_key = (

@@ -24,7 +24,7 @@ from eddy.functions.text import (
     words,
 )
 from eddy.operators.joins import asof_join, salted_join, validity_ranges
-from eddy.operators.ordered import running
+from eddy.operators.ordered import running, take_first
 from eddy.operators.windows import (
     rolling_counts,
     row_window_counts,
@@ -274,43 +274,56 @@ FROM g, b WHERE k <= hi
 """
 
 
-def _window_word_counts(df: DataFrame, slide_seconds: int, span: int, salt: int | None = None) -> DataFrame:
+def _slot(seconds: int) -> F.Column:
+    return F.floor(F.unix_micros("created_at") / F.lit(seconds * 1_000_000)).cast("long").alias("slot")
+
+
+def partial_word_counts(df: DataFrame, seconds: int, sources: int) -> DataFrame:
+    """Word counts per slot of ``seconds``, as the ``count`` that each ``source`` of a word reports.
+
+    Tweets are dealt over the sources by their ids, so that a word that
+    dominates the feed never lands in a single task.
+    """
+    source = F.pmod(F.xxhash64("tweet_id", "received_at"), F.lit(sources)).alias("source")
+    found = df.filter(F.col("created_at").isNotNull()).select(_slot(seconds), source, F.explode(words("text")).alias("word"))
+    return found.groupBy("slot", "word", "source").agg(F.count(F.lit(1)).alias("count"))
+
+
+def merge_partial_counts(latest: DataFrame) -> DataFrame:
+    """Add up the latest count of each source."""
+    return latest.groupBy("slot", "word").agg(F.sum("count").alias("count"))
+
+
+def window_counts(per_slot: DataFrame, slide_seconds: int, span: int) -> DataFrame:
     """Word counts per window ``[E - span*slide, E)`` for every multiple E of the slide.
 
-    Counts are taken per slot first; each slot then feeds the ``span``
-    windows that cover it.  With ``salt``, each slot's counts are first split
-    into partial counts over ``salt`` sources and the partials are added up.
+    Each slot's count feeds the ``span`` windows that cover it.
     """
-    slot = F.floor(F.unix_micros("created_at") / F.lit(slide_seconds * 1_000_000)).cast("long")
-    occ = timed_words(df).withColumn("slot", slot)
-    if salt:
-        src = F.abs(F.xxhash64("created_at", "word", F.monotonically_increasing_id())) % salt
-        partial = occ.groupBy("slot", "word", src.alias("_src")).agg(F.count(F.lit(1)).alias("_n"))
-        per_slot = partial.groupBy("slot", "word").agg(F.sum("_n").alias("_n"))
-    else:
-        per_slot = occ.groupBy("slot", "word").agg(F.count(F.lit(1)).alias("_n"))
     spread = per_slot.withColumn("_end", F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + span)))
-    return spread.groupBy("_end", "word").agg(F.sum("_n").cast("long").alias("count")).select(
+    return spread.groupBy("_end", "word").agg(F.sum("count").cast("long").alias("count")).select(
         F.timestamp_seconds(F.col("_end") * slide_seconds).alias("window_end"), "word", "count"
     )
 
 
+def top_words(counts: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` most frequent words of each window."""
+    return window_top_n(counts, ["window_end"], n).select("window_end", "rank", "word", "count")
+
+
 def rolling_top_words(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """Top five words of each nine-second window sliding every three seconds."""
-    counts = _window_word_counts(tweets(spark, folder), 3, 3)
-    return window_top_n(counts, ["window_end"], n).select("window_end", "rank", "word", "count")
+    found = timed_words(tweets(spark, folder)).withColumn("slot", _slot(3))
+    return top_words(window_counts(found.groupBy("slot", "word").agg(F.count(F.lit(1)).alias("count")), 3, 3), n)
 
 
 def skewed_rolling_top_words(spark: SparkSession, folder: str, n: int = 5, sources: int = 8) -> DataFrame:
-    """The rolling top five, with each hot word's count split over partial sources.
+    """The rolling top five, with each word counted by several sources whose counts are added.
 
-    Every (slot, word) count is first computed as ``sources`` partial counts
-    keyed by a hash of the occurrence, and the partials are added; a word
-    that dominates the feed never lands in a single task before the first
-    combine.
+    In :func:`eddy.streaming.jobs.start_partial_word_counts` the sources report
+    again and again, and the latest count of each is added.
     """
-    counts = _window_word_counts(tweets(spark, folder), 3, 3, salt=sources)
-    return window_top_n(counts, ["window_end"], n).select("window_end", "rank", "word", "count")
+    partial = partial_word_counts(tweets(spark, folder), 3, sources)
+    return top_words(window_counts(merge_partial_counts(partial), 3, 3), n)
 
 
 ROLLING_TOP_WORDS_SQL = r"""
@@ -335,12 +348,11 @@ def english_author(df: DataFrame) -> DataFrame:
 def english_tweet_capture(spark: SparkSession, folder: str, quota: int = CAPTURE_QUOTA) -> DataFrame:
     """The first ``quota`` tweets of English-speaking authors in arrival order.
 
-    Rows are numbered in (received_at, tweet_id) order without a single-task
-    sort; a tweet delivered twice takes two places.
+    A tweet delivered twice takes two places.
+    :func:`eddy.streaming.capture.capture_english` writes them from a stream.
     """
     kept = english_author(tweets(spark, folder)).select("tweet_id", "received_at", "text")
-    numbered = running(kept, ["received_at", "tweet_id"], row_number="_rn")
-    return numbered.filter(F.col("_rn") <= quota).drop("_rn")
+    return take_first(kept, ["received_at", "tweet_id"], quota)
 
 
 ENGLISH_TWEET_CAPTURE_SQL = """
@@ -556,6 +568,21 @@ def trending_lines(trending: DataFrame) -> DataFrame:
     )
 
 
+def write_trending(passing: DataFrame, out_path: str, stop_words: Sequence[str] | None = None, seconds: int = 30) -> None:
+    """Write the tweets that pass the rules, and a line of each interval's more frequent words.
+
+    Both tables, ``tweets`` and ``lines`` under ``out_path``, have one partition an
+    interval.  Writing an interval again replaces it and leaves the others alone.
+    """
+    # A folder name cannot hold the colons of a time on every file system.
+    interval = F.date_format(F.to_utc_timestamp("window_start", F.current_timezone()), "yyyyMMdd'T'HHmmss").alias("interval")
+    tweets_of = passing.select(interval_start("created_at", seconds).alias("window_start"), "tweet_id", "created_at", "text")
+    lines = trending_lines(trending_words_of(passing, stop_words, seconds))
+    for name, rows in {"tweets": tweets_of, "lines": lines}.items():
+        writer = rows.select("*", interval).repartition("interval").write.partitionBy("interval")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{out_path.rstrip('/')}/{name}")
+
+
 def _stop_list_sql(stop_words: Sequence[str]) -> str:
     return ", ".join("'" + w.replace("'", "''") + "'" for w in stop_words)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eddy.functions.text import whole_long
+from eddy.functions.times import event_time
 
 INTERACTIONS = T.StructType(
     [
@@ -148,12 +149,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None, archive: str | None = None
 ) -> DataFrame:
     """Streaming read of one table's Parquet files in ``folder``.
 
     A file source watches a directory, so the table's files are selected with
     ``pathGlobFilter``; new files dropped into the folder are picked up.
+    Finished files move to ``archive``, if given, which must lie outside ``folder``.
     """
     reader = (
         spark.readStream.schema(SCHEMAS[name])
@@ -162,12 +164,19 @@ def stream_table(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if archive:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
     return reader.parquet(folder)
 
 
-def stream_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Watch a folder of headerless CSV files with a declared schema."""
-    return spark.readStream.schema(schema).option("header", "false").csv(folder)
+def stream_csv_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Watch a folder of headerless CSV files of interactions: two accounts, time and type.
+
+    Times may be text or epoch numbers (see :func:`eddy.functions.times.event_time`).
+    """
+    kinds = "user_a long, user_b long, event_time string, interaction string"
+    lines = spark.readStream.schema(kinds).option("header", "false").option("ignoreLeadingWhiteSpace", "false").csv(folder)
+    return lines.withColumn("event_time", event_time("event_time"))
 
 
 def watched_ids(watchlist_lines: DataFrame) -> DataFrame:

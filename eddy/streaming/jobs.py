@@ -27,8 +27,10 @@ from eddy.functions.text import words
 from eddy.operators.windows import sliding_counts
 from eddy.plans.devices import first_arrivals
 from eddy.plans.interactions import count_watched, split_interactions
-from eddy.plans.tweets import landed_tweets, topic_word_records
-from eddy.sources.tables import stream_table
+from eddy.plans.tweets import (
+    landed_tweets, merge_partial_counts, partial_word_counts, top_words, topic_word_records, window_counts,
+)
+from eddy.sources.tables import stream_csv_interactions, stream_table
 
 
 def write_batch_entry(batch: DataFrame, batch_id: int, path: str) -> None:
@@ -42,6 +44,11 @@ def _keyed_by_batch(rows: DataFrame, path: str, checkpoint: str):
     return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
 
 
+def run_every(writer, checkpoint: str, seconds: int, available_now: bool):
+    """Set where a stream writer keeps its progress, and how often it runs."""
+    return _trigger(writer.option("checkpointLocation", checkpoint), seconds, available_now)
+
+
 def _trigger(writer, seconds: int, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{seconds} seconds")
 
@@ -271,12 +278,14 @@ def start_window_counts(
     trigger_seconds: int = 10,
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
+    csv: bool = False,
 ) -> StreamingQuery:
     """Sliding one-hour interaction counts per type; each trigger writes them all, by window.
 
+    ``csv`` reads headerless CSV files instead of Parquet.
     :func:`read_snapshot` gives the latest complete result.
     """
-    rows = stream_table(spark, source, "interactions", max_files_per_trigger)
+    rows = stream_csv_interactions(spark, source) if csv else stream_table(spark, source, "interactions", max_files_per_trigger)
     counts = sliding_counts(rows, "event_time", "interaction").orderBy("window_start", "interaction")
     writer = _keyed_by_batch(counts, out_path, checkpoint).outputMode("complete")
     return _trigger(writer, trigger_seconds, available_now).start()
@@ -310,6 +319,38 @@ def read_snapshot(spark: SparkSession, out_path: str) -> DataFrame:
     return log.filter(F.col("batch_id") == latest).drop("batch_id")
 
 
+# ------------------------------------- hot words, counted by several sources
+
+PARTIAL_KEYS = ["slot", "word", "source"]
+
+
+def start_partial_word_counts(
+    spark: SparkSession,
+    source: str,
+    table_path: str,
+    checkpoint: str,
+    sources: int = 8,
+    trigger_seconds: int = 10,
+    available_now: bool = False,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Count words per three-second slot in ``sources`` partial counts.
+
+    Each source keeps its own count of a word in Spark's state and reports it
+    anew whenever it changes, so a very hot word is spread over several tasks.
+    :func:`read_rolling_top_words` adds the latest reports up.
+    """
+    tweets = stream_table(spark, source, "tweets", max_files_per_trigger)
+    partial = partial_word_counts(tweets, 3, sources)
+    return _trigger(_keyed_by_batch(partial, table_path, checkpoint).outputMode("update"), trigger_seconds, available_now).start()
+
+
+def read_rolling_top_words(spark: SparkSession, table_path: str, n: int = 5) -> DataFrame:
+    """The top words of each nine-second window, from the latest count that every source reported."""
+    latest = read_upserted(spark, table_path, PARTIAL_KEYS, ["count"])
+    return top_words(window_counts(merge_partial_counts(latest), 3, 3), n)
+
+
 # ------------------------------------------------------------------ landing
 
 def start_interaction_ingest(
@@ -321,12 +362,14 @@ def start_interaction_ingest(
     trigger_seconds: int = 10,
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
+    archive: str | None = None,
 ) -> StreamingQuery:
     """Append valid interaction lines to one table and unusable ones to another.
 
-    A line that lands again, even much later, is taken once.
+    A line that lands again, even much later, is taken once.  With ``archive``,
+    files move to that folder once a later trigger finds them finished.
     """
-    rows = stream_table(spark, source, "interactions", max_files_per_trigger)
+    rows = stream_table(spark, source, "interactions", max_files_per_trigger, archive)
     lines = rows.dropDuplicates(["source_file", "line_no"])
 
     def land(batch: DataFrame, batch_id: int) -> None:

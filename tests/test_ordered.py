@@ -10,7 +10,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from eddy.operators.ordered import running
+from eddy.operators.ordered import running, take_first
 
 
 def _rows(n=600, seed=7):
@@ -26,8 +26,8 @@ def _rows(n=600, seed=7):
     return out
 
 
-@pytest.mark.parametrize("group_rows", [1_000_000, 40, 7])
-def test_running_matches_pandas(spark, group_rows):
+@pytest.mark.parametrize("ranges", [1, 5, 60])
+def test_running_matches_pandas(spark, ranges):
     rows = _rows()
     df = spark.createDataFrame(rows, "k long, ts timestamp, id long, v long")
     got = running(
@@ -35,7 +35,7 @@ def test_running_matches_pandas(spark, group_rows):
         sums={"s": F.col("v")},
         max_before={"m": F.col("v")},
         lags={"l3": (F.col("id"), 3), "l1": (F.col("v"), 1)},
-        group_rows=group_rows,
+        ranges=ranges,
     ).toPandas().set_index("id").sort_index()
 
     pdf = pd.DataFrame(rows, columns=["k", "ts", "id", "v"]).sort_values(["k", "ts", "id"])
@@ -57,6 +57,28 @@ def test_running_matches_pandas(spark, group_rows):
 def test_running_without_keys(spark):
     rows = _rows(200)
     df = spark.createDataFrame(rows, "k long, ts timestamp, id long, v long")
-    got = running(df, ["ts", "id"], group_rows=30).toPandas().sort_values("rn")
+    got = running(df, ["ts", "id"], ranges=7).toPandas().sort_values("rn")
     want = sorted(rows, key=lambda r: (r[1], r[2]))
     assert list(got["id"]) == [r[2] for r in want]
+
+
+def test_even_ranges_for_bursts_and_stray_times(spark):
+    """Half the rows in one second and one row in 1970: no range may hold much more than its share."""
+    burst = [(dt.datetime(2025, 3, 3, 12), i) for i in range(4000)]
+    spread = [(dt.datetime(2025, 3, 3) + dt.timedelta(seconds=i), 4000 + i) for i in range(3999)]
+    rows = [*burst, *spread, (dt.datetime(1970, 1, 1), 9999)]
+    df = spark.createDataFrame(rows, "ts timestamp, id long")
+    got = running(df, ["ts", "id"], ranges=16, lags={"before": (F.col("id"), 1)})
+    want = [r[1] for r in sorted(rows)]
+    assert [(r.id, r.before) for r in got.orderBy("rn").collect()] == list(zip(want, [None, *want]))
+    sizes = df.repartitionByRange(16, "ts", "id").groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert sizes.max() < 2 * 8000 / 16
+
+
+def test_take_first(spark):
+    rows = [(None, 1, "a"), (3, 1, "b"), (3, 1, "b"), (1, 2, "c"), (1, None, "d"), (7, 0, "e")]
+    df = spark.createDataFrame(rows * 3, "a int, b int, text string")
+    order = sorted(rows * 3, key=lambda r: [(v is not None, v or 0) for v in r[:2]])
+    for n in (0, 1, 4, 10, 17, 18, 50):
+        assert sorted(map(repr, map(tuple, take_first(df, ["a", "b"], n).collect()))) == sorted(map(repr, order[:n]))
+    assert take_first(df.limit(0), ["a"], 5).count() == 0
