@@ -1,22 +1,23 @@
 """Sparse logistic regression trained by stochastic gradient descent.
 
 The model is a table ``(feature, weight)`` holding only the features that
-training touched; a missing row means the initial weight.  Each step joins
-the step's examples with the current weights, computes margins and
-gradients with built-in expressions, and folds the gradients back with a
-full outer join, so only touched weights move.
+training touched; a missing row means the initial weight.  Training runs where
+the examples lie: each shard takes its own copy of the weights through some
+steps, and the copies' changes are added into the shared model.
 
 The update is ``w -= lr / batch * y * (sigmoid(y * w.x) - 1) * x`` with labels
--1 and +1 and no bias or regulariser.  Shards keep local weight deltas and
-add them into the shared model every ``sync_every`` steps; ``sync_every=1``
-is synchronous SGD.  Loop state is checkpointed at every step.
+-1 and +1 and no bias or regulariser.  ``sync_every=1`` is synchronous SGD.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eddy.session import cut_lineage
 
@@ -82,36 +83,39 @@ def misclassified(test: DataFrame, weights: DataFrame, initial: float = INITIAL_
     )
 
 
-def schedule(train: DataFrame, steps: int, batch: int) -> DataFrame:
-    """The examples each shard takes at each step, as entries.
+def first_examples(train: DataFrame, count: int) -> DataFrame:
+    """Each shard's ``count`` first examples by ``seq``, one shard after another where they will be used.
 
-    Within a shard, examples are numbered by ``seq``; step ``t`` takes the
-    next ``batch`` of them, cycling when the shard runs out.  Only the first
-    ``k = steps * batch`` examples of a shard can ever be taken, so each shard
-    keeps its ``k`` lowest ``seq`` with ``row_number() <= k``, which Spark
-    limits inside every task before the shuffle; the training set is never
-    sorted as a whole.  With ``n`` kept examples in its shard, example ``r``
-    fills slots ``r - 1, r - 1 + n, ...`` below ``k``, so each example lists
-    its own slots and no join is needed.
+    Spark limits the rows inside every task before the shuffle, so the training
+    set is never sorted as a whole.
     """
-    k = steps * batch
     ordered = Window.partitionBy("shard").orderBy("seq")
-    kept = train.select("shard", "seq", "label", "index", "value").withColumn(
-        "_rn", F.row_number().over(ordered)
-    ).filter(F.col("_rn") <= k)
-    kept = kept.withColumn("_n", F.max("_rn").over(Window.partitionBy("shard")))
-    slotted = kept.withColumn("slot", F.explode(F.sequence(F.col("_rn") - 1, F.lit(k - 1), F.col("_n"))))
-    taken = slotted.select(
-        "shard",
-        (F.floor(F.col("slot") / batch) + 1).cast("int").alias("step"),
-        F.col("slot").cast("long").alias("ex"),
-        "label", "index", "value",
-    )
-    return entries(taken, "shard", "step", "ex", "label")
-
-
-def _sigmoid(z: F.Column) -> F.Column:
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+    numbered = train.select("shard", "seq", "label", "index", "value").withColumn("place", F.row_number().over(ordered))
+    return cut_lineage(numbered.filter(F.col("place") <= count))
+
+
+def _train_shard(
+    examples: pd.DataFrame, steps: range, batch: int, lr: float, initial: float, features: np.ndarray, weights: np.ndarray
+) -> pd.DataFrame:
+    """Take one shard's own copy of the weights through ``steps``; gives the changes."""
+    examples = examples.sort_values("place")
+    sizes, labels = examples["index"].str.len().to_numpy(), examples["label"].to_numpy(float)
+    names, at = np.unique(np.concatenate(examples["index"].to_numpy()), return_inverse=True)
+    x, ends = np.concatenate(examples["value"].to_numpy()).astype(float), np.cumsum(sizes)
+    copy, touched = np.full(len(names), initial), np.zeros(len(names), bool)
+    known = np.isin(names, features)
+    copy[known] = weights[np.searchsorted(features, names[known])]
+    shared = copy.copy()
+    for step in steps:
+        change = np.zeros(len(names))
+        for example in (np.arange(step * batch, (step + 1) * batch) % len(examples)).tolist():
+            mine = slice(ends[example] - sizes[example], ends[example])
+            y, places = labels[example], at[mine]
+            margin = copy[places] @ x[mine]
+            change[places] += lr / batch * y * (1 / (1 + np.exp(-y * margin)) - 1) * x[mine]
+            touched[places] = True
+        copy -= change
+    return pd.DataFrame({"feature": names[touched], "delta": (copy - shared)[touched]})
 
 
 def train_sgd(
@@ -125,55 +129,39 @@ def train_sgd(
 ) -> tuple[DataFrame, dict[int, DataFrame]]:
     """Train on ``train`` (valid training rows with ``shard``); return weights and snapshots.
 
-    Every step each shard takes its next ``batch`` examples and, with margins
-    on its own copy (shared weights plus its local deltas), subtracts
+    Every step each shard takes its next ``batch`` examples by ``seq``, cycling
+    when it runs out, and, with margins on its own copy of the weights, subtracts
     ``lr / batch * y * (sigmoid(y * m) - 1) * x`` from its copy.  After every
-    ``sync_every`` steps and after the last, the shards' deltas are added into
-    the shared weights.  ``snapshots`` lists steps after which the shared
-    weights are also returned (they must fall on sync points).
+    ``sync_every`` steps and after the last, the shards' changes are added into
+    the shared weights and every copy starts from them again.
+
+    The examples are dealt to their shards' tasks once and stay there; between
+    rounds only changed weights move.  At most ``shards * steps * batch``
+    examples can ever be taken, so the parameters bound both what a task
+    holds and the weights that pass between rounds.  ``snapshots`` lists steps after which the
+    shared weights are also returned (they must fall on sync points).
     """
     spark = train.sparkSession
-    # The schedule leaves a window keyed by shard alone; spreading it by
-    # (shard, example) keeps every step's work off five shard-sized tasks.
-    plan = cut_lineage(schedule(train, steps, batch).repartition("shard", "ex"))
-    weights = spark.createDataFrame([], T.StructType([
-        T.StructField("feature", T.LongType()), T.StructField("weight", T.DoubleType())]))
-    delta_schema = T.StructType([
-        T.StructField("shard", T.IntegerType()), T.StructField("feature", T.LongType()),
-        T.StructField("delta", T.DoubleType())])
-    deltas = spark.createDataFrame([], delta_schema)
+    examples = first_examples(train, steps * batch)
+    weights = pd.DataFrame({"feature": np.zeros(0, np.int64), "weight": np.zeros(0)})
     kept: dict[int, DataFrame] = {}
-    for t in range(1, steps + 1):
-        e = plan.filter(F.col("step") == t)
-        local = (
-            e.join(weights, "feature", "left")
-            .join(deltas, ["shard", "feature"], "left")
-            .withColumn("_w", F.coalesce(F.col("weight"), F.lit(initial)) + F.coalesce(F.col("delta"), F.lit(0.0)))
-        )
-        m = local.groupBy("shard", "ex").agg(F.sum(F.col("x") * F.col("_w")).alias("_m"))
-        y = F.col("label").cast("double")
-        grads = (
-            e.join(m, ["shard", "ex"])
-            .select("shard", "feature",
-                    (F.lit(lr / batch) * y * (_sigmoid(y * F.col("_m")) - 1) * F.col("x")).alias("_g"))
-            .groupBy("shard", "feature")
-            .agg(F.sum("_g").alias("_g"))
-        )
-        deltas = deltas.join(grads, ["shard", "feature"], "full_outer").select(
-            "shard", "feature",
-            (F.coalesce(F.col("delta"), F.lit(0.0)) - F.coalesce(F.col("_g"), F.lit(0.0))).alias("delta"),
-        )
-        if t % sync_every == 0 or t == steps:
-            summed = deltas.groupBy("feature").agg(F.sum("delta").alias("_d"))
-            weights = cut_lineage(
-                weights.join(summed, "feature", "full_outer").select(
-                    "feature",
-                    (F.coalesce(F.col("weight"), F.lit(initial)) + F.coalesce(F.col("_d"), F.lit(0.0))).alias("weight"),
-                )
-            )
-            deltas = spark.createDataFrame([], delta_schema)
-        else:
-            deltas = cut_lineage(deltas)
-        if t in snapshots:
-            kept[t] = weights
-    return weights, kept
+    for start in range(0, steps, sync_every):
+        taken = range(start, min(start + sync_every, steps))
+        features, values = weights["feature"].to_numpy(), weights["weight"].to_numpy()
+
+        def advance(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            rows = pd.concat([*frames, pd.DataFrame({"shard": []})])
+            for _, shard in rows.groupby("shard"):
+                yield _train_shard(shard, taken, batch, lr, initial, features, values)
+
+        changes = examples.mapInPandas(advance, "feature long, delta double").toPandas()
+        summed = changes.groupby("feature")["delta"].sum()
+        weights = weights.set_index("feature")["weight"].reindex(summed.index.union(features), fill_value=initial)
+        weights = weights.add(summed, fill_value=0.0).rename_axis("feature").rename("weight").reset_index()
+        if taken[-1] + 1 in snapshots:
+            kept[taken[-1] + 1] = _table(spark, weights)
+    return _table(spark, weights), kept
+
+
+def _table(spark: SparkSession, weights: pd.DataFrame) -> DataFrame:
+    return spark.createDataFrame(weights, "feature long, weight double")

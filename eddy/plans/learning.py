@@ -7,9 +7,9 @@ in ascending ``seq``, cycling when the shard runs out.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,38 +83,6 @@ def local_minibatch_sgd_training(
     return weights
 
 
-def _apply_in_turn(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply every scheduled example's update to one weight vector, one after another."""
-    lr, initial = 0.01, ml.INITIAL_WEIGHT
-    w: dict[int, float] = {}
-    order = pdf.sort_values(["step", "shard", "ex"], kind="stable")
-    for _, ex in order.groupby(["step", "shard", "ex"], sort=False):
-        feats = ex["feature"].to_numpy()
-        xs = ex["x"].to_numpy()
-        y = float(ex["label"].iloc[0])
-        cur = np.array([w.get(int(f), initial) for f in feats])
-        m = float(np.dot(cur, xs))
-        g = lr * y * (1.0 / (1.0 + np.exp(-y * m)) - 1.0) * xs
-        for f, c, d in zip(feats, cur, g):
-            w[int(f)] = c - d
-    return pd.DataFrame({"feature": list(w.keys()), "weight": list(w.values())})
-
-
-def async_sgd_training(spark: SparkSession, folder: str, steps: int = 20) -> DataFrame:
-    """Workers update one shared weight vector without waiting for each other.
-
-    Asynchronous updates are reproduced as one fixed interleaving: within
-    each step the five workers' updates are applied one after another, each
-    reading the weights the previous one left.  The schedule holds ``steps``
-    examples per worker (a bound set by the parameters), so the serial pass
-    runs as a single grouped task over that bounded schedule.
-    """
-    plan = ml.schedule(_train(spark, folder), steps, 1)
-    return plan.groupBy(F.lit(0).alias("_all")).applyInPandas(
-        lambda key, pdf: _apply_in_turn(pdf), "feature long, weight double"
-    )
-
-
 def test_misclassified(spark: SparkSession, folder: str) -> DataFrame:
     """Test records the untrained all-0.1 model gets wrong, and the number of test records."""
     empty = spark.createDataFrame([], "feature long, weight double")
@@ -142,3 +110,34 @@ def learning_curve(spark: SparkSession, folder: str, at=(1, 6, 11, 16), steps: i
         r = ml.misclassified(test, snaps[s]).select(F.lit(s).cast("int").alias("step"), "errors", "total")
         out = r if out is None else out.unionByName(r)
     return out
+
+
+def click_tokens(examples: DataFrame) -> F.Column:
+    """An example's features as words: its position, with the value in halves where it is not 1."""
+    pairs = F.arrays_zip("index", "value")
+    step = lambda v: F.when(v != 1, F.concat(F.lit(":"), F.floor(v * 2).cast("string"))).otherwise("")
+    return F.transform(pairs, lambda p: F.concat(p["index"].cast("string"), F.coalesce(step(p["value"]), F.lit(":"))))
+
+
+def predict_clicks(
+    train: DataFrame, test: DataFrame, buckets: int = 1 << 18, penalty: float = 0.01, iterations: int = 20
+) -> DataFrame:
+    """Fit a logistic regression on all of ``train`` and give ``test`` rows a ``probability`` of label +1.
+
+    Features are hashed into ``buckets``, which bounds the model whatever the
+    number of positions.  Without training records every probability is a half.
+    """
+    words = lambda df: df.withColumn("words", click_tokens(df))
+    if train.isEmpty():
+        return test.select("seq", "label", F.lit(0.5).alias("probability"))
+    hashed = HashingTF(numFeatures=buckets, binary=True, inputCol="words", outputCol="features")
+    model = LogisticRegression(
+        labelCol="clicked", regParam=penalty, maxIter=iterations, standardization=False, aggregationDepth=3
+    ).fit(hashed.transform(words(train)).select("features", (F.col("label") > 0).cast("double").alias("clicked")))
+    scored = model.transform(hashed.transform(words(test)))
+    return scored.select("seq", "label", F.get(vector_to_array("probability"), F.lit(1)).alias("probability"))
+
+
+def click_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance of a positive label for every valid test record, learned from all training records."""
+    return predict_clicks(_train(spark, folder), _test(spark, folder))

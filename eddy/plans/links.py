@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from eddy.functions.text import whole_long, words
 from eddy.operators import graph
+from eddy.operators.joins import salted_join
+from eddy.operators.windows import window_top_n
 from eddy.sources.tables import read_table
 
 
@@ -132,3 +134,34 @@ WITH e AS ({NUMERIC_EDGES_SQL}), o AS (SELECT src, count(*) AS out_degree FROM e
 SELECT e.src, e.dst, o.out_degree::BIGINT AS out_degree, 1.0 / o.out_degree AS weight
 FROM e JOIN o ON o.src = e.src
 """
+
+
+def suggest_follows(follows: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` accounts that most of an account's followed accounts follow and it does not.
+
+    ``follows`` has distinct pairs ``account``, ``followed``.  Every path of two follows is
+    a vote.  The followers of a celebrity are split over several tasks, each
+    with a copy of the few accounts that the celebrity follows.
+    """
+    onward = follows.select(F.col("account").alias("followed"), F.col("followed").alias("suggested"))
+    paths = salted_join(follows, onward, ["followed"]).filter("account <> suggested")
+    votes = paths.groupBy("account", "suggested").agg(F.count(F.lit(1)).alias("score"))
+    new = votes.join(follows.withColumnRenamed("followed", "suggested"), ["account", "suggested"], "left_anti")
+    return window_top_n(new, ["account"], n, count="score", key="suggested").select("account", "rank", "suggested", "score")
+
+
+def follow_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten accounts that each account could follow next, judged by whom its followed accounts follow."""
+    pairs = read_table(spark, folder, "follows").select(F.col("follower_id").alias("account"), F.col("user_id").alias("followed"))
+    return suggest_follows(pairs.filter("account <> followed").distinct())
+
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH f AS (SELECT DISTINCT follower_id AS a, user_id AS b FROM follows WHERE follower_id <> user_id),
+p AS (SELECT x.a, y.b AS c, count(*) AS score FROM f x JOIN f y ON y.a = x.b AND y.b <> x.a GROUP BY 1, 2),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY a ORDER BY score DESC, c) AS rank
+  FROM p WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.a = p.a AND f.b = p.c)
+)
+SELECT a AS account, rank::INTEGER AS rank, c AS suggested, score::BIGINT AS score FROM r WHERE rank <= 10
+"""

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.sources import counters
 from eddy.sources.tables import read_table
 
 FILE = ["run_id", "host", "phase", "source"]
@@ -19,53 +18,14 @@ NUMBER = "[0-9]{1,16}"
 DISK_LINE = rf"\A\s*{NUMBER}\s+{NUMBER}\s+(\S+)(?:\s+{NUMBER}){{11,}}\s*\z"
 NET_LINE = rf"\A\s*(\S+?)\s*:\s*({NUMBER}(?:\s+{NUMBER}){{15}})\s*\z"
 USE = ("disk_read_bytes", "disk_write_bytes", "net_received_bytes", "net_sent_bytes")
-METRICS = ("disk_read_bytes", "disk_write_bytes", "net_receive_bytes", "net_transmit_bytes")
 MB = 1024 * 1024
+# Bytes per sector in /proc/diskstats, fixed by the kernel whatever the device.
+SECTOR_BYTES = 512
 
+# Whole-disk device names; partitions (sda1, nvme0n1p1) are left out so that
+# their traffic is not counted twice.
+WHOLE_DISK = r"^(sd[a-z]+|vd[a-z]+|xvd[a-z]+|hd[a-z]+|nvme[0-9]+n[0-9]+|mmcblk[0-9]+)$"
 
-def host_counter_deltas(snapshots: DataFrame) -> DataFrame:
-    """Per host: seconds between snapshots and the change of each byte counter."""
-    per_phase = (
-        counters.disk_bytes(snapshots)
-        .join(counters.net_bytes(snapshots), ["host", "phase"], "full_outer")
-        .join(counters.taken_at(snapshots), ["host", "phase"], "full_outer")
-    )
-    cols = ("taken_at",) + METRICS
-    pivoted = per_phase.groupBy("host").agg(
-        *[F.max(F.when(F.col("phase") == p, F.col(c))).alias(f"{p}_{c}") for p in ("before", "after") for c in cols]
-    )
-    return pivoted.select(
-        "host",
-        (F.col("after_taken_at") - F.col("before_taken_at")).alias("seconds"),
-        *[(F.col(f"after_{c}") - F.col(f"before_{c}")).alias(c) for c in METRICS],
-    )
-
-
-def counter_deltas(spark: SparkSession, snapshot_root: str) -> DataFrame:
-    """One row: hosts, seconds, each byte total over hosts, and MB/s for each.
-
-    Reads the snapshot folders described in :mod:`eddy.sources.counters`.
-    """
-    per_host = host_counter_deltas(counters.read_snapshots(spark, snapshot_root))
-    totals = per_host.agg(
-        F.count(F.lit(1)).alias("hosts"),
-        F.max("seconds").alias("seconds"),
-        *[F.sum(c).alias(c) for c in METRICS],
-    )
-
-    def rate(c: str) -> F.Column:
-        return F.when(F.col("seconds") > 0, F.col(c) / F.lit(MB) / F.col("seconds"))
-
-    return totals.select(
-        "hosts", "seconds", *METRICS,
-        rate("disk_read_bytes").alias("disk_read_mb_per_s"),
-        rate("disk_write_bytes").alias("disk_write_mb_per_s"),
-        rate("net_receive_bytes").alias("net_receive_mb_per_s"),
-        rate("net_transmit_bytes").alias("net_transmit_mb_per_s"),
-    )
-
-
-# ---------------------------------------------------------------- landed counter files
 
 def split_host_counters(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed counters of landed files, and the lines and files that cannot be used.
@@ -88,8 +48,8 @@ def split_host_counters(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     fields = first.withColumn("f", F.regexp_extract_all(numbers, F.lit(r"\S+"), F.lit(0)))
     metric = lambda name, place, size=1: F.struct(F.lit(name).alias("metric"), (F.get("f", F.lit(place)).try_cast("long") * size).alias("value"))
     disk = F.array(
-        metric("disk_read_bytes", 5, counters.SECTOR_BYTES), metric("disk_read_ms", 6),
-        metric("disk_write_bytes", 9, counters.SECTOR_BYTES), metric("disk_write_ms", 10),
+        metric("disk_read_bytes", 5, SECTOR_BYTES), metric("disk_read_ms", 6),
+        metric("disk_write_bytes", 9, SECTOR_BYTES), metric("disk_write_ms", 10),
     )
     net = F.array(metric("net_received_bytes", 0), metric("net_sent_bytes", 8))
     return fields.select("run_id", "host", "phase", "device", F.inline(F.when(is_disk, disk).otherwise(net))), rejected
@@ -142,7 +102,7 @@ def run_resource_use(spark: SparkSession, folder: str) -> DataFrame:
     times = files.groupBy("run_id", "host").agg(
         (F.unix_micros(F.max(F.when(after, F.col("taken_at")))) - F.unix_micros(F.min(F.when(~after, F.col("taken_at"))))).alias("micros")
     )
-    whole = F.when(F.col("metric").startswith("disk"), F.col("device").rlike(counters.WHOLE_DISK)).otherwise(F.col("device") != "lo")
+    whole = F.when(F.col("metric").startswith("disk"), F.col("device").rlike(WHOLE_DISK)).otherwise(F.col("device") != "lo")
     change = lambda m: F.sum(F.when((F.col("metric") == m) & after, F.col("value"))) - F.sum(F.when((F.col("metric") == m) & ~after, F.col("value")))
     used = split_host_counters(files)[0].filter(whole).groupBy("run_id", "host").agg(*(change(m).alias(m) for m in USE))
     usable = F.coalesce(F.col("micros").isNotNull() & F.forall(F.array(*USE), lambda x: x >= 0), F.lit(False))

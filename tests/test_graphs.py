@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
 
 from pyspark.sql import functions as F
@@ -14,7 +12,7 @@ from eddy.plans import links as ql
 from eddy.plans import trends as qt
 from eddy.sources import sinks
 from eddy.sources.tables import read_vertices
-from tests.conftest import assert_same, duck
+from tests.conftest import assert_same, data_dir, duck
 
 CASES = [
     (ql.pagerank_web_links, ql.PAGERANK_WEB_LINKS_SQL),
@@ -149,3 +147,15 @@ def test_pagerank_splits_a_source_with_most_links(spark):
         rank = {v: 0.15 + 0.85 * sum(rank[a] / out[a] for a, b in links if b == v) for v in rank}
     got = {r.id: r.rank for r in graph.pagerank(edges, iterations=3, group_rows=8).collect()}
     assert got == pytest.approx(rank)
+
+
+def test_follow_suggestions_example(spark):
+    pairs = [(1, 2), (1, 3), (2, 4), (2, 1), (3, 4), (3, 5), (3, 2)]
+    got = ql.suggest_follows(spark.createDataFrame(pairs, "account long, followed long")).filter("account = 1")
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 4, 2), (1, 2, 5, 1)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_follow_suggestions_against_sql(spark, scale):
+    folder = data_dir(scale)
+    assert_same(ql.follow_suggestions(spark, folder), duck(folder), ql.FOLLOW_SUGGESTIONS_SQL)

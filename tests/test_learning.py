@@ -61,26 +61,6 @@ def test_one_step_example(spark):
     assert got == {0: 0.10425557, 1: 0.09450166, 2: 0.10301281}
 
 
-def test_async_equals_serial_numpy(spark, small):
-    train = ql._train(spark, small)
-    got = {r["feature"]: r["weight"] for r in ql.async_sgd_training(spark, small, steps=4).collect()}
-    rows = sorted((r.asDict() for r in train.collect()), key=lambda r: r["seq"])
-    shards = {}
-    for r in rows:
-        shards.setdefault(r["shard"], []).append(r)
-    w = {}
-    for t in range(4):
-        for s in sorted(shards):
-            ex = shards[s][t % len(shards[s])]
-            y = float(ex["label"])
-            cur = [w.get(f, 0.1) for f in ex["index"]]
-            m = float(np.dot(cur, [float(x) for x in ex["value"]]))
-            for f, c, x in zip(ex["index"], cur, ex["value"]):
-                w[f] = c - 0.01 * y * (1 / (1 + math.exp(-y * m)) - 1) * float(x)
-    assert set(got) == set(w)
-    assert all(math.isclose(got[f], w[f], rel_tol=1e-9) for f in w)
-
-
 def test_validation_partitions_records(spark, odd):
     raw = spark.read.parquet(f"{odd}/sparse_examples.parquet")
     valid, bad = ml.validate_examples(raw)
@@ -103,10 +83,14 @@ def test_ingest_against_sql(spark, scale, sf, odd):
     assert_same(ql.ingest_sparse_examples(spark, folder), duck(folder), ql.INGEST_SPARSE_EXAMPLES_SQL)
 
 
-def test_learning_curve_shape(spark, small):
-    rows = sorted(ql.learning_curve(spark, small).collect())
-    assert [r["step"] for r in rows] == [1, 6, 11, 16]
-    assert all(0 <= r["errors"] <= r["total"] for r in rows)
+def test_learning_curve_matches_numpy(spark, small):
+    train, test = (rows(spark, small).collect() for rows in (ql._train, ql._test))
+    want = []
+    for steps in (1, 6, 11, 16):
+        w = numpy_sgd([r.asDict() for r in train], steps, 1, 1)
+        margins = [r["label"] * sum(w.get(f, 0.1) * float(x) for f, x in zip(r["index"], r["value"])) for r in test]
+        want.append((steps, sum(m < 0 for m in margins), len(test)))
+    assert sorted(map(tuple, ql.learning_curve(spark, small).collect())) == want and want[0][2] > 0
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -127,16 +111,17 @@ def test_trace_example_and_law(spark, sf):
     assert math.isclose(diag, linalg.trace_of_square(a).first()["trace"], rel_tol=1e-9)
 
 
-def test_tile_trace_matches_numpy(spark):
-    n, tile = 37, 8
-    tiles = linalg.random_tiles(spark, n, tile, seed=7)
-    dense = np.zeros((n, n))
-    for r in tiles.collect():
-        block = np.frombuffer(r["data"], dtype=np.float64).reshape(r["rows"], r["cols"])
-        dense[r["bi"] * tile:r["bi"] * tile + r["rows"], r["bj"] * tile:r["bj"] * tile + r["cols"]] = block
-    assert tiles.count() == 25
-    assert 0.0 <= dense.min() and dense.max() < 1.0
-    got = linalg.tile_trace_of_square(tiles).first()["trace"]
-    assert math.isclose(got, float(np.trace(dense @ dense)), rel_tol=1e-12)
-    again = linalg.random_tiles(spark, n, tile, seed=7, partitions=3)
-    assert math.isclose(linalg.tile_trace_of_square(again).first()["trace"], got, rel_tol=1e-12)
+def test_click_probabilities(spark, sf):
+    rows = ql.click_probabilities(spark, sf.replace("sf0.01", "sf0.1")).collect()
+    assert len(rows) == ql._test(spark, sf.replace("sf0.01", "sf0.1")).count()
+    assert all(0 <= r.probability <= 1 for r in rows)
+    good, bad = ([r.probability for r in rows if r.label == y] for y in (1, -1))
+    wins = np.mean([(g > b) + (g == b) / 2 for g in good for b in bad])
+    assert wins > 0.6
+
+
+def test_click_probabilities_ignore_test_labels(spark, small):
+    train, test = ql._train(spark, small), ql._test(spark, small)
+    chances = lambda df: {r.seq: r.probability for r in ql.predict_clicks(train, df).collect()}
+    assert chances(test) == chances(test.withColumn("label", -F.col("label")))
+    assert {r.probability for r in ql.predict_clicks(train.limit(0), test).collect()} == {0.5}

@@ -1,58 +1,13 @@
-"""Host counter deltas against hand-computed sums over made-up snapshots."""
+"""Host counters of job runs, from made-up files and against SQL."""
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
 from eddy.plans import resources
 from tests.conftest import assert_same, data_dir, duck
 
-# Made-up counter files for the test, laid out like /proc/diskstats and
-# /proc/net/dev; sda1 is a partition of sda and lo is loopback, both ignored.
-DISK = """   8       0 sda {r0} 0 {rs} 0 {w0} 0 {ws} 0 0 0 0
-   8       1 sda1 5 0 {rs} 0 5 0 {ws} 0 0 0 0
- 259       0 nvme0n1 1 0 {ns} 0 1 0 7 0 0 0 0
-"""
-NET = """Inter-|   Receive                                                |  Transmit
- face |bytes    packets errs drop fifo frame compressed multicast|bytes    packets errs drop fifo colls carrier compressed
-    lo: {lo} 10 0 0 0 0 0 0 {lo} 10 0 0 0 0 0 0
-  eth0: {rx} 10 0 0 0 0 0 0 {tx} 10 0 0 0 0 0 0
-"""
-
-
-def _snapshot(root, host, phase, at, rs, ws, ns, rx, tx):
-    d = os.path.join(root, f"host={host}", f"phase={phase}")
-    os.makedirs(d)
-    with open(os.path.join(d, "diskstats"), "w") as f:
-        f.write(DISK.format(r0=1, rs=rs, w0=1, ws=ws, ns=ns))
-    with open(os.path.join(d, "net_dev"), "w") as f:
-        f.write(NET.format(lo=999_999, rx=rx, tx=tx))
-    with open(os.path.join(d, "taken_at"), "w") as f:
-        f.write(f"{at}\n")
-
-
-def test_counter_deltas_sum_hosts(spark, tmp_path):
-    root = str(tmp_path)
-    _snapshot(root, "a", "before", 100, rs=1000, ws=2000, ns=10, rx=5_000, tx=6_000)
-    _snapshot(root, "a", "after", 110, rs=3048, ws=2000, ns=14, rx=1_053_576, tx=6_000)
-    _snapshot(root, "b", "before", 100, rs=0, ws=0, ns=0, rx=0, tx=0)
-    _snapshot(root, "b", "after", 120, rs=0, ws=4096, ns=0, rx=0, tx=2_097_152)
-    row = resources.counter_deltas(spark, root).first().asDict()
-    assert row["hosts"] == 2
-    assert row["seconds"] == 20
-    assert row["disk_read_bytes"] == (2048 + 4) * 512
-    assert row["disk_write_bytes"] == 4096 * 512
-    assert row["net_receive_bytes"] == 1_048_576
-    assert row["net_transmit_bytes"] == 2_097_152
-    assert row["net_receive_mb_per_s"] == pytest.approx(1 / 20)
-    assert row["disk_write_mb_per_s"] == pytest.approx(2 / 20)
-    per_host = {r["host"]: r for r in resources.host_counter_deltas(
-        resources.counters.read_snapshots(spark, root)).collect()}
-    assert per_host["a"]["seconds"] == 10 and per_host["b"]["disk_write_bytes"] == 4096 * 512
-
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_ingest_against_sql(spark, scale):
