@@ -6,32 +6,33 @@ no pair has a rank.  The ranks are a literal lookup table in the plan.  Byte
 strings are held as text with one Latin-1 character a byte, which the table and
 Spark's string functions can take.
 
-Documents are dealt into blocks of bounded size; a block meets the encoded
-forms of just its own distinct words and is put together from them.
+Each task turns its documents into numbers of words, in blocks of bounded size.
+A block then meets the encoded forms of just its own distinct words and is put
+together from them, so a text is shuffled once.
 """
 
 from __future__ import annotations
 
 import base64
-import hashlib
 import json
-import math
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import regex
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from eddy.llm.common import LiteralTable, let
+from eddy.session import ensure_checkpoint_dir, shuffle_partitions
 
-#: The vocabulary's split pattern, with Unicode's white space spelled out for Java.
-SPLIT = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
-    r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
-)
-BLOCK_CHARS = 24_000_000
+SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+BLOCK_CHARS = 64_000_000
 NO_RANK = 1 << 30
-CUT = "\x01"
 
 
 def load_ranks(path: str) -> dict[str, int]:
@@ -92,47 +93,85 @@ def piece_array(ranks: dict[str, int]) -> Column:
     return F.from_json(F.lit(json.dumps(by_id)), "array<string>")
 
 
-def encode(docs: DataFrame, ranks: dict[str, int], key: str = "doc_id", text: str = "text", keep_ids: bool = True) -> DataFrame:
+def number_words(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Texts as numbers of words, and each block's distinct words with their numbers.
+
+    A block is a stretch of one task's documents.  Its name holds the task's
+    number, so no two blocks share one.
+    """
+    first, count = TaskContext.get().partitionId() << 20, 0
+
+    def flush(keys: list[pa.Array], texts: list[np.ndarray], words: dict[str, int], block: int) -> pa.RecordBatch:
+        docs, n = sum(map(len, keys)), len(words)
+        return pa.record_batch([
+            pa.array(np.full(docs + n, block)), pa.concat_arrays([*keys, pa.nulls(n, schema.field("doc").type)]),
+            pa.array([*(t.tobytes() for t in texts), *[None] * n], pa.binary()),
+            pa.array([*[None] * docs, *words], pa.string()), pa.array([*[None] * docs, *range(n)], pa.int32()),
+        ], schema=schema)
+
+    keys, texts, words, size = [], [], {}, 0
+    for batch in batches:
+        start = 0
+        for row, text in enumerate(batch.column(1).to_pylist()):
+            numbers = [words.setdefault(w, len(words)) for w in SPLIT.findall(text)]
+            texts.append(np.array(numbers, np.int32))
+            size += len(text)
+            if size > BLOCK_CHARS:
+                yield flush([*keys, batch.column(0).slice(start, row + 1 - start)], texts, words, first + count)
+                keys, texts, words, size, start, count = [], [], {}, 0, row + 1, count + 1
+        keys.append(batch.column(0).slice(start))
+    if texts:
+        yield flush(keys, texts, words, first + count)
+
+
+def assemble(docs: pa.Table, words: pa.Table) -> pa.Table:
+    """Put one block's texts together from the ids and bytes of its words."""
+    words = words.sort_by("number")
+    ids, plain = words["ids"].combine_chunks(), words["decoded"].to_pylist()
+    parts = {
+        "ids": (ids.flatten().to_numpy().astype("<u4"), ids.value_lengths().to_numpy()),
+        "decoded": (np.frombuffer(b"".join(plain), np.uint8), np.array([len(p) for p in plain], np.int64)),
+    }
+    columns = {"doc": docs["doc"]}
+    for name, (values, sizes) in parts.items():
+        starts, whole = np.cumsum(sizes, dtype=np.int64) - sizes, []
+        for text in docs["numbers"]:
+            found = np.frombuffer(text.as_buffer(), np.int32)
+            each = sizes[found]
+            before = np.cumsum(each, dtype=np.int64) - each
+            whole.append(values[np.arange(each.sum()) + np.repeat(starts[found] - before, each)].tobytes())
+        columns[name] = pa.array(whole, pa.binary())
+    return pa.table(columns)
+
+
+def encode(docs: DataFrame, ranks: dict[str, int], key: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode and decode each whole text.
 
-    Returns ``key``, ``n_tokens``, ``ids_sha256`` (of the ids as little-endian
-    unsigned 32-bit integers), ``decoded_sha256`` (of the bytes that the ids
-    decode to) and, if asked for, ``ids`` and ``decoded``.  Null and empty texts
-    have no tokens.  Repeated rows stay repeated.
+    Returns ``key``, ``ids`` (little-endian unsigned 32-bit integers) and
+    ``decoded`` (the bytes that the ids decode to).  Null and empty texts have no
+    tokens.  Repeated rows stay repeated.
     """
-    table, pieces = LiteralTable(ranks, "int"), piece_array(ranks)
-    body = F.coalesce(F.col(text), F.lit(""))
-    size = docs.agg(F.sum(F.length(body))).first()[0] or 0
-    blocks = max(1, math.ceil(size / BLOCK_CHARS))
-    block = F.pmod(F.xxhash64(F.col(key), body), F.lit(blocks)).alias("block")
-    found = F.regexp_extract_all(body, F.lit(SPLIT), F.lit(0))
-
-    words = docs.select(block, F.explode(F.array_distinct(found)).alias("word"))
-    # A word is encoded once for every thousand blocks, so no list of blocks grows without bound.
-    once = words.groupBy("word", F.floor(F.col("block") / 1000)).agg(F.collect_set("block").alias("blocks"))
-    known = once.select("word", "blocks", encode_word(F.col("word"), table).alias("ids"))
-    known = known.select(F.explode("blocks").alias("block"), "word", "ids", decode_ids(F.col("ids"), pieces).alias("decoded"))
-    # The words as one text with marks between them; their lengths if the text has such marks itself.
-    texts = docs.select(
-        block, F.col(key).alias("doc"), F.regexp_replace(body, SPLIT, "$0" + CUT).alias("marked"),
-        F.when(body.contains(CUT), F.transform(found, lambda w: F.length(w))).alias("lengths"),
+    table, pieces, spark = LiteralTable(ranks, "int"), piece_array(ranks), docs.sparkSession
+    kind = docs.schema[key].dataType
+    schema = to_arrow_schema(T.StructType([
+        T.StructField("block", T.LongType()), T.StructField("doc", kind), T.StructField("numbers", T.BinaryType()),
+        T.StructField("word", T.StringType()), T.StructField("number", T.IntegerType()),
+    ]))
+    names = f"block long, doc {kind.simpleString()}, numbers binary, word string, number int"
+    numbered = docs.select(key, F.coalesce(text, F.lit(""))).mapInArrow(lambda b: number_words(b, schema), names)
+    # Stored once, as compressed columns: the names of blocks must not change between its two uses.
+    stored = f"{ensure_checkpoint_dir(spark)}/words-{uuid.uuid4().hex}"
+    numbered.write.parquet(stored)
+    numbered = spark.read.schema(names).parquet(stored)
+
+    # A word is encoded once for every thousand tasks, so no list of blocks grows without bound.
+    words = numbered.filter("word IS NOT NULL").withColumn("part", F.floor(F.shiftright("block", 20) / 1000))
+    once = words.repartition(shuffle_partitions(spark), "word", "part").groupBy("word", "part")
+    known = once.agg(F.collect_list(F.struct("block", "number")).alias("uses")).select("uses", encode_word(F.col("word"), table).alias("ids"))
+    coded = known.select("uses", "ids", decode_ids(F.col("ids"), pieces).alias("decoded"))
+    coded = coded.select(F.explode("uses").alias("use"), "ids", "decoded").select("use.*", "ids", "decoded")
+    texts = numbered.filter("numbers IS NOT NULL").select("block", "doc", "numbers")
+    whole = texts.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(
+        assemble, f"doc {kind.simpleString()}, ids binary, decoded binary"
     )
-
-    def assemble(documents: pd.DataFrame, vocabulary: pd.DataFrame) -> pd.DataFrame:
-        ids = {w: i.astype("<u4").tobytes() for w, i in zip(vocabulary["word"], vocabulary["ids"], strict=True)}
-        plain = dict(zip(vocabulary["word"], vocabulary["decoded"], strict=True))
-        rows = []
-        for doc, marked, lengths in zip(documents["doc"], documents["marked"], documents["lengths"], strict=True):
-            if lengths is None:
-                parts = marked.split(CUT)[:-1]
-            else:
-                parts, at = [], 0
-                for n in lengths:
-                    parts.append(marked[at : at + n])
-                    at += n + 1
-            tokens, back = b"".join([ids[p] for p in parts]), b"".join([plain[p] for p in parts])
-            rows.append((doc, len(tokens) // 4, hashlib.sha256(tokens).hexdigest(), hashlib.sha256(back).hexdigest(), *((tokens, back) if keep_ids else ())))
-        return pd.DataFrame(rows, columns=["doc", "n_tokens", "ids_sha256", "decoded_sha256", *(("ids", "decoded") if keep_ids else ())]).astype({"doc": object})
-
-    kinds = f"doc {docs.schema[key].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids binary, decoded binary" * keep_ids
-    return texts.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(assemble, kinds).withColumnRenamed("doc", key)
+    return whole.withColumnRenamed("doc", key)

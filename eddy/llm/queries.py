@@ -100,7 +100,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts and digests of all documents under the byte-level vocabulary."""
     ranks = byte_bpe.load_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return byte_bpe.encode(_table(spark, folder, "documents"), ranks, keep_ids=False)
+    coded = byte_bpe.encode(_table(spark, folder, "documents"), ranks)
+    return coded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
