@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-BATCH_CHARS = 16_000_000  # texts whose words a task encodes together
+BATCH_CHARS = 8_000_000  # texts whose words a task encodes together
 MAX_REMEMBERED = 1_000_000  # encoded words that a task keeps for its later texts
 NONE = np.iinfo(np.int64).max
 _VOCABULARIES: dict[str, Vocabulary] = {}
