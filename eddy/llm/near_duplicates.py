@@ -145,24 +145,32 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, shingle: int,
 def _sharing_rare_runs(sets: DataFrame, percent: int) -> DataFrame:
     """All pairs of ``sets`` (``node``, ``part``, ``runs``) in different parts that can be alike enough.
 
-    Every set lists its runs in one common order, rare ones first.  What two
-    sets share lies at or after the first shared run in both, so each place
-    in a list bounds the size of a partner whose first shared run is there.
-    The smaller set of a pair is only looked up by places that allow a partner
-    of at least its own size; a template too short to link two documents by
-    itself never gets there, however many documents have it.
+    A new link needs two parts, so one of its sides lies outside the largest
+    part.  Only those sets list their runs, in one common order, rare ones
+    first; the largest part's sets are looked up by the runs so listed.  What two
+    sets share lies at or after their first shared run in a list, so each place
+    there bounds the size of a partner whose first shared run is there.  A
+    template too short to link two documents by itself never gets that far,
+    however many documents have it.
     """
-    rows = sets.select("node", "part", F.size("runs").alias("n"), F.explode("runs").alias("run"))
-    # Runs of one part only link nothing new; they come first in the order.
-    counts = rows.groupBy("run").agg(F.count(F.lit(1)).alias("c"), F.min("part").alias("low"), F.max("part").alias("high"))
-    shared = spread_join(rows, counts.filter("low < high").select("run", "c"), "run", "inner")
+    largest = sets.groupBy("part").count().orderBy(F.desc("count"), "part").first()["part"]
+    outside = F.col("part") != largest
+    rows = lambda some: some.select("node", "part", F.size("runs").alias("n"), F.explode("runs").alias("run"))
+    # Runs of one part only link nothing new.
+    counts = rows(sets).groupBy("run").agg(F.count(F.lit(1)).alias("c"), F.min("part").alias("low"), F.max("part").alias("high"))
+    shared = spread_join(rows(sets.filter(outside)), counts.filter("low < high").select("run", "c"), "run", "inner")
     lists = shared.groupBy("node", "part", "n").agg(F.sort_array(F.collect_list(F.struct("c", "run"))).alias("runs"))
     places = lists.select("node", "part", "n", F.size("runs").alias("m"), F.posexplode("runs").alias("at", "item"))
     most = F.floor((100 + percent) * (F.col("m") - F.col("at")) / F.lit(percent) + 1e-9) - F.col("n")
     places = cut_lineage(places.select("node", "part", "n", F.col("item.run").alias("run"), most.alias("most")).filter(100 * F.col("most") >= percent * F.col("n")))
-    side = lambda rows, s: rows.select("run", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "part", "n", "most")))
+
+    side = lambda rows, s: rows.select("run", *(F.col(c).alias(f"{c}_{s}") for c in rows.columns if c != "run"))
+    # Among the others, the smaller set of a pair is only looked up by places that allow a partner of its size.
     met = spread_join(side(places, "b"), side(places.filter("most >= n"), "a"), "run", "inner")
-    fit = met.filter("part_a <> part_b and n_a <= n_b and n_b <= most_a and n_a <= most_b")
+    fit = met.filter("part_a <> part_b and n_a <= n_b and n_b <= most_a and n_a <= most_b").select("node_a", "node_b")
+    inside = rows(sets.filter(~outside)).join(places.select("run").distinct(), "run", "left_semi")
+    met = spread_join(side(inside, "b"), side(places, "a"), "run", "inner")
+    fit = fit.unionByName(met.filter(f"n_b <= most_a and 100 * n_b >= {percent} * n_a").select("node_a", "node_b"))
     return fit.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 

@@ -210,6 +210,22 @@ def test_partners_within_a_large_template(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(4000)}
 
 
+def test_rare_runs_propose_every_partner_in_another_part(spark):
+    random = np.random.default_rng(4)
+    sets = []
+    for i in range(260):
+        start = int(random.choice([0, 0, 0, 100, 200]))
+        runs = {*range(start, start + int(random.integers(10, 25)))}
+        for _ in range(random.integers(0, 5)):
+            runs = runs - {min(runs)} | {int(random.integers(1000, 1030))}
+        sets.append((i, int(random.choice([1, 1, 1, 1, 2, 3, 4, 5])), sorted(runs)))
+    table = spark.createDataFrame(sets, "node long, part long, runs array<long>")
+    found = {tuple(r) for r in near_duplicates._sharing_rare_runs(table, 80).collect()}
+    alike = lambda x, y: 100 * len({*x} & {*y}) >= 80 * len({*x} | {*y})
+    want = {(a, b) for a, p, x in sets for b, q, y in sets if a < b and p != q and alike(x, y)}
+    assert len(want) > 100 and want <= found
+
+
 def test_components_across_partitions(spark, monkeypatch):
     monkeypatch.setattr(groups, "LINKS_A_TASK", 40)
     links = spark.range(300).filter("id % 100 <> 99").select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).repartition(7)
