@@ -25,11 +25,18 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares most runs of five words."""
-    kept = near_duplicates.find_groups(docs).filter("kept").select("doc_id").distinct()
+    """Keep one document of each group that shares most runs of five words.
+
+    A document without an id stays unless its group has another one to keep.
+    Different texts under one id are judged together: all stay if one does.
+    """
+    text = F.xxhash64("text")
+    # Above all real ids, so that a document with an id is the one to stay.
+    stand_in = F.lit(1 << 62) + F.pmod(text, F.lit(1 << 61))
+    named = docs.withColumn("__key", F.coalesce("doc_id", stand_in)).withColumn("__text", text)
+    kept = near_duplicates.find_groups(named, key="__key").filter("kept").select("__key").distinct()
     # A repeated row is a copy too.
-    same = F.xxhash64("text")
-    return docs.join(kept, "doc_id", "left_semi").withColumn("__text", same).dropDuplicates(["doc_id", "__text"]).select(*docs.columns)
+    return named.join(kept, "__key", "left_semi").dropDuplicates(["__key", "__text"]).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
