@@ -6,6 +6,7 @@ import hashlib
 import io
 import os
 import re
+import time
 import zipfile
 from collections import Counter
 
@@ -99,8 +100,39 @@ def test_wrappers_of_the_article_are_no_asides():
         "<body><form><div class=menu>m</div><p>text of the page</form>", "<div class=sidebar><main>text</main></div>",
         "<article>text<div class=comments><article>reply</article></div></article>",
     ]
-    got = [[b.text for b in page_text.branches(p) if not b.aside] for p in pages]
-    assert got == [["text"], ["text"], ["text"], ["text of the page"], ["text"], ["text"]]
+    assert [shown(p) for p in pages] == [["text"], ["text"], ["text"], ["text of the page"], ["text"], ["text"]]
+
+
+def shown(page):
+    return [b.text for b in page_text.branches(page) if not b.aside]
+
+
+def test_forms_comments_and_teasers_are_left_out():
+    assert shown("<body><form><label>User name</label><input><p>Password<input><a>Forgot it?</a></form>") == []
+    text = "<article>text<form>Sign up</form></article>"
+    assert shown(text + "<div id=comments-section><article class=comment-body>reply</article></div>") == ["text"]
+    assert shown(text + "<section class=related-posts><article>other</article></section>") == ["text"]
+    assert shown("<div>text</div><ol class=comment-list><li id=comment-12><article>reply</article></ol>") == ["text"]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a \"x><b '", "<div>", "<main>t", "<p \">\" ", "<a<", "<!"])
+def test_broken_markup_takes_linear_time(part):
+    start = time.process_time()
+    page_text.branches(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 60  # hours, if each tag looked at all that follows
+
+
+def test_markup_that_never_ends_is_text():
+    assert shown("a < b <c") == ["a < b <c"]
+    assert shown("x <a <!-- y") == ["x <a"]
+    assert shown("<p title='a>b'>c<p title='>d") == ["c", "d"]
+
+
+def test_small_site_loses_its_shared_notice(spark):
+    rows = [(i, "http://two/", f"<div class=top>Welcome here</div><div class=body>own text {i}</div>") for i in range(2)]
+    rows += [(i, "http://copies/", f"<i>{i}</i><div class=body>same text</div>") for i in (2, 2)]
+    got = page_text.main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert Counter(r.text for r in got) == {"own text 0": 1, "own text 1": 1, "2\n\nsame text": 2}
 
 
 def test_repeated_branch_is_removed(spark):
