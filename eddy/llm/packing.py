@@ -33,7 +33,8 @@ class ChunkTokenizer:
     """Token ids of texts, with the ids of recurring words remembered.
 
     The tokenizer must drop spaces and line feeds and never join text across
-    them; then a text's ids are those of its parts between them, in order.
+    them; then a text's ids are those of its parts between them, in order.  Special
+    marks that stand in a text get their own ids, as the tokenizer gives them.
     """
 
     MAX_REMEMBERED = 1_500_000  # about 200 MB; beyond it the memory starts anew
@@ -44,7 +45,6 @@ class ChunkTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {"": b""}
         (self.mark,) = self._ids(self.MARK)
 
