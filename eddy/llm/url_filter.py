@@ -8,8 +8,9 @@ rules from that index, and only those run their regular expressions.
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -55,6 +56,16 @@ def site_rule(site: str, verdict: str) -> UrlRule:
     return UrlRule("||" + site, verdict, site=True)
 
 
+def parse_rules(lines: Iterable[str]) -> list[UrlRule]:
+    """The rules of a list with one pattern a line: ``@@`` before it allows, others block.
+
+    Empty lines and those that start with ``!`` or ``#`` say nothing.
+    """
+    kept = [line.strip() for line in lines]
+    kept = [line for line in kept if line and line[0] not in "!#"]
+    return [UrlRule(line.removeprefix("@@"), "allow" if line.startswith("@@") else "block") for line in kept]
+
+
 DEFAULT_RULES = tuple(UrlRule(f"^{w}^", "block") for w in BLOCKED_WORDS)
 
 
@@ -79,7 +90,8 @@ def filter_urls(urls: DataFrame, rules: Sequence[UrlRule], url: str = "url", def
 
     known = sorted({t for r in rules for t in r.tokens})
     seen = (
-        urls.select(F.explode(tokens(target)).alias("t")).filter(F.col("t").isin(known)).groupBy("t").count().collect()
+        urls.select(F.explode(tokens(target)).alias("t")).filter(F.size(LiteralTable(dict.fromkeys(known, 1), "int").get(F.col("t"))) > 0)
+        .groupBy("t").count().collect()
         if known else []
     )  # one row a rule token at most
     counts = {row["t"]: row["count"] for row in seen}
@@ -90,19 +102,15 @@ def filter_urls(urls: DataFrame, rules: Sequence[UrlRule], url: str = "url", def
         rarest = min(rule.tokens, key=lambda t: (counts.get(t, 0), t), default=None)
         (everywhere if rarest is None else index.setdefault(rarest, [])).append(k)
     filed = LiteralTable(index, "array<int>")
-    table = F.array(*(
-        F.struct(F.lit(r.regex).alias("regex"), F.lit(r.pattern).alias("pattern"), F.lit(r.site).alias("site"), F.lit(r.verdict).alias("verdict"))
-        for r in order
-    )) if order else None
+    listed = [{"regex": r.regex, "pattern": r.pattern, "site": r.site, "verdict": r.verdict} for r in order]
+    table = F.from_json(F.lit(json.dumps(listed)), "array<struct<regex:string,pattern:string,site:boolean,verdict:string>>")
 
     found = urls.withColumns({"host": host, "path": path, "__target": target})
-    if table is None:
-        best = F.lit(None).cast("struct<pattern:string,site:boolean,verdict:string>")
-    else:
-        fetched = F.flatten(F.flatten(F.transform(tokens(F.col("__target")), lambda t: filed.get(t))))
-        candidates = F.array_sort(F.array_distinct(F.concat(fetched, F.array(*map(F.lit, everywhere)).cast("array<int>"))))
-        fits = F.filter(candidates, lambda k: F.regexp_like(F.col("__target"), F.get(table, k)["regex"]))
-        best = F.get(table, F.get(fits, F.lit(0)))
+    fetched = F.flatten(F.flatten(F.transform(tokens(F.col("__target")), lambda t: filed.get(t))))
+    untold = F.from_json(F.lit(json.dumps(everywhere)), "array<int>")
+    candidates = F.array_sort(F.array_distinct(F.concat(fetched, untold)))
+    fits = F.filter(candidates, lambda k: F.regexp_like(F.col("__target"), F.get(table, k)["regex"]))
+    best = F.get(table, F.get(fits, F.lit(0)))
     return found.withColumn("__best", best).withColumns({
         "pattern": F.col("__best.pattern"),
         "by_site": F.coalesce(F.col("__best.site"), F.lit(False)),
