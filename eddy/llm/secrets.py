@@ -30,7 +30,7 @@ _ASSIGNED = r"(?<=[=:]\x20{0,2}[\"']?)(?<=" + SECRET_WORDS.replace("(?i)(", "(?i
 CANDIDATE = "|".join((
     _ASSIGNED + r'(?<=")[^"\r\n]++(?=")', _ASSIGNED + r"(?<=')[^'\r\n]++(?=')",
     _ASSIGNED + r"(?<![\"'])[^\s\"']\S*?(?=[\"',;.)\]}>]*(?:\s|\z)|&[A-Za-z0-9_]+=)",
-    r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,64}[0-9])[A-Za-z0-9_+/-]{16,}+",
+    r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+",
 ))
 HARMLESS_WORDS = r"(?i)(commit|checksum|sha|md5|uuid|guid|digest|revision|order|card|account|invoice|phone|build|version)"
 TEST_PATHS = r"(?i)(test|example|sample|fixture|mock|docs?/|\.lock)"
@@ -72,19 +72,28 @@ def candidates(docs: DataFrame, text: str = "text", path: str | None = None) ->
     })
 
 
-def train(findings: DataFrame, label: str = "is_secret", text: str = "text", path: str | None = None, limit: int = MAX_FINDINGS) -> PipelineModel:
+def train(findings: DataFrame, label: str = "is_secret", text: str = "text", path: str | None = None, limit: int = MAX_FINDINGS) -> PipelineModel | None:
     """Fit the forest on judged findings: texts around one candidate each, and whether it is a secret.
 
-    At most ``limit`` findings are used; a forest gains nothing from more.
+    At most ``limit`` findings are used; a forest gains nothing from more.  Returns
+    None unless there are findings of both kinds to learn from.
     """
     rows = candidates(findings.filter(F.col(label).isNotNull()).limit(limit), text, path)
+    if rows.select(label).distinct().count() < 2:
+        return None
     forest = RandomForestClassifier(labelCol="__label", featuresCol="__features", numTrees=40, maxDepth=8, seed=7)
     steps = [VectorAssembler(inputCols=list(FEATURES), outputCol="__features"), forest]
     return Pipeline(stages=steps).fit(rows.select(*FEATURES, F.col(label).cast("double").alias("__label")))
 
 
-def scan(docs: DataFrame, model: PipelineModel, text: str = "text", path: str | None = None, least: float = 0.5) -> DataFrame:
-    """Candidates in each whole text that the forest takes for secrets, with their ``probability``."""
-    judged = model.transform(candidates(docs, text, path).drop("probability", "prediction", "rawPrediction"))
+def scan(docs: DataFrame, model: PipelineModel | None, text: str = "text", path: str | None = None, least: float = 0.5) -> DataFrame:
+    """Candidates in each whole text that the forest takes for secrets, with their ``probability``.
+
+    Without a model, nothing tells false alarms apart: all candidates are returned, with a null probability.
+    """
+    found = candidates(docs, text, path).drop("probability", "prediction", "rawPrediction")
+    if model is None:
+        return found.drop(*FEATURES).withColumn("probability", F.lit(None).cast("double"))
+    judged = model.transform(found)
     judged = judged.withColumn("probability", vector_to_array("probability")[1])
     return judged.filter(F.col("probability") >= least).drop("__features", "rawPrediction", "prediction", *FEATURES)

@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from eddy.llm import (
     byte_bpe, groups, near_duplicates, packing, page_text, personal_data, quality, secrets, url_filter, vector_search, web_archive,
@@ -46,6 +47,20 @@ def test_url_rules(spark):
     assert {r.verdict for r in url_filter.filter_urls(urls, ()).collect()} == {"allow"}
 
 
+def test_long_rule_list_matches_brute_force(spark):
+    lines = ["! a comment", "", *(f"||site{k}.org^" for k in range(5000)), *(f"@@^page{k}^" for k in range(0, 5000, 7)), "*track"]
+    rules = url_filter.parse_rules(lines)
+    urls = [f"http://www.site{k * 31 % 9000}.org/page{k}/{'track' * (k % 5 == 0)}" for k in range(300)]
+    start = time.monotonic()
+    found = url_filter.filter_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules)
+    got = {r.url: (r.pattern, r.verdict) for r in found.collect()}
+    assert time.monotonic() - start < 30
+    compiled = [(-len(r.pattern), r.verdict != "allow", r.pattern, r.verdict, re.compile(r.regex)) for r in rules]
+    for url in urls:
+        fits = [r for r in compiled if r[4].search(url.removeprefix("http://"))]
+        assert got[url] == (min(fits)[2:4] if fits else (None, "allow"))
+
+
 # ---- quality rules ----
 
 
@@ -191,8 +206,8 @@ def test_best_fit_takes_the_tightest_sequence():
 
 def test_packing(spark, small):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    table = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").union(docs(spark, [None, "", "a\x01b  c <|endoftext|>"]).select("doc_id", "text"))
-    encoder = packing.ChunkTokenizer(path).tokenizer
+    table = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").union(docs(spark, [None, "", "a\x01b  c <|endoftext|>", "d<|startoftext|>e"]).select("doc_id", "text"))
+    encoder = Tokenizer.from_file(path)
     want = Counter(tuple(encoder.encode(r.text or "", add_special_tokens=False).ids) + (0,) for r in table.collect())
     rows = packing.pack(packing.cut_pieces(table, path, length=100_000), length=100_000).collect()
     assert Counter(tuple(np.frombuffer(r.ids, "<u4").tolist()) for r in rows) == want
@@ -343,10 +358,12 @@ def test_forest_removes_false_alarms(spark):
     model = secrets.train(rows.filter("id < 300"))
     assert {r.id for r in secrets.scan(rows.filter("id >= 300"), model).collect()} == set(range(300, 400, 2))
     assert secrets.scan(docs(spark, [None, "", "no digits"]), model).count() == 0
+    assert secrets.train(rows.limit(0)) is None
+    assert [r.value for r in secrets.scan(docs(spark, ["pwd=abc", ""]), None).collect()] == ["abc"]
 
 
 def test_assigned_values_are_candidates(spark):
     # Made-up passwords.
-    texts = ["password=Hunter2Blue77, x", 'password: "Tr0ub4dor&3x!Lq9"', "my secret = correcthorse", "?token=ab&user=1", "pwd='a b c'", "time: noon"]
+    texts = ["password=Hunter2Blue77, x", 'password: "Tr0ub4dor&3x!Lq9"', "my secret = correcthorse", "?token=ab&user=1", "pwd='a b c'", "time: noon", "see " + "k" * 70 + "12"]
     got = {r.doc_id: r.value for r in secrets.candidates(docs(spark, texts)).collect()}
-    assert got == {0: "Hunter2Blue77", 1: "Tr0ub4dor&3x!Lq9", 2: "correcthorse", 3: "ab", 4: "a b c"}
+    assert got == {0: "Hunter2Blue77", 1: "Tr0ub4dor&3x!Lq9", 2: "correcthorse", 3: "ab", 4: "a b c", 6: "k" * 70 + "12"}
