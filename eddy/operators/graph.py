@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.operators.joins import salted_join
+from eddy.operators.joins import MAX_BROADCAST_HOT_KEYS, salted_join
 from eddy.session import cut_lineage
 
 
@@ -47,47 +47,48 @@ def pagerank(
     redistributed.  With ``distinct`` repeated edges collapse to one,
     otherwise they are parallel edges.  Parallel edges are merged into one
     weighted edge before the loop, so each iteration joins at most one row per
-    distinct edge.  The edges of a source are dealt over one group for every
-    ``group_rows`` of them, and its rank is copied to each group, so a source
-    with very many links is not left to one task.  Returns ``id`` and ``rank``.
+    distinct edge.  A source with more than ``group_rows`` edges has them dealt
+    over several groups, and its rank is copied to each, so that no task gets
+    them all.  Returns ``id`` and ``rank``.
     """
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).filter(
         F.col("src").isNotNull() & F.col("dst").isNotNull()
     )
     if distinct:
         e = e.distinct()
-    pairs = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_m"))
-    out = pairs.groupBy("src").agg(
-        F.sum("_m").alias("_out"), F.ceil(F.count(F.lit(1)) / F.lit(group_rows)).cast("int").alias("groups")
-    )
-    weighted = cut_lineage(
-        salted_join(pairs, out, ["src"], hot_rows=group_rows).select(
-            "src", "dst", (F.col("_m") / F.col("_out")).alias("w"), "groups",
-            F.pmod(F.xxhash64("dst"), F.col("groups")).cast("int").alias("group"),
+    pairs = cut_lineage(e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_m")))
+    out = cut_lineage(pairs.groupBy("src").agg(F.sum("_m").alias("_out"), F.count(F.lit(1)).alias("_n")))
+    hot = out.filter(F.col("_n") > group_rows).select("src", F.ceil(F.col("_n") / F.lit(group_rows)).cast("int").alias("groups"))
+    n_hot = hot.count()  # at most one for every group_rows links
+    if n_hot <= MAX_BROADCAST_HOT_KEYS:
+        hot = F.broadcast(hot)
+
+    def copied(sources: DataFrame) -> DataFrame:
+        """``sources`` with a row for each group of their links: ``group`` 0 for most."""
+        if not n_hot:
+            return sources.withColumn("group", F.lit(0))
+        more = sources.join(hot, "src").withColumn("group", F.explode(F.sequence(F.lit(1), F.col("groups") - 1))).drop("groups")
+        return sources.withColumn("group", F.lit(0)).unionByName(more)
+
+    dealt = pairs.withColumn("group", F.lit(0))
+    if n_hot:
+        dealt = pairs.join(hot, "src", "left").withColumn(
+            "group", F.pmod(F.xxhash64("dst"), F.coalesce("groups", F.lit(1))).cast("int")
         )
+    links = cut_lineage(
+        dealt.join(copied(out.select("src", "_out")), ["src", "group"]).select("src", "group", "dst", (F.col("_m") / F.col("_out")).alias("w"))
     )
-    vertices = cut_lineage(
-        weighted.select(F.col("src").alias("id"), "groups")
-        .union(weighted.select(F.col("dst").alias("id"), F.lit(1)))
-        .groupBy("id")
-        .agg(F.max("groups").alias("groups"))
-    )
-    links = weighted.drop("groups")
-    zero = vertices.select("id", F.lit(0.0).alias("c"), "groups")
-    ranks = vertices.select("id", F.lit(float(initial)).alias("rank"), "groups")
+    vertices = cut_lineage(out.select(F.col("src").alias("id")).union(pairs.select("dst")).distinct())
+    zero = vertices.select("id", F.lit(0.0).alias("c"))
+    ranks = vertices.select("id", F.lit(float(initial)).alias("rank"))
     for it in range(1, iterations + 1):
-        copies = ranks.select(F.col("id").alias("src"), "rank", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"))
-        contrib = links.join(copies, ["src", "group"]).select(
-            F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("c"), F.lit(1).alias("groups")
-        )
-        ranks = (
-            contrib.unionByName(zero)
-            .groupBy("id")
-            .agg((F.lit(reset) + F.lit(damping) * F.sum("c")).alias("rank"), F.max("groups").alias("groups"))
+        contrib = links.join(copied(ranks.select(F.col("id").alias("src"), "rank")), ["src", "group"]).select(
+            F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("c")
         )
+        ranks = contrib.unionByName(zero).groupBy("id").agg((F.lit(reset) + F.lit(damping) * F.sum("c")).alias("rank"))
         if it % checkpoint_every == 0 or it == iterations:
             ranks = cut_lineage(ranks)
-    return ranks.select("id", "rank")
+    return ranks
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
