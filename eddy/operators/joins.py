@@ -154,6 +154,20 @@ def key_pairs(
     return key_pair_rows(items, id_col, key, hot_rows, src, dst).select(src, dst).distinct()
 
 
+# Keys are numbers or words, so this many take some tens of megabytes.
+MAX_BROADCAST_KEYS = 500_000
+
+
+def keep_keys(rows: DataFrame, keys: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``keys``, which has that one column and no repeats.
+
+    Up to ``max_keys`` keys are sent to the rows, which then need no shuffle;
+    more of them meet the rows in a shuffle join.
+    """
+    few = keys.limit(max_keys + 1).count() <= max_keys
+    return rows.join(F.broadcast(keys) if few else keys, key, "left_semi")
+
+
 def salted_join(
     big: DataFrame, small: DataFrame, keys: Sequence[str], hot_rows: int = 1_000_000, how: str = "inner"
 ) -> DataFrame:

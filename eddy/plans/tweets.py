@@ -23,7 +23,7 @@ from eddy.functions.text import (
     space_pieces,
     words,
 )
-from eddy.operators.joins import asof_join, salted_join, validity_ranges
+from eddy.operators.joins import asof_join, keep_keys, salted_join, validity_ranges
 from eddy.operators.ordered import running, take_first
 from eddy.operators.windows import (
     rolling_counts,
@@ -32,6 +32,7 @@ from eddy.operators.windows import (
     top_half,
     window_top_n,
 )
+from eddy.session import cut_lineage
 from eddy.sources.tables import read_table
 
 CAPTURE_QUOTA = 210_001
@@ -614,7 +615,7 @@ def word_requests(requests: DataFrame) -> DataFrame:
 def lookup_counts(tweets_df: DataFrame, requests_df: DataFrame) -> DataFrame:
     """Each requested piece's running count in the feed at request time.
 
-    Word occurrences (counted per word and arrival time) and request pieces
+    Occurrences of requested words (counted per word and arrival time) and request pieces
     (weight 0) are merged into one time line per word; a request piece's
     running sum is the count of that word among tweets received at or before
     the request.  The running sum goes through
@@ -622,8 +623,9 @@ def lookup_counts(tweets_df: DataFrame, requests_df: DataFrame) -> DataFrame:
     so no join pairs every request with every occurrence.
     Returns ``request_id``, ``pos``, ``word`` and ``count`` (0 for unseen).
     """
+    asked = requests_df.select(F.explode(F.split("args", " ", -1)).alias("word")).distinct()
     occ = (
-        tweets_df.select("received_at", F.explode(words("text")).alias("word"))
+        keep_keys(tweets_df.select("received_at", F.explode(words("text")).alias("word")), asked, "word")
         .groupBy("word", F.col("received_at").alias("ts"))
         .agg(F.count(F.lit(1)).alias("w"))
         .select("word", "ts", F.lit(0).alias("kind"), "w",
@@ -691,27 +693,30 @@ def requested_posters(tweets_df: DataFrame, requests_df: DataFrame) -> DataFrame
     """Distinct (url, poster) for the pieces that a reach request names, whatever their form."""
     urls = requests_df.filter(F.col("func") == "reach").select(F.col("args").alias("url")).distinct()
     pieces = tweeted_pieces(tweets_df.filter(F.col("user.id").isNotNull()))
-    return pieces.join(urls, "url", "left_semi").distinct()
+    return keep_keys(pieces, urls, "url").distinct()
 
 
-def _followers(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "follows").select("user_id", "follower_id").distinct()
+def _fans(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "follows").select(F.col("user_id").alias("poster"), "follower_id")
 
 
-def audience(requests_df: DataFrame, posters: DataFrame, follows: DataFrame) -> DataFrame:
-    """Distinct (request_id, follower_id): followers of anyone who tweeted the URL."""
+def audience(requests_df: DataFrame, posters: DataFrame, fans: DataFrame) -> DataFrame:
+    """Distinct (request_id, follower_id): followers of anyone who tweeted the URL.
+
+    ``fans`` has ``poster`` and ``follower_id`` and may repeat rows.
+    """
     req = requests_df.filter(F.col("func") == "reach").select("request_id", F.col("args").alias("url"))
-    hits = req.join(posters, "url").select("request_id", "poster").distinct()
+    hits = cut_lineage(req.join(posters, "url").select("request_id", "poster").distinct())
+    fans = keep_keys(fans, hits.select("poster").distinct(), "poster")
     # An account followed by a large share of all follows would put all its
     # followers in one task; the salted join spreads such accounts.
-    fans = follows.select(F.col("user_id").alias("poster"), "follower_id")
     return salted_join(fans, hits, ["poster"]).select("request_id", "follower_id").distinct()
 
 
 def url_audience(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct followers reached by each reach request's URL."""
     reqs = read_table(spark, folder, "requests")
-    return audience(reqs, requested_posters(tweets(spark, folder), reqs), _followers(spark, folder))
+    return audience(reqs, requested_posters(tweets(spark, folder), reqs), _fans(spark, folder))
 
 
 TWEETED_PIECES_SQL = r"""
@@ -729,7 +734,7 @@ WHERE r.func = 'reach'
 def url_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Number of distinct followers reached by each reach request (0 when none)."""
     reqs = read_table(spark, folder, "requests").filter(F.col("func") == "reach")
-    aud = audience(reqs, requested_posters(tweets(spark, folder), reqs), _followers(spark, folder))
+    aud = audience(reqs, requested_posters(tweets(spark, folder), reqs), _fans(spark, folder))
     counts = aud.groupBy("request_id").agg(F.count(F.lit(1)).alias("_r"))
     return reqs.select("request_id").join(counts, "request_id", "left").select(
         "request_id", F.coalesce(F.col("_r"), F.lit(0)).cast("long").alias("reach")
@@ -748,9 +753,8 @@ def top_reach_urls(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The ``n`` URLs of the feed with the largest follower reach; a URL may reach nobody."""
     links = F.col("url").startswith("http://") | F.col("url").startswith("https://")
     posters = tweeted_pieces(tweets(spark, folder)).filter(links).distinct()
-    follows = _followers(spark, folder)
     reach = (
-        posters.join(follows, posters["poster"] == follows["user_id"])
+        salted_join(_fans(spark, folder), posters, ["poster"])  # an account may have a large share of all followers
         .groupBy("url")
         .agg(F.count_distinct("follower_id").alias("reach"))
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from eddy.operators import joins
 from eddy.plans import tweets as q
 from tests.conftest import assert_same, duck
 
@@ -54,3 +55,19 @@ def test_requests_match_any_piece(spark, tmp_path):
     spark.createDataFrame([(5, 9)], "user_id long, follower_id long").write.parquet(f"{tmp_path}/follows.parquet")
     assert {(r.request_id, r.reach) for r in q.url_reach(spark, str(tmp_path)).collect()} == {(1, 1), (2, 0)}
     assert [(r.url, r.reach) for r in q.top_reach_urls(spark, str(tmp_path)).collect()] == [("http://y.io", 0)]
+
+
+def test_lookups_count_up_to_the_request(spark):
+    at = lambda minute: f"2024-01-01 00:{minute:02d}:00"
+    feed = spark.createDataFrame([(at(1), "a b a"), (at(3), "a c"), (at(5), None)], "at string, text string").selectExpr("cast(at as timestamp) received_at", "text")
+    asked = [(1, at(1), "a b"), (2, at(4), "a none a"), (3, at(0), "a"), (4, at(9), None)]
+    requests = spark.createDataFrame(asked, "request_id long, at string, args string").selectExpr("request_id", "cast(at as timestamp) requested_at", "args")
+    got = {(r.request_id, r.pos): (r.word, r["count"]) for r in q.lookup_counts(feed, requests).collect()}
+    assert got == {(1, 1): ("a", 2), (1, 2): ("b", 1), (2, 1): ("a", 3), (2, 2): ("none", 0), (2, 3): ("a", 3), (3, 1): ("a", 0)}
+
+
+@pytest.mark.parametrize("max_keys", [1, 10])
+def test_keep_keys_on_either_side_of_the_bound(spark, max_keys):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3), ("c", 4)], "k string, v int")
+    keys = spark.createDataFrame([("a",), ("c",), (None,)], "k string")
+    assert sorted(tuple(r) for r in joins.keep_keys(rows, keys, "k", max_keys).collect()) == [("a", 1), ("a", 1), ("c", 4)]
