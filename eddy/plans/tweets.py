@@ -25,7 +25,7 @@ from eddy.functions.text import (
 )
 from eddy.operators.joins import MAX_BROADCAST_KEYS, asof_join, keep_keys, salted_join, validity_ranges
 from eddy.operators.ordered import running, take_first
-from eddy.operators.unions import union_members
+from eddy.operators.unions import union_members, union_sizes
 from eddy.operators.windows import (
     rolling_counts,
     row_window_counts,
@@ -746,10 +746,9 @@ WHERE r.func = 'reach'
 def url_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Number of distinct followers reached by each reach request (0 when none)."""
     reqs = read_table(spark, folder, "requests").filter(F.col("func") == "reach")
-    aud = audience(reqs, requested_posters(tweets(spark, folder), reqs), _fans(spark, folder))
-    counts = aud.groupBy("request_id").agg(F.count(F.lit(1)).alias("_r"))
-    return reqs.select("request_id").join(counts, "request_id", "left").select(
-        "request_id", F.coalesce(F.col("_r"), F.lit(0)).cast("long").alias("reach")
+    sizes = union_sizes(*_reach_sets(requested_posters(tweets(spark, folder), reqs), _fans(spark, folder)))
+    return reqs.select("request_id", F.col("args").alias("set")).join(sizes, "set", "left").select(
+        "request_id", F.coalesce(F.col("size"), F.lit(0)).cast("long").alias("reach")
     )
 
 
