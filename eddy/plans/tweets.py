@@ -763,14 +763,10 @@ WHERE r.func = 'reach' GROUP BY r.request_id
 def top_reach_urls(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The ``n`` URLs of the feed with the largest follower reach; a URL may reach nobody."""
     links = F.col("url").startswith("http://") | F.col("url").startswith("https://")
-    posters = tweeted_pieces(tweets(spark, folder)).filter(links).distinct()
-    reach = (
-        salted_join(_fans(spark, folder), posters, ["poster"])  # an account may have a large share of all followers
-        .groupBy("url")
-        .agg(F.count_distinct("follower_id").alias("reach"))
-    )
+    posters = cut_lineage(tweeted_pieces(tweets(spark, folder)).filter(links).distinct())
+    reach = union_sizes(*_reach_sets(posters, _fans(spark, folder))).withColumnRenamed("set", "url")
     everyone = posters.select("url").distinct().join(reach, "url", "left").select(
-        "url", F.coalesce(F.col("reach"), F.lit(0)).cast("long").alias("reach")
+        "url", F.coalesce(F.col("size"), F.lit(0)).cast("long").alias("reach")
     )
     top = everyone.orderBy(F.col("reach").desc(), F.col("url").asc()).limit(n)
     return top.select(
