@@ -3,7 +3,8 @@
 Each landed trending line becomes a vertex numbered in time order, holding
 its cleaned words.  Two vertices are neighbours when their lists share a word.
 
-Pairs are found with an equi-join of ``(id, word)`` rows on the word, with a
+Counts of neighbours come from bit rows of blocks of vertices.  Where the pairs
+themselves are asked for, they are found with an equi-join of ``(id, word)`` rows on the word, with a
 word held by very many vertices split over several tasks; pairs sharing
 several words are reduced to one before any word list is attached.  Components never need the pairs at all: every
 vertex is linked to the least vertex holding each of its words, which gives
@@ -12,13 +13,17 @@ the same components with one edge per (vertex, word).
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.text import clean_word_list
 from eddy.operators import graph, joins
 from eddy.operators.ordered import running
-from eddy.session import cut_lineage
+from eddy.session import cut_lineage, shuffle_partitions
 from eddy.sources.tables import read_table
 
 
@@ -58,13 +63,6 @@ def with_lists(links: DataFrame, vertices: DataFrame) -> DataFrame:
     return links.join(s, "src").join(d, "dst").select("src", "dst", "src_words", "dst_words")
 
 
-def with_sizes(links: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Attach the list lengths ``src_n`` and ``dst_n`` to ``(src, dst)`` pairs."""
-    s = vertices.select(F.col("id").alias("src"), F.size("words").alias("src_n"))
-    d = vertices.select(F.col("id").alias("dst"), F.size("words").alias("dst_n"))
-    return links.join(s, "src").join(d, "dst").select("src", "dst", "src_n", "dst_n")
-
-
 def shared_word_pairs(vertices: DataFrame, hot_rows: int = 20_000) -> DataFrame:
     """Ordered pairs of different vertices sharing a word, with both word lists."""
     return with_lists(shared_word_links(vertices, hot_rows), vertices)
@@ -92,17 +90,57 @@ def edges_with_common_words(vertices: DataFrame, hot_rows: int = 20_000) -> Data
 
 def larger_source_edge_count(spark: SparkSession, folder: str) -> DataFrame:
     """Edges whose source list is strictly longer than its destination list."""
-    v = trend_vertices(spark, folder)
-    pairs = with_sizes(shared_word_links(v), v)
-    return pairs.agg(F.count(F.when(F.col("src_n") > F.col("dst_n"), 1)).cast("long").alias("n_edges"))
-
-
-def neighbour_stats(vertices: DataFrame) -> DataFrame:
-    """Per vertex with neighbours: degree and mean neighbour list length."""
-    pairs = with_sizes(shared_word_links(vertices), vertices)
-    return pairs.groupBy(F.col("src").alias("id")).agg(
-        F.count(F.lit(1)).alias("degree"), F.avg("dst_n").alias("avg")
+    stats = neighbour_stats(trend_vertices(spark, folder))
+    return stats.agg(F.coalesce(F.sum("shorter"), F.lit(0)).cast("long").alias("n_edges"))
+
+
+def _tile_neighbours(rows: pa.Table) -> pa.Table:
+    """Neighbours that one block's vertices have in another block, as sums for each vertex."""
+    word = rows["word"].combine_chunks().dictionary_encode().indices.to_numpy()
+    side, ids, sizes = (rows[c].to_numpy() for c in ("side", "id", "n"))
+
+    def block(which: int) -> tuple[np.ndarray, ...]:
+        """Ids, list lengths, and by word the places of the vertices that hold it."""
+        mine = np.flatnonzero(side == which)
+        mine = mine[np.argsort(word[mine], kind="stable")]
+        names, first, place = np.unique(ids[mine], return_index=True, return_inverse=True)
+        held, starts = np.unique(word[mine], return_index=True)
+        return names, sizes[mine][first], dict(zip(held.tolist(), np.split(place, starts[1:]), strict=True)) if len(mine) else {}
+
+    (src, src_n, holders), (dst, dst_n, others) = block(0), block(1)
+    near = np.zeros((len(src), (len(dst) + 7) // 8), np.uint8)
+    for w in holders.keys() & others.keys():
+        row = np.zeros(len(dst), bool)
+        row[others[w]] = True
+        near[holders[w]] |= np.packbits(row)
+    sums = []
+    for at in range(0, len(src), 512):
+        some, some_n = src[at : at + 512], src_n[at : at + 512]
+        linked = np.unpackbits(near[at : at + 512], axis=1, count=len(dst)).astype(bool) & (some[:, None] != dst)
+        sums.append((linked.sum(1), linked @ dst_n.astype(float), (linked & (dst_n < some_n[:, None])).sum(1)))
+    degree, total, shorter = (np.concatenate(c).astype(np.int64) if sums else np.zeros(0, np.int64) for c in (zip(*sums) if sums else [[]] * 3))
+    return pa.table({"id": src, "degree": degree, "total": total, "shorter": shorter})
+
+
+def neighbour_stats(vertices: DataFrame, block: int = 8192) -> DataFrame:
+    """Per vertex with neighbours: their number, their mean list length, and how many have shorter lists.
+
+    Frequent words link nearly all vertices, many times over, so no pairs are
+    listed.  Vertices are dealt into blocks, every two blocks meet in a group
+    of their own, and there a vertex's neighbours are the bits of a row.
+    """
+    rows = cut_lineage(vertices.select("id", F.size("words").cast("long").alias("n"), F.explode(F.array_distinct("words")).alias("word")))
+    blocks = max(1, math.ceil(rows.select("id").distinct().count() / block))
+    own, each = F.pmod(F.xxhash64("id"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
+    dealt = rows.select("*", own.alias("own"), each)
+    tiles = dealt.select("id", "n", "word", F.lit(0).alias("side"), (F.col("own") * blocks + F.col("other")).alias("tile")).unionByName(
+        dealt.select("id", "n", "word", F.lit(1).alias("side"), (F.col("other") * blocks + F.col("own")).alias("tile"))
+    )
+    sums = tiles.repartition(max(blocks * blocks, shuffle_partitions(rows.sparkSession)), "tile").groupBy("tile").applyInArrow(
+        _tile_neighbours, "id long, degree long, total long, shorter long"
     )
+    whole = sums.groupBy("id").agg(*(F.sum(c).alias(c) for c in ("degree", "total", "shorter"))).filter("degree > 0")
+    return whole.select("id", "degree", (F.col("total") / F.col("degree")).alias("avg"), "shorter")
 
 
 def most_popular_vertex(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,9 +212,8 @@ def largest_component_size(spark: SparkSession, folder: str) -> DataFrame:
 
 def graph_answers(vertices: DataFrame) -> DataFrame:
     """The six shared-word graph answers as ``question``/``answer`` text rows."""
-    pairs = with_sizes(shared_word_links(vertices), vertices)
-    larger = pairs.agg(F.count(F.when(F.col("src_n") > F.col("dst_n"), 1)).alias("n"))
-    stats = neighbour_stats(vertices).join(vertices, "id")
+    stats = cut_lineage(neighbour_stats(vertices).join(vertices, "id"))
+    larger = stats.agg(F.coalesce(F.sum("shorter"), F.lit(0)).alias("n"))
     popular = stats.orderBy(F.col("degree").desc(), F.size("words").desc(), F.col("id")).limit(1)
     top = top_word(vertices)
     comps = word_components(vertices)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from pyspark.sql import functions as F
@@ -78,6 +80,21 @@ def test_word_graph_example(spark):
     assert (top["word"], top["count"]) == ("b", 3)
 
 
+@pytest.mark.parametrize("block", [7, 8192])
+def test_neighbour_stats_match_pairs(spark, block):
+    """Words held by most vertices, and vertices with the same list or none, in one and in many blocks."""
+    rng = random.Random(5)
+    lists = {i: [f"w{min(rng.randrange(30), rng.randrange(30))}" for _ in range(i % 6)] for i in range(60)}
+    v = spark.createDataFrame(list(lists.items()), "id long, words array<string>")
+    want = {}
+    for i, words in lists.items():
+        near = [len(o) for j, o in lists.items() if j != i and set(o) & set(words)]
+        if near:
+            want[i] = (len(near), sum(near) / len(near), sum(n < len(words) for n in near))
+    got = {r["id"]: (r["degree"], r["avg"], r["shorter"]) for r in qt.neighbour_stats(v, block=block).collect()}
+    assert got == want
+
+
 def test_word_components_match_pairwise(spark, small):
     v = qt.trend_vertices(spark, small)
     pairs = qt.shared_word_pairs(v).select(F.col("src").alias("a"), F.col("dst").alias("b"))
