@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
@@ -111,6 +112,21 @@ def test_trace_example_and_law(spark, sf):
     assert math.isclose(diag, linalg.trace_of_square(a).first()["trace"], rel_tol=1e-9)
 
 
+@pytest.mark.parametrize("terms", [5, 2_000_000])
+def test_product_of_tiles_matches_numpy(monkeypatch, terms):
+    """Rows that are finished in one step or carried over several, a full row, and a sum of zero."""
+    monkeypatch.setattr(linalg, "TERMS", terms)
+    rng = np.random.default_rng(2)
+    a = rng.integers(-2, 3, (12, 12)) * (rng.random((12, 12)) < 0.4)
+    a[3] = 1
+    listed = [(0, i, k, float(a[i, k])) for i, k in np.argwhere(a).tolist()] + [(1, j, k, float(a[k, j])) for k, j in np.argwhere(a).tolist()]
+    rows = pa.table(dict(zip(("side", "outer", "k", "v"), map(list, zip(*listed, strict=True)), strict=True)))
+    got = [(r["i"], r["j"], r["v"]) for b in linalg._multiply_tile(iter(rows.to_batches(7))) for r in b.to_pylist()]
+    present = (a != 0).astype(int) @ (a != 0).astype(int) > 0
+    assert sorted(got) == [(i, j, float((a @ a)[i, j])) for i, j in np.argwhere(present).tolist()]
+
+
+
 def test_click_probabilities(spark, sf):
     rows = ql.click_probabilities(spark, sf.replace("sf0.01", "sf0.1")).collect()
     assert len(rows) == ql._test(spark, sf.replace("sf0.01", "sf0.1")).count()
