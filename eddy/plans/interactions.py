@@ -7,6 +7,8 @@ constant; the test suite compares the two.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from eddy.operators import graph
 from eddy.plans.links import unrolled_pagerank_sql
 from eddy.operators.ordered import running
 from eddy.operators.windows import sliding_counts, time_window_aggregate, window_top_n
-from eddy.session import cut_lineage
+from eddy.session import cut_lineage, shuffle_partitions
 from eddy.sources.tables import read_table, watched_ids
 
 VALID_TYPES = ("RT", "MT", "RE")
@@ -345,6 +347,20 @@ SELECT day, rank::INTEGER AS rank, user_b, count FROM r WHERE rank <= 10
 """
 
 
+# Rows that one task compares for copies; they take about a hundred megabytes.
+ROWS_COMPARED = 500_000
+
+
+def _once(rows: DataFrame, *key: str) -> DataFrame:
+    """One row for each ``key``, by tasks whose number grows with the rows.
+
+    Copies are few, so looking for them before the shuffle would only hold
+    whole input splits in memory.
+    """
+    tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(rows.count() / ROWS_COMPARED))
+    return rows.repartition(tasks, *key).dropDuplicates([*key])
+
+
 def account_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Interactions made and received, and tweets posted, by every account on each UTC day.
 
@@ -359,12 +375,12 @@ def account_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
         )
 
     lines = interactions(spark, folder).select("source_file", "line_no", "event_time", "user_a", "user_b")
-    acted = lines.dropDuplicates(["source_file", "line_no"]).select(
+    acted = _once(lines, "source_file", "line_no").select(
         utc_day("event_time").alias("day"),
         F.explode(F.array(entry("user_a", made=one), entry("user_b", received=one))).alias("e"),
     )
     feed = read_table(spark, folder, "tweets").select("tweet_id", "created_at", F.col("user.id").alias("author"))
-    posted = feed.dropDuplicates(["tweet_id"]).select(
+    posted = _once(feed, "tweet_id").select(
         utc_day("created_at").alias("day"), entry("author", tweets=one).alias("e")
     )
     rows = acted.unionByName(posted).select("day", "e.*").filter("account IS NOT NULL AND day IS NOT NULL")

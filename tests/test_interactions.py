@@ -84,3 +84,11 @@ def test_window_example(spark):
     df = spark.createDataFrame(rows, INTERACTIONS)
     out = sorted(r["window_start"] for r in sliding_counts(df, "event_time", "interaction").collect())
     assert [o.replace(tzinfo=None) for o in out] == [dt.datetime(2025, 3, 3, 0, 0), dt.datetime(2025, 3, 3, 0, 30)]
+
+
+def test_tasks_that_look_for_copies_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(q, "ROWS_COMPARED", 10)
+    rows = spark.range(600).selectExpr("id % 300 AS line", "id AS value")
+    once = q._once(rows, "line")
+    assert once.count() == 300
+    assert once.rdd.getNumPartitions() == 60
