@@ -348,6 +348,32 @@ def test_bpe_matches_tiktoken(spark):
         assert got[i].decoded.decode() == (text or "")
 
 
+def test_bpe_neither_stores_nor_shuffles_texts(spark):
+    import tiktoken
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ranks = byte_bpe.load_ranks(path)
+    library = tiktoken.Encoding(
+        "own", pat_str=byte_bpe.SPLIT.pattern, mergeable_ranks={t.encode("latin-1"): r for t, r in ranks.items()}, special_tokens={}
+    )
+    # Made-up words, some in many texts, and one unbroken run of letters.
+    texts = [f"the word{k % 7} and ontion{'aeiou'[k % 5] * k}ther" for k in range(40)] + ["thereon" * 3000]
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")
+    before = sorted(os.listdir(folder.removeprefix("file:")))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        coded = byte_bpe.encode(docs(spark, texts).coalesce(1), ranks, remembered=10)  # forgets its words again and again
+        got = {r.doc_id: r for r in coded.collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(os.listdir(folder.removeprefix("file:"))) == before
+    assert "hashpartitioning" not in coded._jdf.queryExecution().executedPlan().toString()
+    assert len(got) == len(texts)
+    for i, text in enumerate(texts):
+        assert np.frombuffer(got[i].ids, "<u4").tolist() == library.encode_ordinary(text)
+        assert got[i].decoded.decode() == text
+
+
 # ---- secrets (all made up for the test) ----
 
 
