interaction_triangles: count and shuffle the edges once, not once a join

Symptom: The job shuffled 402 MB for 0.05 GB of interactions.
Evidence: Each join of the edges with their ends' neighbour counts first counted the edges by end again, though the counts were in the other table, and the second one repeated the first join twice for that. The join of the directed edges with themselves shuffled the same rows twice.
Fix: salted_join can take row counts from a column of its smaller table, and joins plainly if no key is hot. Both sides of the self-join read one shuffle. Edges to a vertex with a single neighbour are left out before it.
Effect: at 1 GB of input CPU 1048 -> 773 s, shuffle 4.55 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4543 -> 3242 s, shuffle 29.13 -> 20.99 GB, spill 0.02 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 889 -> 537 MB; with hot keys, at 1 GB of input CPU 811 -> 692 s, shuffle 3.51 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -106,16 +106,20 @@ def triangles(edges: DataFrame) -> DataFrame:
     Each edge points from its end with fewer neighbours to the other one, so no
     vertex has more than ``sqrt(2 * edges)`` outgoing edges, however many
     neighbours it has.  A triangle is then two edges out of one vertex whose
-    far ends are linked, and is found exactly once.
+    far ends are linked, and is found exactly once.  Edges to a vertex without
+    other neighbours are in no triangle and are left out before.
     """
     links = cut_lineage(_undirected(edges))
     ends = links.select("u").unionAll(links.select("v")).groupBy(F.col("u").alias("id")).agg(F.count(F.lit(1)).alias("neighbours"))
     ends = cut_lineage(ends)
     for end in ("u", "v"):
-        links = salted_join(links, ends.select(F.col("id").alias(end), F.col("neighbours").alias(f"n_{end}")), [end])
+        links = salted_join(links, ends.select(F.col("id").alias(end), F.col("neighbours").alias(f"n_{end}")), [end], rows=f"n_{end}")
     upward = F.struct("n_u", "u") < F.struct("n_v", "v")
+    links = links.filter("n_u > 1 AND n_v > 1")
     out = cut_lineage(links.select(F.when(upward, F.col("u")).otherwise(F.col("v")).alias("low"), F.when(upward, F.col("v")).otherwise(F.col("u")).alias("high")))
-    corners = out.join(out.select("low", F.col("high").alias("other")), "low").filter(F.col("high") < F.col("other"))
+    # Repartitioned here so that both sides of the join read one shuffle.
+    dealt = out.repartition("low")
+    corners = dealt.join(dealt.select("low", F.col("high").alias("other")), "low").filter(F.col("high") < F.col("other"))
     closing = out.select(F.least("low", "high").alias("high"), F.greatest("low", "high").alias("other"))
     found = corners.join(closing, ["high", "other"])
     counts = found.select(F.explode(F.array("low", "high", "other")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))

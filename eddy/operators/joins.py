@@ -169,7 +169,7 @@ def keep_keys(rows: DataFrame, keys: DataFrame, key: str, max_keys: int = MAX_BR
 
 
 def salted_join(
-    big: DataFrame, small: DataFrame, keys: Sequence[str], hot_rows: int = 1_000_000, how: str = "inner"
+    big: DataFrame, small: DataFrame, keys: Sequence[str], hot_rows: int = 1_000_000, how: str = "inner", rows: str | None = None
 ) -> DataFrame:
     """Equi-join on ``keys`` with the hot keys of ``big`` spread over several tasks.
 
@@ -179,12 +179,17 @@ def salted_join(
     ``s`` salts, so every pair still meets exactly once.  Other keys keep one
     salt and join as usual.  ``how`` is ``inner`` or ``left`` (kept rows of
     ``big``).
+
+    The rows of each key are counted first, unless ``small`` has one row a key
+    and its column ``rows`` says how many ``big`` has at most.
     """
     keys = list(keys)
-    hot = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows).select(
-        *keys, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_salts")
-    )
-    if hot.count() <= MAX_BROADCAST_HOT_KEYS:
+    sizes = small.select(*keys, F.col(rows).alias("_n")) if rows else big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    hot = sizes.filter(F.col("_n") > hot_rows).select(*keys, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_salts"))
+    n_hot = hot.count()
+    if not n_hot:
+        return big.join(small, keys, how)
+    if n_hot <= MAX_BROADCAST_HOT_KEYS:
         hot = F.broadcast(hot)
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     b = big.join(hot, keys, "left").withColumn(

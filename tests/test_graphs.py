@@ -141,6 +141,28 @@ def test_salted_join_matches_plain_join(spark, hot_rows, how):
     assert got == want
 
 
+@pytest.mark.parametrize("hot_rows", [1, 2, 1000])
+def test_salted_join_takes_known_row_counts(spark, hot_rows):
+    from eddy.operators import joins
+
+    big = spark.createDataFrame([(1, f"x{i}") for i in range(9)] + [(2, "b"), (2, "b"), (None, "c")], "k int, bv string")
+    small = spark.createDataFrame([(1, 9), (2, 2), (4, 7), (None, 1)], "k int, n int")
+    joined = joins.salted_join(big, small, ["k"], hot_rows=hot_rows, rows="n")
+    assert sorted(map(tuple, joined.collect())) == sorted([(1, f"x{i}", 9) for i in range(9)] + [(2, "b", 2)] * 2)
+    assert ("xxhash64" in joined._jdf.queryExecution().toString()) == (hot_rows < 9)
+
+
+def test_triangles_shuffle_directed_edges_once(spark):
+    """Around a hub with leaves, repeats, a loop and null ends."""
+    pairs = [(0, i) for i in range(1, 30)] + [(i, i + 1) for i in range(1, 10)] + [(2, 1), (5, 5), (None, 3), (3, None)]
+    found = graph.triangles(spark.createDataFrame(pairs, "a long, b long"))
+    linked = {frozenset(p) for p in pairs if None not in p and p[0] != p[1]}
+    near = {v: {u for e in linked if v in e for u in e if u != v} for v in range(30)}
+    want = [(v, len(near[v]), sum(frozenset((a, b)) in linked for a in near[v] for b in near[v] if a < b)) for v in near]
+    assert sorted(map(tuple, found.collect())) == want
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_triangles_example(spark):
     edges = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (3, 1), (3, 4), (4, 4), (None, 1)], "a long, b long")
     got = sorted(tuple(r) for r in graph.triangles(edges).collect())
