op6_near_duplicates: shuffle the full texts once instead of four times

Symptom: The query shuffled more than six times as much as it read.
Evidence: Over 0.51 GB, the event log of a local run showed 3408 MB of shuffle writes, of which all texts made 563 MB in each of four joins. Each round of confirming candidates fetched its sets from the texts anew.
Fix: The word-run sets of all candidates are fetched once and kept. The rounds read them, and crowded nodes are marked there, so that only their sets are shuffled for the exact join.
Effect: at 0.6 GB of input CPU 640 -> 670 s, shuffle 4.00 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 1.21 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 4786 -> 4348 s, shuffle 51.83 -> 32.65 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 12.09 GB, longest task 51 -> 49 s, peak JVM execution memory of a task 348 -> 348 MB; with hot keys, at 0.6 GB of input CPU 648 -> 650 s, shuffle 1.37 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.36 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -125,15 +125,19 @@ def _neighbours(least: float):
 
 
 def _full_sets(wanted: DataFrame, nodes: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
-    """The full set of each wanted ``node``, from the text of one of its documents."""
-    chosen = nodes.join(wanted, "node", "left_semi").select(F.col("first").alias("doc")).distinct()
-    sets = texts.join(chosen, "doc", "left_semi").select(shingles(F.col("text"), shingle).alias("runs"))
-    return sets.withColumn("node", F.xxhash64("runs")).dropDuplicates(["node"])
+    """The full set of each wanted ``node``, from the text of one of its documents.
+
+    ``wanted`` says which nodes are ``crowded``, and so does the result.  Where
+    keys repeat, a set may come more than once.
+    """
+    chosen = nodes.join(wanted, "node").groupBy(F.col("first").alias("doc")).agg(F.max("crowded").alias("crowded"))
+    sets = texts.join(chosen, "doc").select("crowded", shingles(F.col("text"), shingle).alias("runs"))
+    return sets.withColumn("node", F.xxhash64("runs"))
 
 
-def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` whose full sets are alike enough."""
-    sets = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), nodes, texts, shingle)
+    sets = sets.select("node", "runs").dropDuplicates(["node"])
     both = (
         pairs.join(sets.select(F.col("node").alias("a"), F.col("runs").alias("of_a")), "a")
         .join(sets.select(F.col("node").alias("b"), F.col("runs").alias("of_b")), "b")
@@ -197,24 +201,28 @@ def find_groups(
     ordered = forest.repartition("tree", "region").sortWithinPartitions("tree", "region", "key", "node")
     found = ordered.mapInPandas(_neighbours(percent / 100), "a long, b long, close boolean")
     found = cut_lineage(found.groupBy("a", "b").agg(F.max("close").alias("close")))
-    pairs, crowded = found.filter("a <> b"), found.filter("a = b").select(F.col("a").alias("node"))
+    pairs = found.filter("a <> b")
+
+    # The sets of all candidates are kept, so that the texts are shuffled only once.
+    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    wanted = found.select(F.explode(F.array("a", "b")).alias("node"), F.expr("a = b").alias("crowded"))
+    sets = cut_lineage(_full_sets(wanted.groupBy("node").agg(F.max("crowded").alias("crowded")), nodes, texts, shingle))
 
     # The closest neighbours already join most of a large group.  A further
     # pair can only matter if its two sides are not in one group yet.
-    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    first = cut_lineage(_confirm(pairs.filter("close"), nodes, texts, shingle, percent))
+    first = cut_lineage(_confirm(pairs.filter("close"), sets, percent))
     joined = cut_lineage(components(first))
     side = lambda c: joined.select(F.col("node").alias(c), F.col("part").alias(f"part_{c}"))
     open_pairs = pairs.filter("not close").join(side("a"), "a", "left").join(side("b"), "b", "left")
     open_pairs = open_pairs.filter(F.coalesce(F.col("part_a") != F.col("part_b"), F.lit(True))).select("a", "b")
-    more = _confirm(cut_lineage(open_pairs), nodes, texts, shingle, percent)
+    more = _confirm(cut_lineage(open_pairs), sets, percent)
     links = cut_lineage(first.unionByName(more))
 
     parts = cut_lineage(components(links))
-    sets = _full_sets(crowded, nodes, texts, shingle).join(parts, "node", "left")
+    sets = sets.filter("crowded").dropDuplicates(["node"]).join(parts, "node", "left")
     sets = cut_lineage(sets.select("node", "runs", F.coalesce("part", "node").alias("part")))
     if not sets.isEmpty():
-        rest = cut_lineage(_confirm(cut_lineage(_sharing_rare_runs(sets, percent)), nodes, texts, shingle, percent))
+        rest = cut_lineage(_confirm(cut_lineage(_sharing_rare_runs(sets, percent)), sets, percent))
         if not rest.isEmpty():
             parts = cut_lineage(components(links.unionByName(rest)))
     linked = nodes.select("node", "first").join(parts, "node")

@@ -249,6 +249,18 @@ def test_groups_match_brute_force(spark, odd):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == Counter((k, len(sets[i]), least[find(i)]) for i, (k, _) in enumerate(table))
 
 
+def test_near_duplicates_read_full_texts_once(spark, monkeypatch):
+    """Also where ids repeat or are null, and texts are null or without words."""
+    calls, full_sets = [], near_duplicates._full_sets
+    monkeypatch.setattr(near_duplicates, "_full_sets", lambda *a: calls.append(1) or full_sets(*a))
+    own = lambda i: f"{' '.join(f't{k}' for k in range(60))} own{i}"
+    table = [*((i, own(i)) for i in range(40)), (3, own(3)), (3, "another text here"), (50, "another text here"), (None, own(5)), (None, own(41)), (60, None), (61, " ")]
+    got = near_duplicates.find_groups(spark.createDataFrame(table, "doc_id long, text string"), shingle=1).collect()
+    want = [(i, 0) for i in range(40)] + [(3, 0), (3, 3), (50, 3), (None, 0), (None, None), (60, 60), (61, 61)]
+    assert Counter((r.doc_id, r.component_id) for r in got) == Counter(want)
+    assert len(calls) == 1
+
+
 def test_partners_within_a_large_template(spark):
     # Two documents share 88 of 112 words with all others, and 90 of 110 with their partner.
     template = " ".join(f"t{i}" for i in range(88))
