rolling_word_counts: shuffle each count once, not once for every emit

Symptom: The job shuffled 139 MB for 0.01 GB of tweets.
Evidence: 119 MB of it were the counts of words a minute, each copied to the six emits that it has a part in and then shuffled.
Fix: The counts are shuffled by word and stretch of slots first. The copies are then made and added up within a task. Only a count near the end of a stretch is sent to two of them.
Effect: at 1 GB of input CPU 443 -> 302 s, shuffle 1.28 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 671 -> 134 MB; at 6 GB of input CPU 1432 -> 848 s, shuffle 5.54 -> 2.04 GB, spill 2.92 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 48 -> 11 s, peak JVM execution memory of a task 1611 -> 369 MB; with hot keys, at 1 GB of input CPU 417 -> 331 s, shuffle 1.28 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 671 -> 134 MB.

@@ -180,17 +180,25 @@ def rolling_counts(
     slots ``k - slots + 1`` to ``k`` when positive, and a single 0 for a key
     whose total was positive at the previous emit and is 0 now.
 
-    Each slot's count is sent to the ``slots`` emits that cover it, plus a
+    Each slot's count is added to the ``slots`` emits that cover it, plus a
     zero-weight row to the first emit after them, so the zero row appears
-    exactly when nothing newer covers the key.
+    exactly when nothing newer covers the key.  The counts are first brought
+    together by key and stretch of ``100 * slots`` slots, so that these rows
+    are made and added within a task; only counts near the end of a stretch
+    are also sent to the next one.
     Returns ``slot``, ``key``, ``count`` and ``n_slots`` (slots from the
     first slot to ``k``, at most ``slots``).
     """
     if slots < 2:
         raise ValueError("at least two slots are required")
     bounds = slot_counts.agg(F.min(slot).alias("_first"), F.max(slot).alias("_last"))
-    spread = slot_counts.select(
+    stretch = lambda at: F.floor(at / F.lit(100 * slots))
+    near = slot_counts.select(
+        key, slot, count, F.explode(F.sequence(stretch(F.col(slot)), stretch(F.col(slot) + slots))).alias("_stretch")
+    ).repartition(key, "_stretch")
+    spread = near.select(
         key,
+        "_stretch",
         F.explode(
             F.transform(
                 F.sequence(F.lit(0), F.lit(slots)),
@@ -200,8 +208,9 @@ def rolling_counts(
                 ),
             )
         ).alias("_e"),
-    ).select(key, F.col("_e._at").alias("_at"), F.col("_e._c").alias("_c"))
-    summed = spread.groupBy("_at", key).agg(F.sum("_c").cast("long").alias(count))
+    ).select(key, "_stretch", F.col("_e._at").alias("_at"), F.col("_e._c").alias("_c"))
+    spread = spread.filter(stretch(F.col("_at")) == F.col("_stretch"))
+    summed = spread.groupBy(key, "_stretch", "_at").agg(F.sum("_c").cast("long").alias(count))
     return (
         summed.join(F.broadcast(bounds), F.col("_at") <= F.col("_last"))
         .select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from eddy.operators import joins
+from eddy.operators.windows import rolling_counts
 from eddy.plans import tweets as q
 from tests.conftest import assert_same, duck
 
@@ -71,3 +72,18 @@ def test_keep_keys_on_either_side_of_the_bound(spark, max_keys):
     rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3), ("c", 4)], "k string, v int")
     keys = spark.createDataFrame([("a",), ("c",), (None,)], "k string")
     assert sorted(tuple(r) for r in joins.keep_keys(rows, keys, "k", max_keys).collect()) == [("a", 1), ("a", 1), ("c", 4)]
+
+
+def test_rolling_counts_add_up_within_a_task(spark):
+    """Across ends of stretches, before slot 0, and after gaps."""
+    rows = [(k, "often", 1 + k % 3) for k in range(-12, 412)] + [(k, "a", 2) for k in (-1, 0, 196, 199, 200, 203, 399)] + [(411, "last", 1), (5, None, 4)]
+    counts = {(k, w): n for k, w, n in rows}
+    want = []
+    for word in {w for _, w, _ in rows}:
+        total = lambda k: sum(counts.get((k - d, word), 0) for d in (0, 1))
+        want += [(k, word, total(k), min(k + 13, 2)) for k in range(-12, 412) if total(k) or total(k - 1)]
+    found = rolling_counts(spark.createDataFrame(rows, "slot long, word string, count long"), "word", slots=2)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(want, key=repr)
+    # A count becomes a row for each emit only after the shuffle.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("explode(transform") < plan.index("hashpartitioning")
